@@ -23,14 +23,13 @@ UPDATED_COL = "dwh_update_date"
 class SourceSpec:
     """One source feed.
 
-    ``name`` is the raw table name as delivered, ``table`` the warehouse
-    table name (system prefix plus feed), ``ddl`` the positional schema and
+    ``name`` is the feed name (also its table name in every layer), ``ddl``
+    the positional schema and
     ``load`` the silver load rule: ``upsert``, ``guarded_upsert``,
     ``history`` or ``append``.
     """
 
     name: str
-    table: str
     system: str
     file: str
     ddl: str
@@ -53,34 +52,33 @@ class SourceSpec:
 # Load order follows the source systems: CRM reference data first, then ERP.
 SOURCES: tuple[SourceSpec, ...] = (
     SourceSpec(
-        "category_ref", "crm_category_reference", "CRM_System", "category_reference",
+        "category_ref", "CRM_System", "category_reference",
         "ID STRING, CAT STRING, SUBCAT STRING, WARRANTY STRING", "ID", "upsert"),
     SourceSpec(
-        "customer_demographics", "crm_customer_demographics", "CRM_System", "customer_demographics",
+        "customer_demographics", "CRM_System", "customer_demographics",
         "CID STRING, BDATE DATE, GEN STRING", "CID", "upsert"),
     SourceSpec(
-        "customer_region", "crm_customer_region", "CRM_System", "customer_region",
+        "customer_region", "CRM_System", "customer_region",
         "CID STRING, REGION STRING", "CID", "upsert"),
     SourceSpec(
-        "store_branches", "erp_store_branches", "ERP_System", "store_branches",
+        "store_branches", "ERP_System", "store_branches",
         "branch_id BIGINT, branch_name STRING, city STRING, open_date DATE", "branch_id", "upsert"),
     SourceSpec(
-        "store_customers", "erp_store_customers", "ERP_System", "store_customers",
+        "store_customers", "ERP_System", "store_customers",
         "cst_id BIGINT, cst_key STRING, cst_firstname STRING, cst_lastname STRING, "
         "cst_marital_status STRING, cst_gndr STRING, cst_create_date DATE", "cst_id", "guarded_upsert"),
     SourceSpec(
-        "store_products", "erp_store_products", "ERP_System", "store_products",
+        "store_products", "ERP_System", "store_products",
         "prd_id BIGINT, prd_key STRING, prd_nm STRING, prd_cost BIGINT, prd_line STRING, "
         "prd_start_dt DATE, prd_end_dt DATE", "prd_key", "history"),
     SourceSpec(
-        "store_sales", "erp_store_sales", "ERP_System", "store_sales",
+        "store_sales", "ERP_System", "store_sales",
         "sls_ord_num STRING, sls_prd_key STRING, sls_cust_id BIGINT, sls_store_id BIGINT, "
         "sls_order_dt BIGINT, sls_ship_dt BIGINT, sls_due_dt BIGINT, sls_sales BIGINT, "
         "sls_quantity BIGINT, sls_price BIGINT", None, "append"),
 )
 
 BY_NAME = {s.name: s for s in SOURCES}
-BY_TABLE = {s.table: s for s in SOURCES}
 
 # Silver schemas: the cleansed business columns (audit columns are added by the loader).
 SILVER_DDL = {
@@ -116,7 +114,7 @@ GOLD_DDL = {
 }
 
 BRONZE_LOG_DDL = ("load_id BIGINT, batch_name STRING, table_name STRING, batch_time TIMESTAMP_NTZ, "
-                  "row_affected BIGINT, file_path STRING, status STRING, data_path STRING")
+                  "row_affected BIGINT, file_path STRING, status STRING, attempt_id STRING")
 SILVER_LOG_DDL = ("load_id BIGINT, run_id STRING, batch_name STRING, table_name STRING, "
                   "process_time TIMESTAMP_NTZ, rows_inserted BIGINT, rows_updated BIGINT, "
-                  "status STRING, data_path STRING")
+                  "status STRING")
