@@ -26,6 +26,8 @@ from .plans import silver as S
 from .plans.catalog import profile_columns
 from .plans.silver import SilverSnapshot
 from .plans.star import Star
+from .plans.warehouse import Warehouse
+from .session import new_workspace
 from .sources.specs import ARRIVAL_COL, BATCH_COL, SOURCES
 from .sources.tables import RawTables
 
@@ -41,37 +43,52 @@ def silver_of(spark: SparkSession, folder: str) -> SilverSnapshot:
     return SilverSnapshot.rebuild(RawTables(spark, folder))
 
 
-# ------------------------------------------------------------ silver (full refresh)
+# ------------------------------------------------------------ silver (incremental loader)
+def _loaded_silver(spark: SparkSession, folder: str, name: str, one_at_a_time: bool = True) -> DataFrame:
+    """Replay one feed's drops through bronze and silver in a fresh warehouse; the visible silver table."""
+    wh = Warehouse(spark, new_workspace(spark, "warehouse"), fresh=True)
+    wh.replay(RawTables(spark, folder), tables=[name], one_at_a_time=one_at_a_time)
+    return wh.silver.table(name)
+
+
 def silver_categories(spark, folder):
-    return silver_of(spark, folder).categories
+    """Category reference promoted drop by drop: trimmed, latest arrival per id wins."""
+    return _loaded_silver(spark, folder, "category_ref")
 
 
 def silver_demographics(spark, folder):
-    return silver_of(spark, folder).demographics
+    """CRM demographics promoted drop by drop: id prefix dropped, gender mapped, upserted by number."""
+    return _loaded_silver(spark, folder, "customer_demographics")
 
 
 def silver_regions(spark, folder):
-    return silver_of(spark, folder).regions
+    """CRM regions promoted drop by drop: numeric id, regions mapped, upserted by id."""
+    return _loaded_silver(spark, folder, "customer_region")
 
 
 def silver_branches(spark, folder):
-    return silver_of(spark, folder).branches
+    """ERP branches promoted drop by drop: trimmed, upserted by branch id."""
+    return _loaded_silver(spark, folder, "store_branches")
 
 
 def silver_customers(spark, folder):
-    return silver_of(spark, folder).customers
+    """ERP customers promoted drop by drop; a stale or undated row never overwrites."""
+    return _loaded_silver(spark, folder, "store_customers")
 
 
 def silver_customers_catch_up(spark, folder):
-    return S.customers_catch_up(RawTables(spark, folder)["store_customers"])
+    """All customer drops pending at once and promoted in one run: freshest row per id."""
+    return _loaded_silver(spark, folder, "store_customers", one_at_a_time=False)
 
 
 def silver_products_history(spark, folder):
-    return silver_of(spark, folder).products
+    """Product versions appended drop by drop, intervals rebuilt for the keys each drop touches."""
+    return _loaded_silver(spark, folder, "store_products")
 
 
 def silver_sales(spark, folder):
-    return silver_of(spark, folder).sales
+    """Sales lines cleansed and appended drop by drop."""
+    return _loaded_silver(spark, folder, "store_sales")
 
 
 def dedup_keep_ties(spark, folder):

@@ -77,20 +77,21 @@ class LoadResult:
 class Silver:
     """The silver layer of a warehouse: seven tables written per run, and a load log."""
 
-    def __init__(self, spark: SparkSession, root: str, bronze: Bronze):
+    def __init__(self, spark: SparkSession, root: str, bronze: Bronze, fresh: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.bronze = bronze
-        self.log = AuditLog(spark, f"{self.root}/silver/load_log", SILVER_LOG_DDL)
+        self.log = AuditLog(spark, f"{self.root}/silver/load_log", SILVER_LOG_DDL, fresh)
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/silver/{name}"
 
     # ---------------------------------------------------------------- reading
     def _committed_runs(self, name: str) -> list[tuple[str, str]]:
-        rows = (self.log.read().where((F.col("status") == "commit_load") & (F.col("table_name") == name))
-                .select(RUN_COL, "batch_name", "load_id").orderBy("load_id").collect())
-        return [(r[0], r[1]) for r in rows]
+        """``(run_id, batch)`` of the committed loads of one table, oldest first."""
+        done = sorted((e["load_id"], e[RUN_COL], e["batch_name"]) for e in self.log.events()
+                      if e["status"] == "commit_load" and e["table_name"] == name)
+        return [(r, b) for _, r, b in done]
 
     def table(self, name: str, with_audit: bool = False) -> DataFrame:
         """The visible rows of one silver table: the last committed run, or every committed sales run."""
@@ -110,8 +111,9 @@ class Silver:
         return SilverSnapshot.from_frames({s.name: self.table(s.name) for s in SOURCES})
 
     def pending(self, name: str) -> list[str]:
-        p = pending_batches(self.bronze.log.read(), self.log.read()).where(F.col("table_name") == name)
-        return sorted(r[0] for r in p.select("batch_name").collect())
+        """Drops of one table committed in bronze and not in silver (the rule of ``pending_batches``)."""
+        promoted = {b for _, b in self._committed_runs(name)}
+        return sorted(b for t, b in self.bronze.committed_pairs() if t == name and b not in promoted)
 
     # ---------------------------------------------------------------- loading
     def load(self, now: dt.datetime | None = None, tables: list[str] | None = None) -> list[LoadResult]:

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.ingest import ATTEMPT_COL, Bronze
-from ..sources.specs import BRONZE_LOG_DDL, SILVER_LOG_DDL, SOURCES
+from ..sources.specs import ARRIVAL_COL, BATCH_COL, BRONZE_LOG_DDL, SILVER_LOG_DDL, SOURCES
+from ..sources.tables import RawTables
 from .pipeline import RUN_COL, Silver, stored_ddl
 from .star import Star
 
@@ -37,11 +38,37 @@ def _quote(value: str) -> str:
 class Warehouse:
     """Bronze and silver layers rooted at one folder, plus publishing to the catalog."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """``fresh``: the root is a new, empty folder (skips reading logs that cannot exist yet)."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.bronze = Bronze(spark, self.root)
-        self.silver = Silver(spark, self.root, self.bronze)
+        self.bronze = Bronze(spark, self.root, fresh)
+        self.silver = Silver(spark, self.root, self.bronze, fresh)
+
+    def replay(self, raw: RawTables, tables: list[str] | None = None, one_at_a_time: bool = True) -> None:
+        """Load a tagged raw history through bronze and silver, drop by drop in arrival order.
+
+        With ``one_at_a_time`` each drop is promoted to silver as it lands
+        (the monthly routine); otherwise all drops land first and one
+        silver run catches up on all of them.
+        """
+        names = tables or [s.name for s in SOURCES]
+        arrivals = [raw[n].select(F.lit(n).alias("t"), BATCH_COL, ARRIVAL_COL).distinct() for n in names]
+        stacked = arrivals[0]
+        for a in arrivals[1:]:
+            stacked = stacked.unionByName(a)
+        drops: dict[str, dict] = {}
+        for t, b, a in stacked.collect():
+            d = drops.setdefault(b, {"arrival": a, "feeds": {}})
+            d["arrival"] = min(d["arrival"], a)
+            d["feeds"][t] = a
+        for batch, d in sorted(drops.items(), key=lambda kv: kv[1]["arrival"]):
+            for name, arrival in d["feeds"].items():
+                self.bronze.import_tagged(name, raw[name].where(F.col(BATCH_COL) == batch), batch, arrival)
+            if one_at_a_time:
+                self.silver.load(now=d["arrival"], tables=names)
+        if not one_at_a_time and drops:
+            self.silver.load(now=max(d["arrival"] for d in drops.values()), tables=names)
 
     def star(self) -> Star:
         """Gold views over the currently visible silver tables."""

@@ -66,10 +66,10 @@ class IngestResult:
 class Bronze:
     """The raw layer of a warehouse rooted at ``root``: seven tables and a load log."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = AuditLog(spark, f"{self.root}/bronze/load_log", BRONZE_LOG_DDL)
+        self.log = AuditLog(spark, f"{self.root}/bronze/load_log", BRONZE_LOG_DDL, fresh)
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/bronze/{name}"
@@ -80,9 +80,12 @@ class Bronze:
         return (self.log.read().where(F.col("status") == "commit_load")
                 .select("table_name", "batch_name", ATTEMPT_COL))
 
+    def committed_pairs(self) -> set[tuple[str, str]]:
+        return {(e["table_name"], e["batch_name"]) for e in self.log.events() if e["status"] == "commit_load"}
+
     def committed_attempts(self, name: str) -> list[str]:
-        rows = self.committed().where(F.col("table_name") == name).select(ATTEMPT_COL).collect()
-        return [r[0] for r in rows]
+        return sorted(e[ATTEMPT_COL] for e in self.log.events()
+                      if e["status"] == "commit_load" and e["table_name"] == name)
 
     def table(self, name: str, batches: list[str] | None = None) -> DataFrame:
         """The committed rows of one bronze table, optionally only some drops."""
@@ -107,18 +110,22 @@ class Bronze:
         """
         default = arrival if isinstance(arrival, dt.datetime) else utc_now()
         per_feed = arrival if isinstance(arrival, dict) else {}
-        committed = {(r[0], r[1]) for r in self.committed().select("table_name", "batch_name").collect()}
-        return [self.ingest_file(drops_root, folder, spec, batch, per_feed.get(spec.name, default), committed)
-                for spec in SOURCES]
+        committed = self.committed_pairs()
+        skipped: list[dict] = []
+        results = [self.ingest_file(drops_root, folder, spec, batch, per_feed.get(spec.name, default), committed,
+                                    skipped) for spec in SOURCES]
+        self.log.append(skipped)
+        return results
 
     def ingest_file(self, drops_root: str, folder: str, spec: SourceSpec, batch: str, arrival: dt.datetime,
-                    committed: set[tuple[str, str]]) -> IngestResult:
+                    committed: set[tuple[str, str]], skipped: list[dict]) -> IngestResult:
+        """Load one feed file of a drop; a missing file is recorded in ``skipped`` for the caller to log."""
         path = drop_file(drops_root, folder, spec)
         event = {"batch_name": batch, "table_name": spec.name, "batch_time": arrival}
         try:
             raw = read_drop_csv(self.spark, path, spec)
         except AnalysisException:
-            self.log.append([{**event, "row_affected": 0, "file_path": None, "status": "skipped_no_file"}])
+            skipped.append({**event, "row_affected": 0, "file_path": None, "status": "skipped_no_file"})
             return IngestResult(spec.name, batch, "skipped_no_file", 0)
         if (spec.name, batch) in committed:
             return IngestResult(spec.name, batch, "already_loaded", 0)
@@ -134,13 +141,34 @@ class Bronze:
             return IngestResult(spec.name, batch, "failed", 0)
         return IngestResult(spec.name, batch, "commit_load", rows)
 
+    def import_tagged(self, name: str, rows: DataFrame, batch: str, arrival: dt.datetime) -> IngestResult:
+        """Land rows that already carry their drop tags (an archived raw extract) as one bronze load.
+
+        Same protocol as a file load: skipped if committed, ``begin_load``,
+        attempt write with a row count, then ``commit_load`` or ``failed``.
+        """
+        if (name, batch) in self.committed_pairs():
+            return IngestResult(name, batch, "already_loaded", 0)
+        attempt = uuid.uuid4().hex
+        event = {"batch_name": batch, "table_name": name, "batch_time": arrival, "file_path": None,
+                 ATTEMPT_COL: attempt}
+        self.log.append([{**event, "row_affected": 0, "status": "begin_load"}])
+        try:
+            rows = self._write_attempt(rows.select(*BY_NAME[name].columns, BATCH_COL, ARRIVAL_COL), name, attempt)
+            self._commit(name, batch, arrival, rows, None, attempt)
+        except Exception:
+            self.log.append([{**event, "row_affected": 0, "status": "failed"}])
+            return IngestResult(name, batch, "failed", 0)
+        return IngestResult(name, batch, "commit_load", rows)
+
     def _write_attempt(self, df: DataFrame, name: str, attempt: str) -> int:
         counted = Observation(f"bronze_{name}_{attempt}")
         df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
             f"{self.table_path(name)}/{ATTEMPT_COL}={attempt}")
         return int(counted.get["rows"])
 
-    def _commit(self, name: str, batch: str, arrival: dt.datetime, rows: int, path: str, attempt: str) -> None:
+    def _commit(self, name: str, batch: str, arrival: dt.datetime, rows: int, path: str | None,
+                attempt: str) -> None:
         self.log.append([{"batch_name": batch, "table_name": name, "batch_time": arrival, "row_affected": rows,
                           "file_path": path, "status": "commit_load", ATTEMPT_COL: attempt}])
 

@@ -31,18 +31,36 @@ def next_ids(n: int) -> list[int]:
 class AuditLog:
     """An append-only event table stored as Parquet under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str):
+    def __init__(self, spark: SparkSession, path: str, ddl: str, fresh: bool = False):
+        """``fresh`` marks a log known to be empty (a new warehouse), so nothing is read until it is written."""
         self.spark, self.path, self.schema = spark, path, StructType.fromDDL(ddl)
+        self._events: list[dict] | None = [] if fresh else None
+        self._written = not fresh
 
     def append(self, events: list[dict]) -> None:
         if not events:
             return
         ids = next_ids(len(events))
-        rows = [{**e, "load_id": i} for e, i in zip(events, ids)]
-        tuples = [tuple(r.get(f.name) for f in self.schema.fields) for r in rows]
+        rows = [{f.name: e.get(f.name) for f in self.schema.fields} | {"load_id": i} for e, i in zip(events, ids)]
+        tuples = [tuple(r[f.name] for f in self.schema.fields) for r in rows]
         self.spark.createDataFrame(tuples, self.schema).coalesce(1).write.mode("append").parquet(self.path)
+        self._written = True
+        if self._events is not None:
+            self._events.extend(rows)
+
+    def events(self) -> list[dict]:
+        """All events as dictionaries, read once and then kept in step with this writer's appends.
+
+        The log holds a few events per load, so it is small enough to hold
+        on the driver; the loaders consult it many times per run.
+        """
+        if self._events is None:
+            self._events = [r.asDict() for r in self.read().collect()]
+        return self._events
 
     def read(self) -> DataFrame:
+        if not self._written:
+            return self.spark.createDataFrame([], self.schema)
         try:
             return self.spark.read.schema(self.schema).parquet(self.path)
         except AnalysisException:
