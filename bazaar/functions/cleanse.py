@@ -83,9 +83,18 @@ def region_customer_id(c: Column | str) -> Column:
 
 
 def yyyymmdd_to_date(c: Column | str) -> Column:
-    """An integer ``yyyymmdd`` as a date; NULL for NULL, 0, not eight digits or no such day."""
-    s = _col(c).cast("string")
-    return F.when(F.length(s) == 8, F.try_to_date(s, "yyyyMMdd"))
+    """An integer ``yyyymmdd`` as a date; NULL for NULL, 0, not eight digits or no such day.
+
+    Pure integer arithmetic: the parts are split with ``div`` and ``%`` and
+    checked against the month's length before ``make_date`` runs, so no
+    text is formatted or parsed per row and impossible dates cost nothing.
+    """
+    v = _col(c)
+    y, m, d = F.call_function("div", v, F.lit(10000)), F.call_function("div", v, F.lit(100)) % 100, v % 100
+    month_len = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+    eight_digits = (v >= 10000000) & (v <= 99999999)
+    return F.when(eight_digits, F.when((m >= 1) & (m <= 12), F.when((d >= 1) & (d <= month_len),
+                                                                   F.make_date(y, m, d))))
 
 
 def positive_or_null(c: Column | str) -> Column:

@@ -1,14 +1,15 @@
 """Exploration, magnitude, ranking, trend, segmentation and share-of-total jobs on the star.
 
-Shape of every plan: aggregate the fact first, then join the (much smaller)
-aggregate to a dimension, then aggregate again by the dimension attribute.
-Sums, counts, minima and maxima decompose, so the sales lines are grouped
+Shape of every plan: aggregate the sales lines first, then join the (much
+smaller) aggregate to a dimension, then aggregate again by the dimension
+attribute. Sums, counts, minima and maxima decompose, so lines are grouped
 by the raw lookup key (product number, customer id, branch id) with
 map-side partial aggregation and never join a dimension line by line.
-Distinct counts do not decompose across keys, so those jobs look the
-surrogate key up on the fact first. Windows (running totals, ranks, year
-over year) only ever see aggregated rows - one per month, branch or
-product - never sales lines.
+Distinct counts per customer or product use ``Star.lines()``, whose
+existence-checked business keys group exactly like the surrogate keys;
+numbered dimensions are joined only to aggregated rows, and only by jobs
+that output a surrogate key. Windows (running totals, ranks, year over
+year) only ever see aggregated rows - one per month, branch or product.
 
 Fact-to-dimension joins are left joins from the fact: lines with no match
 form one NULL group, and a dimension member with no sales never appears.
@@ -37,24 +38,31 @@ def _desc(c: str) -> Column:
 
 
 # ------------------------------------------------------------ pre-aggregation
-def sales_by_product(star: Star, *aggs: Column, dated_only: bool = False, extra_keys=()) -> DataFrame:
-    """Sales aggregated per product number, then attached to the current product (NULL if none)."""
+def sales_by_product(star: Star, *aggs: Column, dated_only: bool = False, extra_keys=(),
+                     keyed: bool = False) -> DataFrame:
+    """Sales aggregated per product number, then attached to the current product (NULL if none).
+
+    ``product_ref`` is the matched product number (NULL for no match);
+    ``keyed`` attaches the numbered dimension, adding ``product_key``.
+    """
     s = star.silver.sales
     if dated_only:
         s = s.where(F.col("sls_order_dt").isNotNull())
     partial = s.groupBy(match_key("sls_prd_key").alias("_pk"), *extra_keys).agg(*aggs)
-    prod = star.products.select(match_key("product_number").alias("_dk"), *star.products.columns)
-    return partial.join(prod, F.col("_pk") == F.col("_dk"), "left").drop("_pk", "_dk")
+    dim = star.products if keyed else star.product_attributes
+    prod = dim.select(match_key("product_number").alias("product_ref"), *dim.columns)
+    return partial.join(prod, F.col("_pk") == F.col("product_ref"), "left").drop("_pk")
 
 
 def sales_by_customer(star: Star, *aggs: Column, how: str = "left", dated_only: bool = False,
-                      extra_keys=()) -> DataFrame:
+                      extra_keys=(), keyed: bool = False) -> DataFrame:
     """Sales aggregated per customer id, then attached to the customer (NULL if none)."""
     s = star.silver.sales
     if dated_only:
         s = s.where(F.col("sls_order_dt").isNotNull())
     partial = s.groupBy(F.col("sls_cust_id").alias("_cid"), *extra_keys).agg(*aggs)
-    return partial.join(star.customers, F.col("_cid") == F.col("customer_id"), how).drop("_cid")
+    dim = star.customers if keyed else star.customer_attributes
+    return partial.join(dim, F.col("_cid") == F.col("customer_id"), how).drop("_cid")
 
 
 def sales_by_branch(star: Star, *aggs: Column, dated_only: bool = False, extra_keys=()) -> DataFrame:
@@ -66,18 +74,14 @@ def sales_by_branch(star: Star, *aggs: Column, dated_only: bool = False, extra_k
     return partial.join(star.branches, F.col("_bid") == F.col("branch_key"), "left").drop("_bid")
 
 
-def _dated(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("order_date").isNotNull())
-
-
 # ------------------------------------------------------------ dimension exploration
 def distinct_cities(star: Star) -> DataFrame:
-    return star.customers.select("city").distinct().orderBy(_asc("city"))
+    return star.customer_attributes.select("city").distinct().orderBy(_asc("city"))
 
 
 def product_hierarchy(star: Star) -> DataFrame:
     cols = ["category_name", "sub_category", "product_name"]
-    return star.products.select(*cols).distinct().orderBy(*[_asc(c) for c in cols])
+    return star.product_attributes.select(*cols).distinct().orderBy(*[_asc(c) for c in cols])
 
 
 def branch_directory(star: Star) -> DataFrame:
@@ -97,32 +101,30 @@ def order_date_range(star: Star) -> DataFrame:
 
 
 def customer_age_range(star: Star, as_of: dt.date) -> DataFrame:
-    r = star.customers.agg(F.min("birthdate").alias("oldest_birthdate"), F.max("birthdate").alias("youngest_birthdate"))
+    r = star.customer_attributes.agg(F.min("birthdate").alias("oldest_birthdate"), F.max("birthdate").alias("youngest_birthdate"))
     ref = as_date(as_of)
     return r.select("oldest_birthdate", years("oldest_birthdate", ref).alias("oldest_age"),
                     "youngest_birthdate", years("youngest_birthdate", ref).alias("youngest_age"))
 
 
 def product_date_range(star: Star) -> DataFrame:
-    return star.products.agg(F.min("start_date").alias("first_product_date"),
+    return star.product_attributes.agg(F.min("start_date").alias("first_product_date"),
                              F.max("start_date").alias("last_product_date"))
 
 
 # ------------------------------------------------------------ measures
-def _sales_measure_aggs(approx: bool) -> list[Column]:
+def _distinct(col: str, name: str, approx: bool) -> Column:
     if approx:
-        distinct = [F.approx_count_distinct("order_number", 0.01).cast("double").alias("total_orders"),
-                    F.approx_count_distinct("customer_key", 0.01).cast("double").alias("total_customers")]
-    else:
-        distinct = [F.count_distinct("order_number").alias("total_orders"),
-                    F.count_distinct("customer_key").alias("total_customers")]
-    return [F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"),
-            iavg("price").alias("avg_price"), F.count("order_number").alias("total_order_lines"), *distinct]
+        return F.approx_count_distinct(col, 0.01).cast("double").alias(name)
+    return F.count_distinct(col).alias(name)
 
 
 def sales_measures(star: Star, approx: bool = False) -> DataFrame:
-    """Headline measures over all fact lines; ``approx`` uses HyperLogLog++ for the distinct counts."""
-    return star.fact(lookups=("customer",)).agg(*_sales_measure_aggs(approx))
+    """Headline measures over all lines; ``approx`` uses HyperLogLog++ for the distinct counts."""
+    return star.lines().agg(
+        F.sum("sls_sales").alias("total_sales"), F.sum("sls_quantity").alias("total_quantity"),
+        iavg("sls_price").alias("avg_price"), F.count("sls_ord_num").alias("total_order_lines"),
+        _distinct("sls_ord_num", "total_orders", approx), _distinct("customer_ref", "total_customers", approx))
 
 
 def _one_row(*parts: DataFrame) -> DataFrame:
@@ -136,22 +138,25 @@ def _one_row(*parts: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(c).alias(c) for c in cols])
 
 
+def _dimension_counts(star: Star) -> list[DataFrame]:
+    """Products (one current version per key), branch rows and customer rows - keys are dense 1..N."""
+    return [star.product_attributes.agg(F.count(F.lit(1)).alias("total_products")),
+            star.branches.agg(F.count("branch_key").alias("total_branches")),
+            star.customer_attributes.agg(F.count(F.lit(1)).alias("total_customers"))]
+
+
 def dimension_counts(star: Star) -> DataFrame:
-    return _one_row(star.products.agg(F.count_distinct("product_key").alias("total_products")),
-                    star.branches.agg(F.count("branch_key").alias("total_branches")),
-                    star.customers.agg(F.count("customer_key").alias("total_customers")))
+    return _one_row(*_dimension_counts(star))
 
 
 def kpi_report(star: Star) -> DataFrame:
     """Seven headline measures as (measure_name, measure_value) rows."""
-    f = star.fact(lookups=()).agg(F.sum("sales_amount").alias("total_sales"),
-                                  F.sum("quantity").alias("total_quantity"),
-                                  iavg("price").alias("Average Price"),
-                                  F.count_distinct("order_number").alias("Total Orders"))
-    parts = [f,
-             star.products.agg(F.count_distinct("product_key").alias("Total Products")),
-             star.branches.agg(F.count("branch_key").alias("Total Branches")),
-             star.customers.agg(F.count("customer_key").alias("Total Customers"))]
+    f = star.silver.sales.agg(F.sum("sls_sales").alias("total_sales"), F.sum("sls_quantity").alias("total_quantity"),
+                              iavg("sls_price").alias("Average Price"),
+                              F.count_distinct("sls_ord_num").alias("Total Orders"))
+    names = {"total_products": "Total Products", "total_branches": "Total Branches",
+             "total_customers": "Total Customers"}
+    parts = [f] + [p.select(*[F.col(c).alias(names[c]) for c in p.columns]) for p in _dimension_counts(star)]
     rows = None
     for p in parts:
         long = p.unpivot([], [F.col(f"`{c}`").cast("bigint").alias(c) for c in p.columns], "measure_name",
@@ -166,19 +171,19 @@ def _count_by(df: DataFrame, by: str, measure: str, name: str) -> DataFrame:
 
 
 def customers_by_city(star: Star) -> DataFrame:
-    return _count_by(star.customers, "city", "customer_key", "total_customers")
+    return _count_by(star.customer_attributes, "city", F.lit(1), "total_customers")
 
 
 def customers_by_gender(star: Star) -> DataFrame:
-    return _count_by(star.customers, "gender", "customer_key", "total_customers")
+    return _count_by(star.customer_attributes, "gender", F.lit(1), "total_customers")
 
 
 def products_by_category(star: Star) -> DataFrame:
-    return _count_by(star.products, "category_name", "product_key", "total_products")
+    return _count_by(star.product_attributes, "category_name", F.lit(1), "total_products")
 
 
 def avg_cost_by_category(star: Star) -> DataFrame:
-    return (star.products.groupBy("category_name").agg(iavg("cost").alias("avg_cost"))
+    return (star.product_attributes.groupBy("category_name").agg(iavg("cost").alias("avg_cost"))
             .orderBy(_desc("avg_cost"), _asc("category_name")))
 
 
@@ -195,7 +200,7 @@ def revenue_by_branch(star: Star) -> DataFrame:
 
 
 def revenue_by_customer(star: Star) -> DataFrame:
-    by_cust = sales_by_customer(star, F.sum("sls_sales").alias("_s"))
+    by_cust = sales_by_customer(star, F.sum("sls_sales").alias("_s"), keyed=True)
     return (by_cust.groupBy("customer_key", "first_name", "last_name").agg(F.sum("_s").alias("total_sales"))
             .orderBy(_desc("total_sales"), _asc("customer_key")))
 
@@ -209,25 +214,24 @@ def revenue_by_region(star: Star) -> DataFrame:
 
 # ------------------------------------------------------------ change over time
 def _monthly_aggs(approx: bool = False) -> list[Column]:
-    if approx:
-        distinct = [F.approx_count_distinct("order_number", 0.01).cast("double").alias("total_orders"),
-                    F.approx_count_distinct("customer_key", 0.01).cast("double").alias("total_customers")]
-    else:
-        distinct = [F.count_distinct("order_number").alias("total_orders"),
-                    F.count_distinct("customer_key").alias("total_customers")]
-    return [F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"), *distinct]
+    return [F.sum("sls_sales").alias("total_sales"), F.sum("sls_quantity").alias("total_quantity"),
+            _distinct("sls_ord_num", "total_orders", approx), _distinct("customer_ref", "total_customers", approx)]
+
+
+def _dated_lines(star: Star) -> DataFrame:
+    return star.lines().where(F.col("sls_order_dt").isNotNull())
 
 
 def monthly_trend(star: Star, approx: bool = False) -> DataFrame:
-    f = _dated(star.fact(lookups=("customer",)))
-    return (f.groupBy(F.year("order_date").cast("bigint").alias("order_year"),
-                      F.month("order_date").cast("bigint").alias("order_month"))
+    f = _dated_lines(star)
+    return (f.groupBy(F.year("sls_order_dt").cast("bigint").alias("order_year"),
+                      F.month("sls_order_dt").cast("bigint").alias("order_month"))
             .agg(*_monthly_aggs(approx)).orderBy("order_year", "order_month"))
 
 
 def monthly_rollup(star: Star) -> DataFrame:
     """Monthly measures plus a ``Total`` row whose distinct counts are recomputed over all months."""
-    f = _dated(star.fact(lookups=("customer",))).withColumn("_m", month_start("order_date"))
+    f = _dated_lines(star).withColumn("_m", month_start("sls_order_dt"))
     r = f.rollup("_m").agg(*_monthly_aggs(), F.grouping("_m").alias("_total"))
     label = F.when(F.col("_total") == 1, F.lit("Total")).otherwise(F.date_format("_m", "yyyy-MM-dd"))
     return r.orderBy("_total", "_m").select(label.alias("order_date"), "total_sales", "total_quantity",
@@ -235,8 +239,8 @@ def monthly_rollup(star: Star) -> DataFrame:
 
 
 def monthly_labelled(star: Star) -> DataFrame:
-    f = _dated(star.fact(lookups=("customer",)))
-    return (f.groupBy(F.date_format("order_date", "yyyy-MMM").alias("order_date")).agg(*_monthly_aggs())
+    f = _dated_lines(star)
+    return (f.groupBy(F.date_format("sls_order_dt", "yyyy-MMM").alias("order_date")).agg(*_monthly_aggs())
             .orderBy("order_date"))
 
 
@@ -292,7 +296,7 @@ def branch_yoy(star: Star) -> DataFrame:
 
 def product_yoy(star: Star) -> DataFrame:
     year = F.year("sls_order_dt").cast("bigint").alias("order_year")
-    rows = (sales_by_product(star, F.sum("sls_sales").alias("_s"), dated_only=True, extra_keys=[year])
+    rows = (sales_by_product(star, F.sum("sls_sales").alias("_s"), dated_only=True, extra_keys=[year], keyed=True)
             .groupBy("order_year", "product_key", "product_name").agg(F.sum("_s").alias("current_sales")))
     return _performance(rows, "order_year", ["product_key", "product_name"], "product_key", "year").orderBy(
         _asc("product_name"), "order_year", _asc("product_key"))
@@ -308,7 +312,8 @@ def branch_performance_mom(star: Star) -> DataFrame:
 
 def product_performance_mom(star: Star) -> DataFrame:
     month = month_start("sls_order_dt").alias("order_month")
-    rows = (sales_by_product(star, F.sum("sls_sales").alias("_s"), dated_only=True, extra_keys=[month])
+    rows = (sales_by_product(star, F.sum("sls_sales").alias("_s"), dated_only=True, extra_keys=[month],
+                             keyed=True)
             .groupBy("order_month", "product_key", "product_name").agg(F.sum("_s").alias("current_sales")))
     return _performance(rows, "order_month", ["product_key", "product_name"], "product_key", "month").orderBy(
         _asc("product_name"), "order_month", _asc("product_key"))
@@ -349,7 +354,7 @@ def cost_band(cost: Column) -> Column:
 
 
 def product_cost_segments(star: Star) -> DataFrame:
-    p = star.products.where(F.col("cost").isNotNull())
+    p = star.product_attributes.where(F.col("cost").isNotNull())
     return (p.groupBy(cost_band(F.col("cost")).alias("cost_range")).agg(F.count(F.lit(1)).alias("total_products"))
             .orderBy(_desc("total_products"), _asc("cost_range")))
 
@@ -362,12 +367,10 @@ def customer_segment(spend: Column, lifespan: Column) -> Column:
 
 def customer_segments(star: Star) -> DataFrame:
     """Customers per segment over all lines (undated included); the NULL customer is segmented, not counted."""
-    per_id = sales_by_customer(star, F.sum("sls_sales").alias("_s"), F.min("sls_order_dt").alias("_first"),
-                               F.max("sls_order_dt").alias("_last"))
-    per_cust = per_id.groupBy("customer_key").agg(F.sum("_s").alias("spend"), F.min("_first").alias("_first"),
-                                                  F.max("_last").alias("_last"))
+    per_cust = star.lines().groupBy("customer_ref").agg(
+        F.sum("sls_sales").alias("spend"), F.min("sls_order_dt").alias("_first"), F.max("sls_order_dt").alias("_last"))
     seg = customer_segment(F.col("spend"), months("_first", "_last"))
-    return (per_cust.groupBy(seg.alias("customer_segment")).agg(F.count("customer_key").alias("total_customers"))
+    return (per_cust.groupBy(seg.alias("customer_segment")).agg(F.count("customer_ref").alias("total_customers"))
             .orderBy(_desc("total_customers"), _asc("customer_segment")))
 
 
@@ -375,7 +378,7 @@ def repeat_rate_by_region(star: Star) -> DataFrame:
     """Per city: buyers, buyers with two or more distinct orders, and their ratio."""
     per_id = sales_by_customer(star, F.count_distinct("sls_ord_num").alias("_orders"), how="inner")
     return per_id.groupBy("city").agg(
-        F.count("customer_key").alias("buyers"),
+        F.count(F.lit(1)).alias("buyers"),
         F.count_if(F.col("_orders") >= 2).alias("repeat_buyers"),
     ).withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers")).orderBy(_asc("city"))
 
@@ -383,7 +386,7 @@ def repeat_rate_by_region(star: Star) -> DataFrame:
 def category_margin(star: Star) -> DataFrame:
     """Revenue, cost of goods (unit cost x quantity) and margin per category, for products with a cost."""
     by_prod = sales_by_product(star, F.sum("sls_sales").alias("_s"), F.sum("sls_quantity").alias("_q"))
-    known = by_prod.where(F.col("product_key").isNotNull() & F.col("cost").isNotNull())
+    known = by_prod.where(F.col("product_ref").isNotNull() & F.col("cost").isNotNull())
     out = known.groupBy("category_name").agg(F.sum("_s").alias("revenue"),
                                              F.sum(F.col("cost") * F.col("_q")).alias("cost"))
     return out.withColumn("margin", F.col("revenue") - F.col("cost")).orderBy(_desc("margin"), _asc("category_name"))
@@ -391,7 +394,7 @@ def category_margin(star: Star) -> DataFrame:
 
 # ------------------------------------------------------------ ranking
 def _product_totals(star: Star) -> DataFrame:
-    return (sales_by_product(star, F.sum("sls_sales").alias("_s"))
+    return (sales_by_product(star, F.sum("sls_sales").alias("_s"), keyed=True)
             .groupBy("product_key", "product_name").agg(F.sum("_s").alias("total_sales")))
 
 
@@ -418,7 +421,7 @@ def top_branches(star: Star, n: int = 3) -> DataFrame:
 
 
 def top_customers(star: Star, n: int = 10) -> DataFrame:
-    rows = (sales_by_customer(star, F.sum("sls_sales").alias("_s"))
+    rows = (sales_by_customer(star, F.sum("sls_sales").alias("_s"), keyed=True)
             .groupBy("customer_key", "first_name", "last_name").agg(F.sum("_s").alias("total_revenue"))
             .where(F.col("customer_key").isNotNull()))
     return rows.orderBy(_desc("total_revenue"), _asc("customer_key")).limit(n)
@@ -426,10 +429,10 @@ def top_customers(star: Star, n: int = 10) -> DataFrame:
 
 def least_active_customers(star: Star, n: int = 5) -> DataFrame:
     """Customers with the fewest distinct orders; lines with no known customer form one NULL group."""
-    lines = star.silver.sales.select("sls_cust_id", "sls_ord_num")
-    rows = (lines.join(star.customers, F.col("sls_cust_id") == F.col("customer_id"), "left")
-            .groupBy("customer_key", "first_name", "last_name")
-            .agg(F.count_distinct("sls_ord_num").alias("total_orders")))
+    per = star.lines().groupBy("customer_ref").agg(F.count_distinct("sls_ord_num").alias("total_orders"))
+    names = star.customers.select("customer_id", "customer_key", "first_name", "last_name")
+    rows = per.join(names, F.col("customer_ref") == F.col("customer_id"), "left").select(
+        "customer_key", "first_name", "last_name", "total_orders")
     return rows.orderBy(_asc("total_orders"), _asc("customer_key")).limit(n)
 
 

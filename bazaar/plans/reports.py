@@ -1,8 +1,9 @@
 """Customer, product and branch reports: one row per entity with lifetime metrics.
 
-Each report groups the fact once per entity (distinct counts need the
-surrogate key looked up first), then derives segments and ratios with
-plain column expressions. ``as_of`` replaces the wall clock so reports are
+Each report groups the sales lines once per entity, by the business key
+checked against the dimension, joins the numbered dimension to those
+per-entity rows, then derives segments and ratios with plain column
+expressions. ``as_of`` replaces the wall clock so reports are
 reproducible.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.arith import idiv, round_half_up
 from ..functions.calendar import as_date, months, years
+from ..functions.cleanse import match_key
 from .analytics import customer_segment
 from .star import Star
 
@@ -29,19 +31,23 @@ def product_segment(sales) -> F.Column:
 
 
 def report_customers(star: Star, as_of: dt.date) -> DataFrame:
-    """Per buying customer with a known birth date: orders, spend, age group, segment, recency."""
+    """Per buying customer with a known birth date: orders, spend, age group, segment, recency.
+
+    Lines are aggregated per existing customer id first; the numbered
+    dimension is joined to those per-customer rows only.
+    """
     ref = as_date(as_of)
-    f = star.fact().where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
+    lines = star.lines().where(F.col("sls_order_dt").isNotNull() & F.col("customer_ref").isNotNull())
+    per = lines.groupBy("customer_ref").agg(
+        F.count_distinct("sls_ord_num").alias("total_orders"), F.sum("sls_sales").alias("total_sales"),
+        F.sum("sls_quantity").alias("total_quantity"), F.count_distinct("product_ref").alias("total_products"),
+        F.min("sls_order_dt").alias("_first"), F.max("sls_order_dt").alias("last_order_date"))
     c = star.customers.where(F.col("birthdate").isNotNull()).select(
-        "customer_key", "customer_number",
+        "customer_id", "customer_key", "customer_number",
         F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit("")))
         .alias("customer_name"), years("birthdate", ref).alias("age"))
-    per = f.join(c, "customer_key", "inner").groupBy("customer_key", "customer_number", "customer_name", "age").agg(
-        F.count_distinct("order_number").alias("total_orders"), F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"), F.count_distinct("product_key").alias("total_products"),
-        F.min("order_date").alias("_first"), F.max("order_date").alias("last_order_date"))
-    lifespan = months("_first", "last_order_date")
-    per = per.withColumn("lifespan", lifespan)
+    per = per.join(c, F.col("customer_ref") == F.col("customer_id"), "inner")
+    per = per.withColumn("lifespan", months("_first", "last_order_date"))
     sales = F.col("total_sales")
     return per.select(
         "customer_key", "customer_number", "customer_name", "age", age_group(F.col("age")).alias("age_group"),
@@ -56,14 +62,15 @@ def report_customers(star: Star, as_of: dt.date) -> DataFrame:
 def report_products(star: Star, as_of: dt.date) -> DataFrame:
     """Per sold product (plus one row for lines with no product): sales, segment, recency, averages."""
     ref = as_date(as_of)
-    f = star.fact().where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
-    p = star.products.select("product_key", "product_name", "category_name", "sub_category", "cost")
-    per = f.join(p, "product_key", "left").groupBy(
-        "product_key", "product_name", "category_name", "sub_category", "cost").agg(
-        F.min("order_date").alias("_first"), F.max("order_date").alias("last_sale_date"),
-        F.count_distinct("order_number").alias("total_orders"), F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"), F.count_distinct("customer_key").alias("total_customers"),
-        F.avg(F.col("sales_amount") / F.nullif(F.col("quantity"), F.lit(0))).alias("_asp"))
+    lines = star.lines().where(F.col("sls_order_dt").isNotNull() & F.col("customer_ref").isNotNull())
+    per = lines.groupBy("product_ref").agg(
+        F.min("sls_order_dt").alias("_first"), F.max("sls_order_dt").alias("last_sale_date"),
+        F.count_distinct("sls_ord_num").alias("total_orders"), F.sum("sls_sales").alias("total_sales"),
+        F.sum("sls_quantity").alias("total_quantity"), F.count_distinct("customer_ref").alias("total_customers"),
+        F.avg(F.col("sls_sales") / F.nullif(F.col("sls_quantity"), F.lit(0))).alias("_asp"))
+    p = star.products.select(match_key("product_number").alias("_pk"), "product_key", "product_name",
+                             "category_name", "sub_category", "cost")
+    per = per.join(p, F.col("product_ref") == F.col("_pk"), "left")
     per = per.withColumn("lifespan", months("_first", "last_sale_date"))
     sales, orders, life = F.col("total_sales"), F.col("total_orders"), F.col("lifespan")
     return per.select(

@@ -114,15 +114,44 @@ BUILDERS = {
 }
 
 
+def customer_ids_of_raw(raw_customers: DataFrame) -> DataFrame:
+    """Ids present in silver customers: every non-NULL id ever delivered (rows are never deleted)."""
+    return raw_customers.where(F.col("cst_id").isNotNull()).select("cst_id").distinct()
+
+
+def product_numbers_of_raw(raw_products: DataFrame) -> DataFrame:
+    """Product numbers (compare form) with a current version: every non-NULL key ever delivered,
+    since each key's last version is the open one."""
+    key = match_key(F.trim("prd_key"))
+    return raw_products.where(key.isNotNull()).select(key.alias("product_ref")).distinct()
+
+
 class SilverSnapshot:
-    """The seven silver tables of one consistent snapshot, built lazily from raw history."""
+    """The seven silver tables of one consistent snapshot, built lazily from raw history.
+
+    ``customer_ids`` and ``current_product_numbers`` are the key sets of the
+    customer table and of the open product versions, used for existence
+    lookups; a rebuilt snapshot reads them straight from the raw feeds.
+    """
 
-    def __init__(self, frames: dict[str, DataFrame]):
+    def __init__(self, frames: dict[str, DataFrame], raw: RawTables | None = None):
         self._frames = frames
+        self._raw = raw
 
     @classmethod
     def rebuild(cls, raw: RawTables) -> "SilverSnapshot":
-        return cls({name: _Lazy(raw, name) for name in BUILDERS})
+        return cls({name: _Lazy(raw, name) for name in BUILDERS}, raw)
+
+    def customer_ids(self) -> DataFrame:
+        if self._raw is not None:
+            return customer_ids_of_raw(self._raw["store_customers"])
+        return self.customers.where(F.col("cst_id").isNotNull()).select("cst_id")
+
+    def current_product_numbers(self) -> DataFrame:
+        if self._raw is not None:
+            return product_numbers_of_raw(self._raw["store_products"])
+        return (self.products.where(F.col("prd_end_dt").isNull() & F.col("prd_key").isNotNull())
+                .select(match_key("prd_key").alias("product_ref")))
 
     @classmethod
     def from_frames(cls, frames: dict[str, DataFrame]) -> "SilverSnapshot":

@@ -26,11 +26,13 @@ from ..sources.specs import BATCH_COL
 from .silver import SilverSnapshot
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, regions: DataFrame) -> DataFrame:
-    """ERP customers with CRM birth date and region; ERP gender wins unless ``n/a``.
+def customer_attributes(customers: DataFrame, demographics: DataFrame, regions: DataFrame) -> DataFrame:
+    """Customer dimension rows without the surrogate key (plus ``_batch`` for ordering ties).
 
-    Numbered by ``cst_id`` ascending, NULL ids first (those few ties broken
-    on the remaining columns).
+    ERP customers with the CRM birth date (matched on the customer number,
+    case and trailing spaces ignored) and region (matched on the id); ERP
+    gender wins unless it is ``n/a`` or NULL, then CRM gender, then ``n/a``.
+    Both CRM tables are unique on their key, so the joins never fan out.
     """
     d = demographics.select(match_key("CID").alias("_dk"), F.col("BDATE").alias("_bdate"),
                             F.col("GEN").alias("_dgen"))
@@ -46,13 +48,18 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, regions: DataFr
         F.when(erp.isNotNull() & (erp != NA), erp).otherwise(F.coalesce(F.col("_dgen"), F.lit(NA))).alias("gender"),
         F.col("_bdate").alias("birthdate"), F.col("cst_create_date").alias("create_date"),
         F.col(BATCH_COL).alias("_batch"))
+    return rows
+
+
+def dim_customers(attributes: DataFrame) -> DataFrame:
+    """Customer dimension numbered by ``cst_id`` ascending, NULL ids first (their ties broken on the rest)."""
     order = [F.col(c).asc_nulls_first() for c in ("customer_id", "customer_number", "first_name", "last_name",
                                                   "create_date", "_batch")]
-    return dense_keys(rows, order, "customer_key").drop("_batch")
+    return dense_keys(attributes, order, "customer_key").drop("_batch")
 
 
-def dim_products(history: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions (open interval) with their category, numbered by start date then key."""
+def product_attributes(history: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions (open interval) with their category, without the surrogate key."""
     k = categories.select(match_key("ID").alias("_ck"), F.col("ID").alias("category_id"),
                           F.col("CAT").alias("category_name"), F.col("SUBCAT").alias("sub_category"),
                           F.col("WARRANTY").alias("warranty"))
@@ -61,8 +68,13 @@ def dim_products(history: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_id").alias("product_id"), F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"), "category_id", "category_name", "sub_category", "warranty",
         F.col("prd_cost").alias("cost"), F.col("prd_start_dt").alias("start_date"))
+    return rows
+
+
+def dim_products(attributes: DataFrame) -> DataFrame:
+    """Product dimension numbered by start date, then product number (NULLs first)."""
     order = [F.col(c).asc_nulls_first() for c in ("start_date", "product_number", "product_id")]
-    return dense_keys(rows, order, "product_key")
+    return dense_keys(attributes, order, "product_key")
 
 
 def dim_branches(branches: DataFrame) -> DataFrame:
@@ -98,7 +110,14 @@ def fact_sales(sales: DataFrame, customers: DataFrame | None, products: DataFram
 
 
 class Star:
-    """Gold views of one silver snapshot; dimensions are built once and reused."""
+    """Gold views of one silver snapshot; dimensions are built once and reused.
+
+    ``customer_attributes`` and ``product_attributes`` are the dimensions
+    without surrogate keys. The keys are a one-to-one renaming of the
+    business keys (customer id, product number) in a global order, so jobs
+    group sales by the business key and attach the numbered dimension only
+    to their aggregated rows; numbering is needed only where a key is output.
+    """
 
     def __init__(self, silver: SilverSnapshot):
         self.silver = silver
@@ -109,15 +128,26 @@ class Star:
             self._cache[name] = build()
         return self._cache[name]
 
+    @property
+    def customer_attributes(self) -> DataFrame:
+        s = self.silver
+        return self._memo("customer_attributes",
+                          lambda: customer_attributes(s.customers, s.demographics, s.regions).drop("_batch"))
+
+    @property
+    def product_attributes(self) -> DataFrame:
+        s = self.silver
+        return self._memo("product_attributes", lambda: product_attributes(s.products, s.categories))
+
     @property
     def customers(self) -> DataFrame:
         s = self.silver
-        return self._memo("dim_customers", lambda: dim_customers(s.customers, s.demographics, s.regions))
+        return self._memo("dim_customers",
+                          lambda: dim_customers(customer_attributes(s.customers, s.demographics, s.regions)))
 
     @property
     def products(self) -> DataFrame:
-        s = self.silver
-        return self._memo("dim_products", lambda: dim_products(s.products, s.categories))
+        return self._memo("dim_products", lambda: dim_products(self.product_attributes))
 
     @property
     def branches(self) -> DataFrame:
@@ -130,6 +160,16 @@ class Star:
                           self.customers if "customer" in lookups else None,
                           self.products if "product" in lookups else None)
 
+    def lines(self) -> DataFrame:
+        """Sales lines with ``customer_ref`` and ``product_ref``: the business key when it exists
+        in the dimension, else NULL - the same grouping as the surrogate keys, without numbering."""
+        s = self.silver
+        ids = s.customer_ids().select(F.col("cst_id").alias("customer_ref"))
+        refs = s.current_product_numbers()
+        lines = s.sales.select("*", match_key("sls_prd_key").alias("_pk"))
+        return (lines.join(ids, F.col("sls_cust_id") == F.col("customer_ref"), "left")
+                .join(refs, F.col("_pk") == F.col("product_ref"), "left").drop("_pk"))
+
     def view(self, name: str) -> DataFrame:
         """A gold view by name, with the published column order."""
         if name == "fact_sales":
