@@ -152,24 +152,30 @@ def clean_products(df: DataFrame) -> DataFrame:
         product_line("prd_line").alias("prd_line"), "prd_start_dt", "prd_end_dt", *_keep_tags(df))
 
 
+def repaired_amount(a: Column, q: Column, p: Column) -> Column:
+    """``q * |p|`` when the raw amount is missing, not positive, or disagrees with a non-zero price."""
+    v = q * F.abs(p)
+    return F.when(a.isNull() | (a <= 0) | ((a != v) & (p != 0)), v).otherwise(a).cast("bigint")
+
+
+def repaired_price(a: Column, q: Column, p: Column) -> Column:
+    """``raw amount div quantity`` when the raw price is missing or not positive (NULL for quantity 0)."""
+    return F.when(p.isNull() | (p <= 0), F.call_function("div", a, F.nullif(q, F.lit(0)))).otherwise(p).cast("bigint")
+
+
 def clean_sales(df: DataFrame) -> DataFrame:
     """ERP sales lines: dates parsed, product key trimmed, amount and price repaired.
 
-    Both repairs read the raw values in the same projection: the amount
-    becomes ``quantity * |price|`` when it is missing, not positive, or
-    disagrees with a non-zero price; a missing or non-positive price becomes
-    ``raw amount div quantity``.
+    Both repairs read the raw values in the same projection, so the price
+    repair sees the raw amount, not the repaired one.
     """
     a, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    v = q * F.abs(p)
-    amount = F.when(a.isNull() | (a <= 0) | ((a != v) & (p != 0)), v).otherwise(a)
-    price = F.when(p.isNull() | (p <= 0), F.call_function("div", a, F.nullif(q, F.lit(0)))).otherwise(p)
     return df.select(
         "sls_ord_num", F.trim("sls_prd_key").alias("sls_prd_key"), "sls_cust_id", "sls_store_id",
         yyyymmdd_to_date("sls_order_dt").alias("sls_order_dt"),
         yyyymmdd_to_date("sls_ship_dt").alias("sls_ship_dt"),
         yyyymmdd_to_date("sls_due_dt").alias("sls_due_dt"),
-        amount.cast("bigint").alias("sls_sales"), q.alias("sls_quantity"), price.cast("bigint").alias("sls_price"),
+        repaired_amount(a, q, p).alias("sls_sales"), q.alias("sls_quantity"), repaired_price(a, q, p).alias("sls_price"),
         *_keep_tags(df))
 
 

@@ -210,6 +210,12 @@ report_products = _on_star(R.report_products, REPORT_AS_OF)
 report_branches = _on_star(R.report_branches, REPORT_AS_OF)
 
 
+def sales_quality_by_drop(spark, folder):
+    """Per drop: lines repaired, undated, or with an unknown product, customer or branch."""
+    raw = RawTables(spark, folder)
+    return A.sales_quality_by_drop(Star(SilverSnapshot.rebuild(raw)), raw["store_sales"])
+
+
 def sales_measures_approx(spark, folder):
     """Headline measures with HyperLogLog++ distinct counts (about 1% relative error)."""
     return A.sales_measures(star_of(spark, folder), approx=True)

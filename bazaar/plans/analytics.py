@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from ..functions.arith import iavg, iavg_over, idiv, percent_text
 from ..functions.calendar import as_date, month_start, months, years
-from ..functions.cleanse import match_key
+from ..functions.cleanse import match_key, repaired_amount, repaired_price, yyyymmdd_to_date
+from ..sources.specs import BATCH_COL
 from .star import Star
 
 
@@ -447,3 +448,35 @@ def top_branch_per_month(star: Star) -> DataFrame:
     return (best.join(names, F.col("branch_key") == F.col("_bk"), "left")
             .select("order_month", "branch_key", "branch_name", "total_sales")
             .orderBy("order_month", _asc("branch_key")))
+
+
+# ------------------------------------------------------------ data quality
+def sales_quality_by_drop(star: Star, raw_sales: DataFrame) -> DataFrame:
+    """Per drop: sales lines, and how many had their amount or price repaired, an unreadable order
+    date, or a product, customer or branch that matches nothing.
+
+    One pass over the raw lines with the cleansing expressions side by side,
+    existence lookups against the key sets, and a partial aggregation per drop.
+    """
+    a, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    lines = raw_sales.select(
+        F.col(BATCH_COL), F.col("dwh_added_time"),
+        (~a.eqNullSafe(repaired_amount(a, q, p))).alias("_amt"),
+        (~p.eqNullSafe(repaired_price(a, q, p))).alias("_prc"),
+        yyyymmdd_to_date("sls_order_dt").isNull().alias("_date"),
+        match_key(F.trim("sls_prd_key")).alias("_pk"), F.col("sls_cust_id"), F.col("sls_store_id"))
+    s = star.silver
+    ids = s.customer_ids().select(F.col("cst_id").alias("_cid"))
+    refs = s.current_product_numbers()
+    branches = s.branches.where(F.col("branch_id").isNotNull()).select(F.col("branch_id").alias("_bid"))
+    checked = (lines.join(refs, F.col("_pk") == F.col("product_ref"), "left")
+               .join(ids, F.col("sls_cust_id") == F.col("_cid"), "left")
+               .join(branches, F.col("sls_store_id") == F.col("_bid"), "left"))
+    return (checked.groupBy(BATCH_COL).agg(
+        F.min("dwh_added_time").alias("_arrival"), F.count(F.lit(1)).alias("lines"),
+        F.count_if("_amt").alias("amount_repaired"), F.count_if("_prc").alias("price_repaired"),
+        F.count_if("_date").alias("order_date_missing"),
+        F.count_if(F.col("product_ref").isNull()).alias("unknown_product"),
+        F.count_if(F.col("_cid").isNull()).alias("unknown_customer"),
+        F.count_if(F.col("_bid").isNull()).alias("unknown_branch"))
+        .orderBy("_arrival").drop("_arrival"))
