@@ -34,7 +34,7 @@ from pyspark.sql.types import StructType
 
 from ..functions.cleanse import CLEANSERS, match_key
 from ..operators.dedup import freshest_per_key, latest_per_key
-from ..operators.history import close_intervals
+from ..operators.history import changed_versions, close_intervals
 from ..operators.upsert import not_older, scd1_upsert
 from ..session import utc_now
 from ..sources.ingest import Bronze
@@ -196,6 +196,6 @@ class Silver:
         first_close = F.col(UPDATED_COL).isNull() & F.col("prd_end_dt").isNotNull()
         rebuilt = rebuilt.withColumn(UPDATED_COL, F.when(first_close, ntz(now)).otherwise(F.col(UPDATED_COL)))
         version_cols = silver_columns("store_products") + [BATCH_COL]
-        changed = rebuilt.select(*version_cols).subtract(before.select(*version_cols)).count()
+        changed = changed_versions(before, rebuilt, version_cols)
         self._write(untouched.unionByName(rebuilt.drop("_old_end")), "store_products", run_id)
         return new.count(), changed
