@@ -28,14 +28,20 @@ def version_order(arrival: str | None = ARRIVAL_COL) -> list[Column]:
     return order
 
 
-def close_intervals(versions: DataFrame, arrival: str | None = ARRIVAL_COL) -> DataFrame:
+def close_intervals(versions: DataFrame, arrival: str | None = ARRIVAL_COL,
+                    keep_source_end: bool = False) -> DataFrame:
     """Replace ``prd_end_dt`` by the next version's start minus one day, NULL for the last.
 
     Tied starts give the earlier version an end before its start; such an
-    interval never contains a date, so lookups stay unambiguous.
+    interval never contains a date, so lookups stay unambiguous. With
+    ``keep_source_end`` the last version keeps the end date its source row
+    carried, so a product the source discontinued stays closed.
     """
     w = Window.partitionBy(match_key("prd_key")).orderBy(*version_order(arrival))
-    return versions.withColumn("prd_end_dt", F.date_sub(F.lead("prd_start_dt").over(w), 1))
+    derived = F.date_sub(F.lead("prd_start_dt").over(w), 1)
+    if keep_source_end:
+        derived = F.coalesce(derived, F.col("prd_end_dt"))
+    return versions.withColumn("prd_end_dt", derived)
 
 
 def last_version_has_end(versions: DataFrame, arrival: str | None = ARRIVAL_COL) -> DataFrame:

@@ -81,6 +81,14 @@ def test_history_intervals(spark):
                    4: dt.date(2025, 5, 4), 5: None, 6: dt.date(2024, 12, 31), 7: None}
 
 
+def test_history_can_keep_a_source_end_on_the_last_version(spark):
+    v = _versions(spark, [(1, "P-1", dt.date(2025, 1, 1), dt.date(2025, 3, 3), T1),
+                          (2, "P-1", dt.date(2025, 6, 1), dt.date(2025, 9, 30), T1)])
+    got = {r.prd_id: r.prd_end_dt for r in close_intervals(v, keep_source_end=True).collect()}
+    assert got == {1: dt.date(2025, 5, 31), 2: dt.date(2025, 9, 30)}
+    assert {r.prd_id: r.prd_end_dt for r in close_intervals(v).collect()}[2] is None
+
+
 def test_point_in_time_never_fans_out(spark):
     hist = close_intervals(_versions(spark, [(1, "P-1", dt.date(2025, 1, 1), None, T1),
                                              (2, "P-1", dt.date(2025, 6, 1), None, T1),
