@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.specs import ARRIVAL_COL, BATCH_COL
+from .joins import salted_lookup
 
 
 def _col(c: Column | str) -> Column:
@@ -48,12 +49,12 @@ def dedup_keep_ties(df: DataFrame, key: Column, arrival: str = ARRIVAL_COL) -> D
     """Every row of the latest arrival per key, ties and exact repeats included.
 
     All NULL keys form one group. The latest arrival per key is a partial
-    aggregation; the rows are then kept by a semi join on (key, arrival).
+    aggregation; the rows are then kept by a salted semi join on
+    (key, arrival), so a key holding most of the rows is spread over tasks.
     """
-    keyed = df.withColumn("_k", key)
-    latest = keyed.groupBy("_k").agg(F.max(arrival).alias("_latest"))
-    cond = [keyed["_k"].eqNullSafe(latest["_k"]), keyed[arrival] == latest["_latest"]]
-    return keyed.join(latest, cond, "left_semi").drop("_k")
+    latest = df.groupBy(key.alias("_lk")).agg(F.max(arrival).alias("_latest"))
+    return salted_lookup(df, latest, key, "_lk", how="left_semi", null_safe=True,
+                         extra_condition=F.col(arrival) == F.col("_latest"))
 
 
 def freshest_per_key(df: DataFrame, key: Column, version: str, payload: Sequence[str], *,

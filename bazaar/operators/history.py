@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cleanse import match_key
 from ..sources.specs import ARRIVAL_COL, BATCH_COL
+from .joins import salted_lookup
 
 HISTORY_COLUMNS = ["prd_id", "prd_key", "general_prd_key", "prd_nm", "prd_cost", "prd_line",
                    "prd_start_dt", "prd_end_dt"]
@@ -64,17 +65,17 @@ def version_on_date(lines: DataFrame, history: DataFrame, line_key: str, line_da
                     version_cols: list[str]) -> DataFrame:
     """Attach to each line the version valid on its date; NULL columns when none is.
 
-    A left equi-join on the product key with the interval as a residual
-    condition. The rebuilt history has disjoint intervals per key (tied
-    starts give empty ones), so a line matches at most one version and the
-    join cannot fan out. A NULL date or key never matches.
+    A salted left equi-join on the product key with the interval as a
+    residual condition. The rebuilt history has disjoint intervals per key
+    (tied starts give empty ones), so a line matches at most one version and
+    the join cannot fan out. A NULL date or key never matches.
     """
     h = history.select(match_key("prd_key").alias("_hk"), *[F.col(c).alias(f"_v_{c}") for c in version_cols],
                        F.col("prd_start_dt").alias("_hs"), F.col("prd_end_dt").alias("_he"))
     d = F.col(line_date)
-    cond = ((match_key(F.col(line_key)) == F.col("_hk")) & (F.col("_hs") <= d)
-            & (F.col("_he").isNull() | (d <= F.col("_he"))))
-    joined = lines.join(h, cond, "left")
+    within = (F.col("_hs") <= d) & (F.col("_he").isNull() | (d <= F.col("_he")))
+    joined = salted_lookup(lines, h, match_key(F.col(line_key)), "_hk", extra_condition=within,
+                           salt_from=[line_key, line_date])
     return joined.select(*lines.columns, *[F.col(f"_v_{c}").alias(c) for c in version_cols])
 
 

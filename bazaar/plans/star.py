@@ -5,10 +5,10 @@ so keys are stable for a given silver snapshot; they are renumbered when
 silver changes and are never stored back into silver. All gold objects come
 from one ``SilverSnapshot`` so the fact's keys agree with the dimensions.
 
-Joins are plain equi-joins on the business key. Adaptive execution measures
-each dimension at run time and broadcasts it only when it is below the
-broadcast threshold; otherwise the join is a sort-merge join whose skewed
-partitions (a hot product, or the NULL key shared by all orphans) are split.
+Line-level lookups are salted equi-joins on the business key
+(``operators.joins``), so a hot product or the NULL key shared by all
+orphans is spread over many tasks; adaptive execution still broadcasts a
+dimension whose measured size is below the broadcast threshold.
 The fact only performs the lookups a query needs: every lookup is on a key
 unique in its dimension, so skipping one never changes the row count.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cleanse import NA, match_key
+from ..operators.joins import salted_lookup
 from ..operators.keys import dense_keys
 from ..sources.specs import BATCH_COL
 from .silver import SilverSnapshot
@@ -100,11 +101,11 @@ def fact_sales(sales: DataFrame, customers: DataFrame | None, products: DataFram
     cols = ["order_number"]
     if products is not None:
         p = products.select(match_key("product_number").alias("_pk"), "product_key")
-        f = f.join(p, match_key("_prd") == F.col("_pk"), "left")
+        f = salted_lookup(f, p, match_key("_prd"), "_pk", salt_from=["order_number"])
         cols.append("product_key")
     if customers is not None:
         c = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
-        f = f.join(c, F.col("_cust") == F.col("_cid"), "left")
+        f = salted_lookup(f, c, F.col("_cust"), "_cid", salt_from=["order_number"])
         cols.append("customer_key")
     return f.select(*cols, *FACT_MEASURES[1:])
 
@@ -166,9 +167,8 @@ class Star:
         s = self.silver
         ids = s.customer_ids().select(F.col("cst_id").alias("customer_ref"))
         refs = s.current_product_numbers()
-        lines = s.sales.select("*", match_key("sls_prd_key").alias("_pk"))
-        return (lines.join(ids, F.col("sls_cust_id") == F.col("customer_ref"), "left")
-                .join(refs, F.col("_pk") == F.col("product_ref"), "left").drop("_pk"))
+        lines = salted_lookup(s.sales, ids, F.col("sls_cust_id"), "customer_ref", salt_from=["sls_ord_num"])
+        return salted_lookup(lines, refs, match_key("sls_prd_key"), "product_ref", salt_from=["sls_ord_num"])
 
     def view(self, name: str) -> DataFrame:
         """A gold view by name, with the published column order."""
