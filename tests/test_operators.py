@@ -111,3 +111,18 @@ def test_dense_keys_match_global_row_number(spark, rows):
     got = {r.i: r.key for r in dense_keys(df, order, "key", num_partitions=4).collect()}
     want = {r.i: r.rn for r in df.select("i", F.row_number().over(Window.orderBy(*order)).alias("rn")).collect()}
     assert got == want
+
+
+def test_salted_lookup_equals_plain_join(spark):
+    from bazaar.operators.joins import salted_lookup
+    # Made-up lines: one hot key on most rows, NULL keys, and keys with no match.
+    rows = [(i, "HOT" if i % 3 else ("K%d" % (i % 7) if i % 5 else None), f"SO{i // 2}") for i in range(300)]
+    big = spark.createDataFrame(rows, "i long, k string, o string")
+    lookup = spark.createDataFrame([("HOT", 1), ("K1", 2), ("K3", 3), ("K9", 4)], "lk string, v long")
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        plain = big.join(lookup, F.col("k") == F.col("lk"), how)
+        salted = salted_lookup(big, lookup, F.col("k"), "lk", how=how, salt_from=["o"], buckets=5)
+        assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str), how
+    with_nulls = salted_lookup(big, spark.createDataFrame([(None, 9)], "lk string, v long"), F.col("k"), "lk",
+                               how="left_semi", null_safe=True)
+    assert with_nulls.count() == big.where(F.col("k").isNull()).count()
