@@ -91,6 +91,11 @@ def silver_sales(spark, folder):
     return _loaded_silver(spark, folder, "store_sales")
 
 
+def customer_history_conflicts(spark, folder):
+    """Resent customer rows rejected by the create-date guard, with the stored row and the reason."""
+    return S.customer_update_conflicts(RawTables(spark, folder)["store_customers"])
+
+
 def dedup_keep_ties(spark, folder):
     """Every demographics row of the latest arrival per cleansed customer number, ties kept."""
     raw = RawTables(spark, folder)["customer_demographics"]

@@ -21,7 +21,7 @@ Tests check that each rebuild equals the incremental loader's result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cleanse import (clean_branches, clean_categories, clean_customers, clean_demographics,
@@ -86,6 +86,37 @@ def customers(raw: DataFrame) -> DataFrame:
     return survivors.unionByName(null_ids)
 
 
+def customer_update_conflicts(raw: DataFrame) -> DataFrame:
+    """Resent customer rows that drop-by-drop promotion rejects, with the stored row they lose to.
+
+    Per customer id and drop, the drop's representative (newest create
+    date, NULL last) is compared with the stored row before that drop: the
+    first drop's row while it is undated, otherwise the last drop carrying
+    the newest date so far. Reasons: ``undated incoming``, ``undated
+    stored`` or ``older than stored``. The window runs per customer over at
+    most one row per drop.
+    """
+    payload = _payload("store_customers")
+    per_drop = pick_max(clean_customers(raw).where(F.col("cst_id").isNotNull()), [F.col("cst_id"), F.col(BATCH_COL)],
+                        [F.col("cst_create_date"), F.col(ARRIVAL_COL)], payload + [ARRIVAL_COL])
+    w = Window.partitionBy("cst_id").orderBy(ARRIVAL_COL)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    state = F.struct(F.col("cst_create_date").alias("d"), F.col(ARRIVAL_COL).alias("a"), F.col(BATCH_COL).alias("b"))
+    seq = per_drop.select(
+        "cst_id", BATCH_COL, "cst_create_date", F.row_number().over(w).alias("_seq"),
+        F.first(state).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_first"),
+        F.max(state).over(before).alias("_best"))
+    stored = F.when(F.col("_first.d").isNull(), F.col("_first")).otherwise(F.col("_best"))
+    seq = seq.where(F.col("_seq") > 1).withColumn("_stored", stored)
+    d_in, d_st = F.col("cst_create_date"), F.col("_stored.d")
+    reason = (F.when(d_in.isNull(), "undated incoming").when(d_st.isNull(), "undated stored")
+              .when(d_in < d_st, "older than stored"))
+    return (seq.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("cst_id", F.col(BATCH_COL).alias("batch_name"), F.col("cst_create_date").alias("incoming_create_date"),
+                    d_st.alias("stored_create_date"), F.col("_stored.b").alias("stored_batch_name"), "reason")
+            .orderBy("cst_id", "batch_name"))
+
+
 def customers_catch_up(raw: DataFrame) -> DataFrame:
     """All drops promoted in one run: freshest row per id over every drop, NULL ids one group."""
     return freshest_per_key(clean_customers(raw), F.col("cst_id"), "cst_create_date",
