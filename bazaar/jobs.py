@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .functions.cleanse import clean_products, match_key, strip_old_prefix
 from .functions.calendar import month_start
 from .operators.dedup import dedup_keep_ties as _dedup_keep_ties
-from .operators.history import last_version_has_end, version_on_date
+from .operators.history import last_version_has_end, price_changes, version_on_date
 from .plans import analytics as A
 from .plans import reports as R
 from .plans import silver as S
@@ -91,6 +91,12 @@ def silver_sales(spark, folder):
     return _loaded_silver(spark, folder, "store_sales")
 
 
+def product_price_changes(spark, folder):
+    """Each new product version's cost against the previous version's, with the change in percent."""
+    raw = RawTables(spark, folder)["store_products"]
+    return price_changes(clean_products(raw)).orderBy("prd_key", "prd_start_dt", "prd_id")
+
+
 def customer_history_conflicts(spark, folder):
     """Resent customer rows rejected by the create-date guard, with the stored row and the reason."""
     return S.customer_update_conflicts(RawTables(spark, folder)["store_customers"])

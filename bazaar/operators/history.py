@@ -45,6 +45,23 @@ def close_intervals(versions: DataFrame, arrival: str | None = ARRIVAL_COL,
     return versions.withColumn("prd_end_dt", derived)
 
 
+def price_changes(history: DataFrame, arrival: str | None = ARRIVAL_COL) -> DataFrame:
+    """Each version after a key's first, with the previous version's cost and the change.
+
+    ``change_pct`` is ``100 * (cost - previous) / previous`` rounded half up
+    to two places on exact decimals; NULL when either cost is unknown. The
+    window is per product key, over that key's versions only.
+    """
+    w = Window.partitionBy(match_key("prd_key")).orderBy(*version_order(arrival))
+    prev = F.lag("prd_cost").over(w)
+    rows = history.select("prd_key", "prd_id", "prd_start_dt", prev.alias("previous_cost"),
+                          F.col("prd_cost").alias("cost"), F.row_number().over(w).alias("_n"))
+    change = F.round((F.col("cost") - F.col("previous_cost")).cast("decimal(38,0)") * 100
+                     / F.col("previous_cost").cast("decimal(38,0)"), 2).cast("double")
+    return (rows.where(F.col("_n") > 1)
+            .select("prd_key", "prd_id", "prd_start_dt", "previous_cost", "cost", change.alias("change_pct")))
+
+
 def last_version_has_end(versions: DataFrame, arrival: str | None = ARRIVAL_COL) -> DataFrame:
     """Keys whose last version, by start then id, carries a source end date.
 
