@@ -91,6 +91,11 @@ def silver_sales(spark, folder):
     return _loaded_silver(spark, folder, "store_sales")
 
 
+def late_arriving_sales(spark, folder):
+    """Per drop after the first: sales lines ordered before the month the drop covers."""
+    return A.late_arriving_sales(RawTables(spark, folder)["store_sales"])
+
+
 def product_price_changes(spark, folder):
     """Each new product version's cost against the previous version's, with the change in percent."""
     raw = RawTables(spark, folder)["store_products"]

@@ -480,3 +480,27 @@ def sales_quality_by_drop(star: Star, raw_sales: DataFrame) -> DataFrame:
         F.count_if(F.col("_cid").isNull()).alias("unknown_customer"),
         F.count_if(F.col("_bid").isNull()).alias("unknown_branch"))
         .orderBy("_arrival").drop("_arrival"))
+
+
+def late_arriving_sales(raw_sales: DataFrame) -> DataFrame:
+    """Per drop after the first: lines ordered before the month the drop covers, and how late.
+
+    A drop covers the calendar month before its arrival month (the first
+    drop carries all history and is not judged). ``late_lines`` have an
+    order month earlier than the covered month; ``max_months_late`` is the
+    largest calendar-month gap. Drop arrivals are one small aggregation; the
+    lines are then counted per drop with a partial aggregation.
+    """
+    s = raw_sales.select(BATCH_COL, "dwh_added_time", yyyymmdd_to_date("sls_order_dt").alias("_d"))
+    drops = s.groupBy(BATCH_COL).agg(F.min("dwh_added_time").alias("_arrival"))
+    first = drops.agg(F.min("_arrival").alias("_first"))
+    judged = (drops.join(F.broadcast(first), F.col("_arrival") > F.col("_first"), "inner")
+              .select(F.col(BATCH_COL).alias("_b"), "_arrival",
+                      F.add_months(month_start(F.col("_arrival").cast("date")), -1).alias("covered_month")))
+    per = s.join(F.broadcast(judged), F.col(BATCH_COL) == F.col("_b"), "inner")
+    gap = months(month_start("_d"), "covered_month")
+    return (per.groupBy(BATCH_COL, "covered_month").agg(
+        F.min("_arrival").alias("_arrival"), F.count(F.lit(1)).alias("lines"), F.count("_d").alias("dated_lines"),
+        F.count_if(gap > 0).alias("late_lines"), F.max(F.when(gap > 0, gap)).alias("max_months_late"))
+        .orderBy("_arrival").select(F.col(BATCH_COL).alias("batch_name"), "covered_month", "lines", "dated_lines",
+                                    "late_lines", "max_months_late"))
