@@ -148,11 +148,9 @@ class Silver:
     def _commit(self, events: list[dict]) -> None:
         self.log.append(events)
 
-    def _write(self, df: DataFrame, name: str, run_id: str, partition_by: list[str] | None = None) -> None:
-        out = df.write.mode("errorifexists")
-        if partition_by:
-            out = out.partitionBy(*partition_by)
-        out.parquet(f"{self.table_path(name)}/{RUN_COL}={run_id}")
+    def _write(self, df: DataFrame, name: str, run_id: str) -> None:
+        """Write a run's rows to their own folder; they stay invisible until the run commits."""
+        df.write.mode("errorifexists").parquet(f"{self.table_path(name)}/{RUN_COL}={run_id}")
 
     def _apply(self, name: str, incoming: DataFrame, run_id: str, now: dt.datetime) -> tuple[int, int]:
         rule = next(s.load for s in SOURCES if s.name == name)
@@ -192,10 +190,10 @@ class Silver:
         affected = stored.join(touched, match_key("prd_key").eqNullSafe(F.col("_tk")), "left_semi")
         untouched = stored.join(touched, match_key("prd_key").eqNullSafe(F.col("_tk")), "left_anti")
         before = affected.unionByName(new)
-        rebuilt = close_intervals(before.withColumn("_old_end", F.col("prd_end_dt")))
+        rebuilt = close_intervals(before)
         first_close = F.col(UPDATED_COL).isNull() & F.col("prd_end_dt").isNotNull()
         rebuilt = rebuilt.withColumn(UPDATED_COL, F.when(first_close, ntz(now)).otherwise(F.col(UPDATED_COL)))
         version_cols = silver_columns("store_products") + [BATCH_COL]
         changed = changed_versions(before, rebuilt, version_cols)
-        self._write(untouched.unionByName(rebuilt.drop("_old_end")), "store_products", run_id)
+        self._write(untouched.unionByName(rebuilt), "store_products", run_id)
         return new.count(), changed
