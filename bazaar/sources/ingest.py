@@ -75,11 +75,6 @@ class Bronze:
         return f"{self.root}/bronze/{name}"
 
     # ---------------------------------------------------------------- reading
-    def committed(self) -> DataFrame:
-        """``(table_name, batch_name, attempt_id)`` of every committed load."""
-        return (self.log.read().where(F.col("status") == "commit_load")
-                .select("table_name", "batch_name", ATTEMPT_COL))
-
     def committed_pairs(self) -> set[tuple[str, str]]:
         return {(e["table_name"], e["batch_name"]) for e in self.log.events() if e["status"] == "commit_load"}
 
