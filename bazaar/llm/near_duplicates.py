@@ -10,10 +10,13 @@ both sketches hold estimate the Jaccard similarity.
    listed only under its rarest values: enough that one shared value must remain.
    A passage that a third of the corpus quotes has common values and drops out of
    the lists, unless it makes up most of a document.
-3. A long list is not paired up. A few of its members, the pivots, are compared
-   with the rest; members already connected need no further comparison. Pivots
-   grow sixteenfold a pass until every list is either connected or fully compared.
+3. The members of a short list are compared with each other. Of a long list only a few
+   members, the pivots, are compared with the rest, which usually connects it.
+   Documents with several lists in common meet in one of them.
 4. The union sketch rejects most wrong pairs; the full sets decide about the others.
+5. What the pivots left unconnected in long lists is compared on full sets with everything
+   the lists join it to, tile by tile, so that a task has a bounded number of documents
+   and reports links instead of pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,8 +35,10 @@ from bazaar.llm.components import connected_components
 from bazaar.llm.tables import stored
 from bazaar.llm.words import word_blocks
 
-FIRST_PIVOTS = 4
+PIVOTS = 16
 LIST_PART = 4096
+BLOCK_PAIRS = 4096
+LEFT, RIGHT = 512, 2048
 
 
 def shared_values(size: int, percent: int, miss: float = 1e-9) -> int:
@@ -78,7 +83,7 @@ def sketches(docs: DataFrame, shingle: int, size: int) -> DataFrame:
 
 
 def inverted_lists(sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(value, doc_id, n_shingles, members)``: each document under its rarest sketch values.
+    """``(value, doc_id, n_shingles, members, listed)``: each document under its rarest sketch values, ``listed``.
 
     Two sets of the wanted similarity that have a sketch overlap of ``t`` out of ``m`` values
     share one of the ``m - t + 1`` rarest values of each.
@@ -93,29 +98,32 @@ def inverted_lists(sets: DataFrame, size: int, percent: int) -> DataFrame:
     by_doc = (listed.join(common, "value").groupBy("doc_id", "n_shingles")
               .agg(F.array_sort(F.collect_list(F.struct("members", "value"))).alias("values"))
               .withColumn("n_common", F.size("values")).withColumn("places", places.cast("int")).where("places > 0"))
-    return by_doc.select("doc_id", "n_shingles", F.explode(F.slice("values", F.lit(1), F.col("places"))).alias("v")).select(
-        F.col("v.value").alias("value"), "doc_id", "n_shingles", F.col("v.members").alias("members"))
+    values = F.slice("values", F.lit(1), F.col("places"))
+    return by_doc.select("doc_id", "n_shingles", F.explode(values).alias("v"), values["value"].alias("listed")).select(
+        F.col("v.value").alias("value"), "doc_id", "n_shingles", F.col("v.members").alias("members"), "listed")
 
 
-def proposed_pairs(lists: DataFrame, labels: DataFrame, pivots: int, percent: int) -> DataFrame:
-    """Pairs of a pivot and another member of its list that are in different components.
+def _order(doc: str) -> Column:
+    """A number between 0 and 1 that orders documents at random, but always alike."""
+    return F.xxhash64(doc, F.lit(1)).cast("double") / 2.0**64 + 0.5
 
-    A member is a pivot if its id's hash falls below ``pivots / members``; so about
-    ``pivots`` members of a long list are, and all of a short one. A long list is
-    dealt out in parts, each of which meets all pivots.
+
+def proposed_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a pivot ``a`` and another member ``b`` of its list, of similar sizes.
+
+    The first members by ``_order`` are pivots: about ``PIVOTS`` of a long list, and all of a
+    short one. A long list is dealt out in parts, each of which meets all pivots.
     """
-    lists = (lists.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .withColumn("component", F.coalesce("component", "doc_id")))
     parts = F.ceil(F.col("members") / LIST_PART).cast("int")
-    chance = (F.xxhash64("doc_id", F.lit(1)).cast("double") / 2.0**64 + 0.5) * F.col("members")
-    pivot = lists.where(chance < pivots).select(
-        "value", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.col("doc_id").alias("p"),
-        F.col("n_shingles").alias("np"), F.col("component").alias("cp"))
-    rest = lists.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(2)), parts).cast("int"))
-    alike = ((F.col("cp") != F.col("component")) & (F.col("np") * 100 >= F.col("n_shingles") * percent)
-             & (F.col("n_shingles") * 100 >= F.col("np") * percent))
-    return (rest.join(pivot, ["value", "part"]).where(alike)
-            .select(F.least("p", "doc_id").alias("a"), F.greatest("p", "doc_id").alias("b")).distinct())
+    pivot = lists.where(_order("doc_id") * F.col("members") < PIVOTS).select(
+        "value", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.col("doc_id").alias("a"),
+        F.col("n_shingles").alias("na"), F.col("listed").alias("la"))
+    rest = lists.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(2)), parts).cast("int")).withColumnRenamed("doc_id", "b")
+    alike = ((F.col("na") * 100 >= F.col("n_shingles") * percent) & (F.col("n_shingles") * 100 >= F.col("na") * percent))
+    after = (_order("a") < _order("b")) | ((_order("a") == _order("b")) & (F.col("a") < F.col("b")))
+    meet = F.array_min(F.array_intersect("la", "listed")) == F.col("r.value")
+    return rest.alias("r").join(pivot.alias("p"), (F.col("r.value") == F.col("p.value")) & (F.col("r.part") == F.col("p.part"))
+                                & alike & after & meet).select("a", "b")
 
 
 def likely_pairs(pairs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
@@ -132,22 +140,73 @@ def likely_pairs(pairs: DataFrame, sets: DataFrame, size: int, percent: int) ->
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets have the wanted Jaccard similarity."""
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                keep = []
-                for x, y in zip(shingle_sets(part.column(2), shingle), shingle_sets(part.column(3), shingle), strict=True):
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    keep.append(100 * both >= percent * (len(x) + len(y) - both))
-                yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+    """The pairs ``(a, b)`` whose full shingle sets have the wanted Jaccard similarity.
 
-    def side(name: str) -> DataFrame:
-        return texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"t{name}"))
-
-    joined = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "ta", "tb")
-    return joined.mapInArrow(confirm, joined.select("a", "b").schema)
+    Pairs are confirmed in blocks of about ``BLOCK_PAIRS``, dealt out by ``b``. A block gets each of its
+    texts once, so a pivot's text travels once a block and not once a pair.
+    """
+    def confirm(texts: pa.Table, pairs: pa.Table) -> pa.Table:
+        sets = dict(zip(texts["doc_id"].to_pylist(), shingle_sets(texts["text"], shingle), strict=True))
+        keep = []
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
+            x, y = sets[a], sets[b]
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            keep.append(100 * both >= percent * (len(x) + len(y) - both))
+        return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    blocks = max(1, pairs.count() // BLOCK_PAIRS)
+    dealt = pairs.select("a", "b", F.pmod(F.xxhash64("b", F.lit(3)), F.lit(blocks)).alias("block"))
+    wanted = dealt.select(F.col("block").alias("place"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return (wanted.join(texts, "doc_id").groupBy("place").cogroup(dealt.groupBy("block"))
+            .applyInArrow(confirm, pairs.select("a", "b").schema))
+
+
+def unconnected_pairs(lists: DataFrame, labels: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between documents of long lists that are in different components so far.
+
+    Lists that share documents make up a cluster. Each pair in question has an end outside the cluster's
+    most frequent component, so only those documents (left) are compared with all others (right).
+    """
+    placed = (lists.where(F.col("members") > PIVOTS).select("value", "doc_id")
+              .join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+    split = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.min("doc_id").alias("first")).where("low < high")
+    placed = stored(placed.join(split.select("value", "first"), "value").select("doc_id", "component", "first").distinct(), "clusters")
+    clusters = connected_components(placed.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    member = stored(placed.select("doc_id", "component").distinct().join(
+        clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id", "left")
+        .withColumn("cluster", F.coalesce("cluster", "doc_id")), "clusters")
+    main = (member.groupBy("cluster", "component").agg(F.count("*").alias("n")).groupBy("cluster").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("right"), F.max("n").alias("n")))
+    member = member.join(main, "cluster").withColumn("lefts", F.ceil((F.col("right") - F.col("n")) / LEFT).cast("int")).withColumn(
+        "rights", F.ceil(F.col("right") / RIGHT).cast("int"))
+    own_left, own_right = (F.pmod(F.xxhash64("doc_id", F.lit(4)), F.col(n)).cast("int") for n in ("lefts", "rights"))
+    left = member.where("component <> main").select("cluster", "doc_id", "component", F.lit(True).alias("is_left"), own_left.alias("l"),
+                                                    F.explode(F.sequence(F.lit(0), F.col("rights") - 1)).alias("r"))
+    right = member.select("cluster", "doc_id", "component", F.lit(False).alias("is_left"),
+                          F.explode(F.sequence(F.lit(0), F.col("lefts") - 1)).alias("l"), own_right.alias("r"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        sets = list(shingle_sets(rows["text"], shingle))
+        sizes, (_, group) = np.array([len(x) for x in sets]), np.unique(rows["component"].to_numpy(), return_inverse=True)
+        known, flat = np.unique(np.concatenate(sets), return_inverse=True)
+        starts, is_left = np.cumsum(sizes) - sizes, rows["is_left"].to_numpy()
+        a, b, marked = [], [], np.zeros(len(known), np.int64)
+        for i in np.flatnonzero(is_left):
+            own = flat[starts[i] : starts[i] + sizes[i]]
+            marked[own] = 1
+            both = np.add.reduceat(marked[flat], starts)
+            marked[own] = 0
+            found = np.flatnonzero((100 * both >= percent * (sizes + sizes[i] - both)) & (group != group[i]) & ~is_left)
+            found = found[np.unique(group[found], return_index=True)[1]]  # one link to a component connects it
+            a += [i] * len(found)
+            b += found.tolist()
+        ids = rows["doc_id"].combine_chunks()
+        return pa.table([ids.take(pa.array(a, pa.int64())), ids.take(pa.array(b, pa.int64()))], ["a", "b"])
+
+    kind = texts.schema["doc_id"].dataType
+    return left.union(right).join(texts, "doc_id").groupBy("cluster", "l", "r").applyInArrow(
+        compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, shingle: int = 5, sketch_size: int = 48) -> DataFrame:
@@ -169,24 +228,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, shingle: int = 5,
     texts = stored(docs.select("doc_id", "text").join(lists.select("doc_id").distinct(), "doc_id", "left_semi")
                    .dropDuplicates(["doc_id"]), "texts")
 
-    links = single.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
-    labels = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    tested, pivots = links, FIRST_PIVOTS
-    longest = lists.agg(F.max("members")).first()[0] or 0
-    while longest:
-        likely = stored(likely_pairs(proposed_pairs(lists, labels, pivots, percent).join(tested, ["a", "b"], "left_anti"),
-                                     single, sketch_size, percent), "pairs")
-        tested = tested.union(likely.select("a", "b"))
-        # The most similar partner of each document first: it usually connects the group, and spares the other pairs.
-        best = likely.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b")
-        links = links.union(stored(similar_pairs(best, texts, shingle, percent), "links"))
-        labels = connected_components(links)
-        apart = _apart(likely.join(best, ["a", "b"], "left_anti"), labels)
-        links = links.union(stored(similar_pairs(apart, texts, shingle, percent), "links"))
-        labels = connected_components(links)
-        if pivots >= longest:
-            break
-        pivots *= 16
+    likely = stored(likely_pairs(proposed_pairs(lists, percent), single, sketch_size, percent), "pairs")
+    # The most similar partner of each document first: it usually connects the group, and spares the other pairs.
+    best = stored(likely.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b"), "pairs")
+    links = stored(similar_pairs(best, texts, shingle, percent), "links")
+    apart = stored(_apart(likely.join(best, ["a", "b"], "left_anti"), connected_components(links)), "pairs")
+    links = links.union(stored(similar_pairs(apart, texts, shingle, percent), "links"))
+    labels = connected_components(links)
+    links = links.union(stored(unconnected_pairs(lists, labels, texts, shingle, percent), "links"))
+    labels = connected_components(links)
 
     groups = classes.join(labels.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "set_id", F.coalesce("component", "class_id").alias("component"))
