@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.llm.tokens import encode, load_tokenizer
+from bazaar.llm.tokens import Coder, texts_of
 
-GROUP = 8192
+GROUP = 4096
 
 
 class FreeRoom:
@@ -94,17 +94,17 @@ def _recut(doc: np.ndarray, start: np.ndarray, size: np.ndarray, lengths: list[i
     return doc[of], start[of] + begin - (ends - size)[of], end - begin, to + sequence, begin - (stops - np.array(lengths))[to]
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, length: int = 1024, end_id: int = 0) -> DataFrame:
     """Pieces of sequences of at most ``length`` tokens: ``(doc_id, start, length, ids, doc_tokens, sequence_id, offset)``.
 
-    ``tokenizer`` is the path of a vocabulary file that every executor can read. A document is its
+    ``vocabulary`` is the path of a file for ``Coder`` that every executor can read. A document is its
     tokens and then ``end_id``; ``start`` counts its tokens before the piece and ``ids`` holds the
     piece's tokens as little-endian unsigned 32-bit integers. Each token lies in one piece, and the
     pieces of a sequence follow each other from offset 0. A null or empty text is ``end_id`` alone;
     rows with equal or null ids are packed as documents of their own.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, done = load_tokenizer(tokenizer), TaskContext.get().partitionId() << 40
+        coder, done = Coder(vocabulary), TaskContext.get().partitionId() << 40
         held: list[np.ndarray] = []
         keys: list[pa.Array] = []
 
@@ -123,8 +123,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
 
         for batch in batches:
             at = 0
-            for ids in encode(coder, batch.column(1), end_id):
-                held.append(ids)
+            for text in texts_of(batch.column(1)):
+                held.append(np.append(coder.encode(text), end_id).astype("<u4"))
                 at += 1
                 if len(held) == GROUP:
                     keys.append(batch.column(0).slice(0, at))

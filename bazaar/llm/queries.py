@@ -22,7 +22,7 @@ from bazaar.llm.tokens import count_section_tokens
 
 def vocabulary() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

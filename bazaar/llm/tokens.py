@@ -1,64 +1,63 @@
 """Token ids of whole texts from a vocabulary file, and token counts of their sections.
 
-Each document is encoded once; the tokens' character positions then tell which section
-each token belongs to, so the counts of a document's sections sum to its own.
+Each document is encoded once. The tokens of a byte-level vocabulary stand for the bytes of the
+text in order, so their lengths add up to their positions, and these tell which section each
+token belongs to: the counts of a document's sections sum to its own.
 """
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
-BATCH_CHARS = 1 << 19
+# Where the byte-level vocabularies split a text before they join bytes to tokens.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of a vocabulary file; names of special tokens in a text are ordinary text to it."""
-    coder = Tokenizer.from_file(path)
-    coder.encode_special_tokens = True
-    return coder
+class Coder:
+    """A byte-level vocabulary: a file with a line for each token, its bytes in base 64 and its id.
 
+    Names of special tokens in a text are ordinary text.
+    """
+
+    def __init__(self, path: str):
+        with open(path, "rb") as lines:
+            ids = {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
+        self.coding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
+        self.lengths = np.zeros(max(ids.values()) + 1, np.int64)
+        for token, number in ids.items():
+            self.lengths[number] = len(token)
 
-def text_batches(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts (null: empty) in lists of about ``BATCH_CHARS`` characters, or of one longer text."""
-    part, size = [], 0
-    for text in pc.fill_null(texts, "").to_pylist():
-        if part and size + len(text) > BATCH_CHARS:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text)
-    if part:
-        yield part
+    def encode(self, text: str) -> np.ndarray:
+        return self.coding.encode_to_numpy(text, disallowed_special=())
 
 
-def encode(coder: Tokenizer, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
-    """The ids of each text and then ``end_id``."""
-    for part in text_batches(texts):
-        for found in coder.encode_batch_fast(part, add_special_tokens=False):
-            yield np.array([*found.ids, end_id], "<u4")
+def texts_of(column: pa.Array) -> Iterator[str]:
+    """The texts one by one, an empty one for null."""
+    for at in range(0, len(column), 256):
+        yield from pc.fill_null(column.slice(at, 256), "").to_pylist()
 
 
-def line_starts(text: str) -> list[int]:
-    """Where each line begins."""
-    starts, at = [0], text.find("\n")
-    while at >= 0:
-        starts.append(at + 1)
-        at = text.find("\n", at + 1)
-    return starts
+def byte_starts(text: np.ndarray, starts: list[int] | None) -> np.ndarray:
+    """Where sections begin in the bytes of a text: at the given characters, or at each line."""
+    if starts is None:
+        return np.r_[0, np.flatnonzero(text == 10) + 1]
+    characters = np.r_[np.flatnonzero((text & 0xC0) != 0x80), len(text)]
+    return characters[np.minimum(np.array(starts or [0], np.int64), len(characters) - 1)]
 
 
 def section_of_tokens(spans: np.ndarray, starts: np.ndarray, rule: str) -> np.ndarray:
     """The section of each token; sections follow each other from the given starts.
 
-    A token over a boundary goes to the section of its first character (``first``), to that of its
-    last (``last``), or to the one that holds most of it, the earlier of equal ones (``most``).
+    A token over a boundary goes to the section of its first byte (``first``), to that of its last
+    (``last``), or to the one that holds most of it, the earlier of equal ones (``most``).
     """
     first = np.searchsorted(starts, spans[:, 0], side="right") - 1
     if rule == "first":
@@ -73,12 +72,12 @@ def section_of_tokens(spans: np.ndarray, starts: np.ndarray, rule: str) -> np.nd
     return best
 
 
-def count_section_tokens(docs: DataFrame, tokenizer: str, sections: str | None = None, rule: str = "first") -> DataFrame:
+def count_section_tokens(docs: DataFrame, vocabulary: str, sections: str | None = None, rule: str = "first") -> DataFrame:
     """``(doc_id, section, start, n_tokens)`` for every section of every row of ``docs``.
 
-    ``tokenizer`` is the path of a vocabulary file that every executor can read. A section reaches
-    from its start, in characters, to the next one; ``sections`` names a column with the ascending
-    starts of a row's sections, and without it each line is a section. The first section also takes
+    ``vocabulary`` is the path of a file for ``Coder`` that every executor can read. A section reaches
+    from its ``start``, in UTF-8 bytes, to the next one; ``sections`` names a column with the ascending
+    starts of a row's sections in characters, and without it each line is a section. The first section also takes
     what comes before its start, so every token is counted once. See ``section_of_tokens`` for
     ``rule``. A null or empty text has one section without tokens; rows with equal or null ids are
     counted on their own.
@@ -87,24 +86,23 @@ def count_section_tokens(docs: DataFrame, tokenizer: str, sections: str | None =
         raise ValueError(f"unknown rule: {rule}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = load_tokenizer(tokenizer)
-        for batch in batches:
-            at = 0
-            given = batch.column(2) if sections else None
-            for part in text_batches(batch.column(1)):
-                found, starts, counts = coder.encode_batch(part, add_special_tokens=False), [], []
-                for i, (text, tokens) in enumerate(zip(part, found, strict=True)):
-                    begins = np.array((given[at + i].as_py() if given else line_starts(text)) or [0], np.int64)
-                    spans = np.array(tokens.offsets, np.int64).reshape(-1, 2)
+        coder = Coder(vocabulary)
+        for whole in batches:
+            for batch in (whole.slice(at, 1024) for at in range(0, whole.num_rows, 1024)):
+                starts, counts = [], []
+                for i, text in enumerate(texts_of(batch.column(1))):
+                    given = (batch.column(2)[i].as_py() or []) if sections else None
+                    begins = byte_starts(np.frombuffer(text.encode(), np.uint8), given)
+                    ends = np.cumsum(coder.lengths[coder.encode(text)])
+                    spans = np.stack([np.r_[0, ends[:-1]][: len(ends)], ends], 1)
                     owner = np.maximum(section_of_tokens(spans, begins, rule), 0)
                     starts.append(begins)
                     counts.append(np.bincount(owner, minlength=len(begins)))
                 sizes = np.array([len(x) for x in starts])
-                row = np.repeat(np.arange(len(part)), sizes)
+                row = np.repeat(np.arange(len(sizes)), sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row + at)), pa.array(np.concatenate([np.arange(n) for n in sizes])),
+                    [batch.column(0).take(pa.array(row)), pa.array(np.concatenate([np.arange(n) for n in sizes])),
                      pa.array(np.concatenate(starts)), pa.array(np.concatenate(counts))], ["doc_id", "section", "start", "n_tokens"])
-                at += len(part)
 
     return docs.select("doc_id", "text", *([sections] if sections else [])).mapInArrow(count, T.StructType(
         [docs.schema["doc_id"], *[T.StructField(n, T.LongType()) for n in ("section", "start", "n_tokens")]]))
