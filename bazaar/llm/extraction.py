@@ -48,6 +48,7 @@ FURNITURE = {"ad", "ads", "advert", "advertisement", "aside", "banner", "breadcr
 MAIN = {"article", "main", "articlebody"}
 
 PRIOR = 1000.0
+BASE = 1.0
 LIMITS = {"plain": 1.0, "named": 6.0, "furniture": 12.0}
 TAG_SCORE = "<>"
 WORD_SCORE = "word"
@@ -100,14 +101,16 @@ def read_page(page: str) -> list[tuple[str, frozenset[str], bool]]:
 
 
 def page_counts(page: str) -> dict[str, list[int]]:
-    """For each name the words around which it stands, outside and inside the marked main text; empty without a mark."""
+    """For each name the number of words it stands around, outside and inside the marked main text; empty without a mark."""
     parts, counts = read_page(page), {}
     if not any(around & MAIN for _, around, _ in parts):
         return {}
     for text, around, _ in parts:
         inside = bool(around & MAIN) and not around & FURNITURE
         words = len(text.split())
-        for name in (*around, WORD_SCORE) if words else (() if text else (TAG_SCORE,)):
+        # Page furniture explains its words, so they say nothing against the other elements around them.
+        names = around & FURNITURE or (*around, WORD_SCORE) if words else () if text else (TAG_SCORE,)
+        for name in names:
             counts.setdefault(name, [0, 0])[inside] += words or 1
     return counts
 
@@ -150,7 +153,7 @@ def scores_from(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
 
 def word_score(around: frozenset[str], scores: dict[str, float], marked: bool) -> float:
     """The score of a word with these names around it; on a page that marks its main text, words outside it score negative."""
-    total = sum(scores.get(name, 0.0) for name in around)
+    total = BASE + sum(scores.get(name, 0.0) for name in around)
     if marked and not around & MAIN:
         total -= LIMITS["named"]
     return min(3.0, max(-1.0, total))
