@@ -43,13 +43,19 @@ def round_half_up(x: Column | str, places: int) -> Column:
     return F.round(x.cast("string").try_cast("decimal(38,18)"), places).cast("double")
 
 
-def percent_text(part: Column | str, whole: Column | str) -> Column:
-    """``100 * part / whole`` rounded half up to two places, as text like ``12.5%``.
+def percent(part: Column | str, whole: Column | str) -> Column:
+    """``100 * part / whole`` as a decimal, rounded half up (away from zero) to two places.
 
-    Computed in exact decimals; trailing zeros and a trailing point are
-    dropped. NULL when either side is NULL or the whole is 0.
+    Counts whole hundredths with one integer division, so nothing is rounded
+    twice. NULL when either side is NULL or the whole is 0.
     """
-    part, whole = _col(part), _col(whole)
-    pct = F.round(part.cast("decimal(38,0)") * F.lit(100) / F.nullif(whole, F.lit(0)).cast("decimal(38,0)"), 2)
-    text = F.regexp_replace(pct.cast("decimal(38,2)").cast("string"), r"\.?0+$", "")
+    part, whole = (_col(c).cast("decimal(30,0)") for c in (part, whole))
+    size = F.abs(F.nullif(whole, F.lit(0).cast("decimal(30,0)")))
+    hundredths = F.call_function("div", F.abs(part) * F.lit(20000) + size, size * F.lit(2))
+    return (F.signum(part) * F.signum(whole)).cast("int") * hundredths.cast("decimal(30,0)") * F.lit("0.01").cast("decimal(3,2)")
+
+
+def percent_text(part: Column | str, whole: Column | str) -> Column:
+    """``percent`` as text like ``12.5%``, without trailing zeros or a trailing point."""
+    text = F.regexp_replace(percent(part, whole).cast("decimal(32,2)").cast("string"), r"\.?0+$", "")
     return F.concat(text, F.lit("%"))

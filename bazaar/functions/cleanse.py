@@ -153,8 +153,11 @@ def clean_products(df: DataFrame) -> DataFrame:
 
 
 def repaired_amount(a: Column, q: Column, p: Column) -> Column:
-    """``q * |p|`` when the raw amount is missing, not positive, or disagrees with a non-zero price."""
-    v = q * F.abs(p)
+    """``q * |p|`` when the raw amount is missing, not positive, or disagrees with a non-zero price.
+
+    NULL if the repaired amount is beyond any whole number.
+    """
+    v = F.try_multiply(q, F.abs(p))
     return F.when(a.isNull() | (a <= 0) | ((a != v) & (p != 0)), v).otherwise(a).cast("bigint")
 
 

@@ -10,9 +10,12 @@ the history once and each task sorts only a few versions per key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.arith import percent
 from ..functions.cleanse import match_key
 from ..sources.specs import ARRIVAL_COL, BATCH_COL
 from .joins import salted_lookup
@@ -21,6 +24,9 @@ HISTORY_COLUMNS = ["prd_id", "prd_key", "general_prd_key", "prd_nm", "prd_cost",
                    "prd_start_dt", "prd_end_dt"]
 
 
+NEVER = dt.date(1900, 1, 1)
+
+
 def version_order(arrival: str | None = ARRIVAL_COL) -> list[Column]:
     """Sort order of versions within a key: start (NULL first), id, then arrival as the last tie-break."""
     order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
@@ -34,12 +40,15 @@ def close_intervals(versions: DataFrame, arrival: str | None = ARRIVAL_COL,
     """Replace ``prd_end_dt`` by the next version's start minus one day, NULL for the last.
 
     Tied starts give the earlier version an end before its start; such an
-    interval never contains a date, so lookups stay unambiguous. With
+    interval never contains a date, so lookups stay unambiguous. A version
+    followed by one without a start date was never valid on a known date and ends
+    at ``NEVER``, so only the last version of a key is open. With
     ``keep_source_end`` the last version keeps the end date its source row
     carried, so a product the source discontinued stays closed.
     """
     w = Window.partitionBy(match_key("prd_key")).orderBy(*version_order(arrival))
-    derived = F.date_sub(F.lead("prd_start_dt").over(w), 1)
+    following = F.lead(F.struct("prd_start_dt")).over(w)
+    derived = F.when(following.isNotNull(), F.coalesce(F.date_sub(following["prd_start_dt"], 1), F.lit(NEVER)))
     if keep_source_end:
         derived = F.coalesce(derived, F.col("prd_end_dt"))
     return versions.withColumn("prd_end_dt", derived)
@@ -56,8 +65,7 @@ def price_changes(history: DataFrame, arrival: str | None = ARRIVAL_COL) -> Data
     prev = F.lag("prd_cost").over(w)
     rows = history.select("prd_key", "prd_id", "prd_start_dt", prev.alias("previous_cost"),
                           F.col("prd_cost").alias("cost"), F.row_number().over(w).alias("_n"))
-    change = F.round((F.col("cost") - F.col("previous_cost")).cast("decimal(38,0)") * 100
-                     / F.col("previous_cost").cast("decimal(38,0)"), 2).cast("double")
+    change = percent(F.col("cost") - F.col("previous_cost"), "previous_cost").cast("double")
     return (rows.where(F.col("_n") > 1)
             .select("prd_key", "prd_id", "prd_start_dt", "previous_cost", "cost", change.alias("change_pct")))
 

@@ -17,9 +17,12 @@ cleanses their rows and applies the feed's load rule:
 Upserted tables and the product history are written whole to a new
 ``run_id`` folder and sales to a new run partition; a ``commit_load`` event
 (with the run's insert and update counts, one per pending drop) makes the
-run visible. If anything fails, ``failed`` is logged, the visible data stays
-as it was, the drops stay pending and the next feed is loaded. A feed with
-nothing pending is skipped, so a rerun writes and logs nothing.
+run visible. Drops are promoted one at a time in arrival order, unless the
+caller asks to catch up on all of them at once. If anything fails, ``failed``
+is logged with the reason, the visible data stays as it was, the feed's drops
+stay pending and the next feed is loaded; at the end the load raises
+``LoadFailed``. A feed with nothing pending is skipped, so a rerun writes and
+logs nothing.
 """
 
 from __future__ import annotations
@@ -38,7 +41,7 @@ from ..operators.history import changed_versions, close_intervals
 from ..operators.upsert import not_older, scd1_upsert
 from ..session import utc_now
 from ..sources.ingest import Bronze
-from ..sources.logs import AuditLog, ntz
+from ..sources.logs import AuditLog, ntz, raise_failures
 from ..sources.specs import (ARRIVAL_COL, BATCH_COL, CREATED_COL, SILVER_DDL, SILVER_LOG_DDL, SOURCES,
                              UPDATED_COL, silver_columns)
 from .silver import SilverSnapshot, UPSERT_KEYS
@@ -72,6 +75,7 @@ class LoadResult:
     status: str
     rows_inserted: int
     rows_updated: int
+    error: str | None = None
 
 
 class Silver:
@@ -111,28 +115,40 @@ class Silver:
         return SilverSnapshot.from_frames({s.name: self.table(s.name) for s in SOURCES})
 
     def pending(self, name: str) -> list[str]:
-        """Drops of one table committed in bronze and not in silver (the rule of ``pending_batches``)."""
+        """Drops of one table committed in bronze and not in silver (the rule of ``pending_batches``), by arrival."""
         promoted = {b for _, b in self._committed_runs(name)}
-        return sorted(b for t, b in self.bronze.committed_pairs() if t == name and b not in promoted)
+        return [b for _, b in self._arrivals(name) if b not in promoted]
+
+    def _arrivals(self, name: str) -> list[tuple[dt.datetime, str]]:
+        return sorted({(e["batch_time"], e["batch_name"]) for e in self.bronze.log.events()
+                       if e["status"] == "commit_load" and e["table_name"] == name})
 
     # ---------------------------------------------------------------- loading
-    def load(self, now: dt.datetime | None = None, tables: list[str] | None = None) -> list[LoadResult]:
-        """Promote every pending drop of every feed (or of ``tables``)."""
+    def load(self, now: dt.datetime | None = None, tables: list[str] | None = None,
+             catch_up: bool = False) -> list[LoadResult]:
+        """Promote every pending drop of every feed (or of ``tables``), one drop after the other.
+
+        With ``catch_up`` all pending drops of a feed are merged in one run. A feed
+        that fails keeps its later drops pending too, so their order holds on a retry.
+        """
         now = now or utc_now()
-        run_id = f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        results = []
-        for spec in SOURCES:
-            if tables is not None and spec.name not in tables:
-                continue
-            batches = self.pending(spec.name)
-            if not batches:
-                continue
-            results.append(self.load_table(spec.name, batches, run_id, now))
-        return results
+        waiting = {s.name: self.pending(s.name) for s in SOURCES if tables is None or s.name in tables}
+        if catch_up:
+            steps = [waiting]
+        else:
+            order = dict.fromkeys(b for _, b in sorted(a for n in waiting for a in self._arrivals(n)))
+            steps = [{n: [batch] for n, pending in waiting.items() if batch in pending} for batch in order]
+        results: list[LoadResult] = []
+        for step in steps:
+            run_id = f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            failed = {r.table_name for r in results if r.status == "failed"}
+            results += [self.load_table(n, batches, run_id, now) for n, batches in step.items()
+                        if batches and n not in failed]
+        return raise_failures(results)
 
     def load_table(self, name: str, batches: list[str], run_id: str, now: dt.datetime) -> LoadResult:
-        def events(status, ins=0, upd=0):
-            return [{"run_id": run_id, "batch_name": b, "table_name": name, "process_time": now,
+        def events(status, ins=0, upd=0, error=None):
+            return [{"error": error, "run_id": run_id, "batch_name": b, "table_name": name, "process_time": now,
                      "rows_inserted": ins, "rows_updated": upd, "status": status} for b in batches]
 
         self.log.append(events("begin_load"))
@@ -140,9 +156,9 @@ class Silver:
             incoming = CLEANSERS[name](self.bronze.table(name, batches))
             inserted, updated = self._apply(name, incoming, run_id, now)
             self._commit(events("commit_load", inserted, updated))
-        except Exception:
-            self.log.append(events("failed"))
-            return LoadResult(name, batches, "failed", 0, 0)
+        except Exception as error:
+            self.log.append(events("failed", error=str(error)))
+            return LoadResult(name, batches, "failed", 0, 0, str(error))
         return LoadResult(name, batches, "commit_load", inserted, updated)
 
     def _commit(self, events: list[dict]) -> None:

@@ -37,7 +37,7 @@ def report_customers(star: Star, as_of: dt.date) -> DataFrame:
     dimension is joined to those per-customer rows only.
     """
     ref = as_date(as_of)
-    lines = star.lines().where(F.col("sls_order_dt").isNotNull() & F.col("customer_ref").isNotNull())
+    lines = star.lines(products=True).where(F.col("sls_order_dt").isNotNull() & F.col("customer_ref").isNotNull())
     per = lines.groupBy("customer_ref").agg(
         F.count_distinct("sls_ord_num").alias("total_orders"), F.sum("sls_sales").alias("total_sales"),
         F.sum("sls_quantity").alias("total_quantity"), F.count_distinct("product_ref").alias("total_products"),
@@ -62,7 +62,7 @@ def report_customers(star: Star, as_of: dt.date) -> DataFrame:
 def report_products(star: Star, as_of: dt.date) -> DataFrame:
     """Per sold product (plus one row for lines with no product): sales, segment, recency, averages."""
     ref = as_date(as_of)
-    lines = star.lines().where(F.col("sls_order_dt").isNotNull() & F.col("customer_ref").isNotNull())
+    lines = star.lines(products=True).where(F.col("sls_order_dt").isNotNull() & F.col("customer_ref").isNotNull())
     per = lines.groupBy("product_ref").agg(
         F.min("sls_order_dt").alias("_first"), F.max("sls_order_dt").alias("last_sale_date"),
         F.count_distinct("sls_ord_num").alias("total_orders"), F.sum("sls_sales").alias("total_sales"),

@@ -161,13 +161,15 @@ class Star:
                           self.customers if "customer" in lookups else None,
                           self.products if "product" in lookups else None)
 
-    def lines(self) -> DataFrame:
-        """Sales lines with ``customer_ref`` and ``product_ref``: the business key when it exists
-        in the dimension, else NULL - the same grouping as the surrogate keys, without numbering."""
+    def lines(self, products: bool = False) -> DataFrame:
+        """Sales lines with ``customer_ref`` and, for ``products``, ``product_ref``: the business key when it
+        exists in the dimension, else NULL - the same grouping as the surrogate keys, without numbering."""
         s = self.silver
         ids = s.customer_ids().select(F.col("cst_id").alias("customer_ref"))
-        refs = s.current_product_numbers()
         lines = salted_lookup(s.sales, ids, F.col("sls_cust_id"), "customer_ref", salt_from=["sls_ord_num"])
+        if not products:
+            return lines
+        refs = s.current_product_numbers()
         return salted_lookup(lines, refs, match_key("sls_prd_key"), "product_ref", salt_from=["sls_ord_num"])
 
     def view(self, name: str) -> DataFrame:

@@ -10,21 +10,23 @@
 * ``gold.dim_branches`` and ``gold.fact_sales`` are views over silver.
   The customer and product dimensions carry dense surrogate keys; those are
   numbered once per publish by the distributed numbering job and written
-  next to the warehouse, and the views read that snapshot. Publishing runs
-  after every load, so gold always reflects the current silver state.
+  next to the warehouse, and the views read that snapshot. ``Warehouse.load()``
+  publishes after every load, so gold reflects the current silver state.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.ingest import ATTEMPT_COL, Bronze
+from ..sources.logs import raise_failures
 from ..sources.specs import ARRIVAL_COL, BATCH_COL, BRONZE_LOG_DDL, SILVER_LOG_DDL, SOURCES
 from ..sources.tables import RawTables
-from .pipeline import RUN_COL, Silver, stored_ddl
+from .pipeline import RUN_COL, LoadResult, Silver, stored_ddl
 from .star import Star
 
 LAYERS = ("bronze", "silver", "gold")
@@ -50,7 +52,8 @@ class Warehouse:
 
         With ``one_at_a_time`` each drop is promoted to silver as it lands
         (the monthly routine); otherwise all drops land first and one
-        silver run catches up on all of them.
+        silver run catches up on all of them. Raises ``LoadFailed`` after the
+        drop in which a feed failed.
         """
         names = tables or [s.name for s in SOURCES]
         arrivals = [raw[n].select(F.lit(n).alias("t"), BATCH_COL, ARRIVAL_COL).distinct() for n in names]
@@ -63,12 +66,22 @@ class Warehouse:
             d["arrival"] = min(d["arrival"], a)
             d["feeds"][t] = a
         for batch, d in sorted(drops.items(), key=lambda kv: kv[1]["arrival"]):
-            for name, arrival in d["feeds"].items():
-                self.bronze.import_tagged(name, raw[name].where(F.col(BATCH_COL) == batch), batch, arrival)
+            raise_failures([self.bronze.import_tagged(name, raw[name].where(F.col(BATCH_COL) == batch), batch, arrival)
+                            for name, arrival in d["feeds"].items()])
             if one_at_a_time:
                 self.silver.load(now=d["arrival"], tables=names)
         if not one_at_a_time and drops:
-            self.silver.load(now=max(d["arrival"] for d in drops.values()), tables=names)
+            self.silver.load(now=max(d["arrival"] for d in drops.values()), tables=names, catch_up=True)
+
+    def load(self, now: dt.datetime | None = None) -> list[LoadResult]:
+        """Promote every pending drop to silver and publish, so that queries by name see the new rows.
+
+        What was promoted is published even if a feed failed.
+        """
+        try:
+            return self.silver.load(now=now)
+        finally:
+            self.publish()
 
     def star(self) -> Star:
         """Gold views over the currently visible silver tables."""

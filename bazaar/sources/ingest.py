@@ -10,8 +10,9 @@ feed. For each feed of a drop the loader
    position (header skipped, spaces kept, empty fields NULL, any malformed
    row fails the file), tags every row with the drop name and arrival time
    and writes it to a new attempt folder, counting rows as they are written;
-4. logs ``commit_load`` with the count, or ``failed`` if anything raised,
-   and carries on with the next feed.
+4. logs ``commit_load`` with the count, or ``failed`` and the reason if anything
+   raised, and carries on with the next feed; after the last one it raises
+   ``LoadFailed`` if a feed failed.
 
 Readers see only attempts named by a ``commit_load`` event, so a stop at
 any point leaves no partial drop visible and a retry never duplicates rows.
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..session import utc_now
-from .logs import AuditLog, ntz
+from .logs import AuditLog, ntz, raise_failures
 from .specs import ARRIVAL_COL, BATCH_COL, BRONZE_LOG_DDL, BY_NAME, SOURCES, SourceSpec
 
 ATTEMPT_COL = "attempt_id"
@@ -42,11 +43,14 @@ def drop_file(drops_root: str, folder: str, spec: SourceSpec) -> str:
 
 
 def read_drop_csv(spark: SparkSession, path: str, spec: SourceSpec) -> DataFrame:
-    """A feed file with its fixed schema, bound by position; raises if the path does not exist."""
+    """A feed file with its fixed schema, bound by position; raises if the path does not exist.
+
+    A quote inside a quoted field is written twice.
+    """
     return (spark.read.schema(spec.schema)
             .option("header", True).option("enforceSchema", True).option("mode", "FAILFAST")
             .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).option("escape", '"')
             .csv(path))
 
 
@@ -61,6 +65,7 @@ class IngestResult:
     batch_name: str
     status: str
     row_affected: int
+    error: str | None = None
 
 
 class Bronze:
@@ -78,22 +83,20 @@ class Bronze:
     def committed_pairs(self) -> set[tuple[str, str]]:
         return {(e["table_name"], e["batch_name"]) for e in self.log.events() if e["status"] == "commit_load"}
 
-    def committed_attempts(self, name: str) -> list[str]:
+    def committed_attempts(self, name: str, batches: list[str] | None = None) -> list[str]:
         return sorted(e[ATTEMPT_COL] for e in self.log.events()
-                      if e["status"] == "commit_load" and e["table_name"] == name)
+                      if e["status"] == "commit_load" and e["table_name"] == name
+                      and (batches is None or e["batch_name"] in batches))
 
     def table(self, name: str, batches: list[str] | None = None) -> DataFrame:
-        """The committed rows of one bronze table, optionally only some drops."""
+        """The committed rows of one bronze table; of some drops only, it opens only their files."""
         spec = BY_NAME[name]
         schema = StructType.fromDDL(f"{spec.bronze_ddl}, {ATTEMPT_COL} STRING")
-        attempts = self.committed_attempts(name)
+        attempts = self.committed_attempts(name, batches)
         if not attempts:
             return self.spark.createDataFrame([], schema).drop(ATTEMPT_COL)
         df = self.spark.read.schema(schema).parquet(self.table_path(name))
-        df = df.where(F.col(ATTEMPT_COL).isin(attempts))
-        if batches is not None:
-            df = df.where(F.col(BATCH_COL).isin(batches))
-        return df.drop(ATTEMPT_COL)
+        return df.where(F.col(ATTEMPT_COL).isin(attempts)).drop(ATTEMPT_COL)
 
     # ---------------------------------------------------------------- loading
     def ingest_drop(self, drops_root: str, folder: str, batch: str,
@@ -110,7 +113,7 @@ class Bronze:
         results = [self.ingest_file(drops_root, folder, spec, batch, per_feed.get(spec.name, default), committed,
                                     skipped) for spec in SOURCES]
         self.log.append(skipped)
-        return results
+        return raise_failures(results)
 
     def ingest_file(self, drops_root: str, folder: str, spec: SourceSpec, batch: str, arrival: dt.datetime,
                     committed: set[tuple[str, str]], skipped: list[dict]) -> IngestResult:
@@ -119,7 +122,9 @@ class Bronze:
         event = {"batch_name": batch, "table_name": spec.name, "batch_time": arrival}
         try:
             raw = read_drop_csv(self.spark, path, spec)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             skipped.append({**event, "row_affected": 0, "file_path": None, "status": "skipped_no_file"})
             return IngestResult(spec.name, batch, "skipped_no_file", 0)
         if (spec.name, batch) in committed:
@@ -130,10 +135,10 @@ class Bronze:
         try:
             rows = self._write_attempt(tag_batch(raw, batch, arrival), spec.name, attempt)
             self._commit(spec.name, batch, arrival, rows, path, attempt)
-        except Exception:
+        except Exception as error:
             self.log.append([{**event, "row_affected": 0, "file_path": path, "status": "failed",
-                              ATTEMPT_COL: attempt}])
-            return IngestResult(spec.name, batch, "failed", 0)
+                              ATTEMPT_COL: attempt, "error": str(error)}])
+            return IngestResult(spec.name, batch, "failed", 0, str(error))
         return IngestResult(spec.name, batch, "commit_load", rows)
 
     def import_tagged(self, name: str, rows: DataFrame, batch: str, arrival: dt.datetime) -> IngestResult:
@@ -151,9 +156,9 @@ class Bronze:
         try:
             rows = self._write_attempt(rows.select(*BY_NAME[name].columns, BATCH_COL, ARRIVAL_COL), name, attempt)
             self._commit(name, batch, arrival, rows, None, attempt)
-        except Exception:
-            self.log.append([{**event, "row_affected": 0, "status": "failed"}])
-            return IngestResult(name, batch, "failed", 0)
+        except Exception as error:
+            self.log.append([{**event, "row_affected": 0, "status": "failed", "error": str(error)}])
+            return IngestResult(name, batch, "failed", 0, str(error))
         return IngestResult(name, batch, "commit_load", rows)
 
     def _write_attempt(self, df: DataFrame, name: str, attempt: str) -> int:

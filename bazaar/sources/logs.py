@@ -28,6 +28,22 @@ def next_ids(n: int) -> list[int]:
     return [base + next(_seq) for _ in range(n)]
 
 
+class LoadFailed(RuntimeError):
+    """Some tables of a load failed; the others finished. ``results`` has the outcome of each."""
+
+    def __init__(self, results: list):
+        failed = [r for r in results if r.status == "failed"]
+        super().__init__("; ".join(f"{r.table_name}: {r.error}" for r in failed))
+        self.results = results
+
+
+def raise_failures(results: list) -> list:
+    """The results, unless one of them is a failure."""
+    if any(r.status == "failed" for r in results):
+        raise LoadFailed(results)
+    return results
+
+
 class AuditLog:
     """An append-only event table stored as Parquet under ``path``."""
 

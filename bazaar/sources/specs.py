@@ -114,7 +114,7 @@ GOLD_DDL = {
 }
 
 BRONZE_LOG_DDL = ("load_id BIGINT, batch_name STRING, table_name STRING, batch_time TIMESTAMP_NTZ, "
-                  "row_affected BIGINT, file_path STRING, status STRING, attempt_id STRING")
+                  "row_affected BIGINT, file_path STRING, status STRING, attempt_id STRING, error STRING")
 SILVER_LOG_DDL = ("load_id BIGINT, run_id STRING, batch_name STRING, table_name STRING, "
                   "process_time TIMESTAMP_NTZ, rows_inserted BIGINT, rows_updated BIGINT, "
-                  "status STRING")
+                  "status STRING, error STRING")

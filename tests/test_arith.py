@@ -33,3 +33,10 @@ def test_percent_text(spark):
 def test_round_half_up(spark):
     df = spark.createDataFrame([(1.05,), (2.25,), (-1.05,), (16367.35,), (None,)], "x double")
     assert [r[0] for r in df.select(round_half_up(F.col("x"), 1)).collect()] == [1.1, 2.3, -1.1, 16367.4, None]
+
+
+def test_percentages_are_rounded_once(spark):
+    df = spark.createDataFrame([(246899999, 2000000000), (-246899999, 2000000000), (12345, 1000000), (-12345, 1000000),
+                                (0, 5), (5, 0), (None, 5)], "p BIGINT, w BIGINT")
+    assert [r[0] for r in df.select(percent_text("p", "w")).collect()] == [
+        "12.34%", "-12.34%", "1.23%", "-1.23%", "0%", None, None]

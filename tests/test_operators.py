@@ -126,3 +126,10 @@ def test_salted_lookup_equals_plain_join(spark):
     with_nulls = salted_lookup(big, spark.createDataFrame([(None, 9)], "lk string, v long"), F.col("k"), "lk",
                                how="left_semi", null_safe=True)
     assert with_nulls.count() == big.where(F.col("k").isNull()).count()
+
+
+def test_only_the_last_version_stays_open_without_start_dates(spark):
+    v = close_intervals(_versions(spark, [(1, "P-1", None, None, T1), (2, "P-1", None, None, T1),
+                                          (3, "P-1", dt.date(2025, 3, 1), None, T1), (4, "P-2", None, None, T1),
+                                          (5, "P-2", None, None, T1)]))
+    assert {r.prd_id for r in v.where("prd_end_dt IS NULL").collect()} == {3, 5}

@@ -13,6 +13,7 @@ from bazaar.plans.pipeline import Silver
 from bazaar.plans.silver import SilverSnapshot
 from bazaar.plans.warehouse import Warehouse
 from bazaar.sources.ingest import Bronze
+from bazaar.sources.logs import LoadFailed
 from bazaar.sources.specs import SOURCES
 from bazaar.sources.tables import RawTables
 
@@ -79,7 +80,10 @@ def test_corrupt_file_fails_then_retries(spark, drops):
     bad[("ERP_System", "store_branches")] = "branch_id,branch_name,city,open_date\nx1,Main,Cairo,2020-01-01\n"
     write_drop(drops / "bad", "d0", bad)
     bronze = Bronze(spark, str(drops / "wh"), fresh=True)
-    res = {r.table_name: r.status for r in bronze.ingest_drop(str(drops / "bad"), "d0", "initial_load", T0)}
+    with pytest.raises(LoadFailed, match="store_branches") as failure:
+        bronze.ingest_drop(str(drops / "bad"), "d0", "initial_load", T0)
+    res = {r.table_name: r.status for r in failure.value.results}
+    assert bronze.log.read().where("status = 'failed' AND error IS NOT NULL").count() == 1
     assert res["store_branches"] == "failed" and res["store_sales"] == "commit_load"
     assert bronze.table("store_branches").count() == 0
     res = {r.table_name: r.status for r in bronze.ingest_drop(str(drops / "drops"), "d0", "initial_load", T0)}
@@ -97,7 +101,9 @@ class StopBeforeCommit(Bronze):
 def test_stop_between_write_and_commit_leaves_nothing_visible(spark, drops):
     root = str(drops / "wh")
     broken = StopBeforeCommit(spark, root, fresh=True)
-    res = {r.table_name: r.status for r in broken.ingest_drop(str(drops / "drops"), "d0", "initial_load", T0)}
+    with pytest.raises(LoadFailed, match="stopped before commit") as failure:
+        broken.ingest_drop(str(drops / "drops"), "d0", "initial_load", T0)
+    res = {r.table_name: r.status for r in failure.value.results}
     assert res["store_sales"] == "failed"
     bronze = Bronze(spark, root)
     assert bronze.table("store_sales").count() == 0
@@ -105,13 +111,13 @@ def test_stop_between_write_and_commit_leaves_nothing_visible(spark, drops):
     assert bronze.table("store_sales").count() == 2
 
 
-def load_two(spark, root, drops_root, together=False):
+def load_two(spark, root, drops_root, together=False, catch_up=False):
     wh = Warehouse(spark, root, fresh=True)
     wh.bronze.ingest_drop(drops_root, "d0", "initial_load", T0)
     if not together:
         wh.silver.load(now=T0)
     wh.bronze.ingest_drop(drops_root, "d1", "monthly_2025-10", T1)
-    wh.silver.load(now=T1)
+    wh.silver.load(now=T1, catch_up=catch_up)
     return wh
 
 
@@ -137,7 +143,7 @@ def test_silver_rules_and_counts(spark, drops):
 
 def test_together_matches_one_by_one_except_guarded_customers(spark, drops):
     one = load_two(spark, str(drops / "wh1"), str(drops / "drops"))
-    both = load_two(spark, str(drops / "wh2"), str(drops / "drops"), together=True)
+    both = load_two(spark, str(drops / "wh2"), str(drops / "drops"), together=True, catch_up=True)
     for name in ("category_ref", "store_branches", "store_products", "store_sales"):
         a = one.silver.table(name).drop("dwh_batch_name")
         b = both.silver.table(name).drop("dwh_batch_name")
@@ -146,6 +152,30 @@ def test_together_matches_one_by_one_except_guarded_customers(spark, drops):
     assert both.silver.table("store_customers").where("cst_id = 8").first().cst_create_date == dt.date(2025, 11, 1)
 
 
+def test_waiting_drops_are_promoted_in_order(spark, drops):
+    one = load_two(spark, str(drops / "wh1"), str(drops / "drops"))
+    late = load_two(spark, str(drops / "wh2"), str(drops / "drops"), together=True)
+    for spec in SOURCES:
+        a, b = one.silver.table(spec.name), late.silver.table(spec.name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, spec.name
+
+
+def test_quotes_in_fields(spark, drops):
+    files = {("ERP_System", "store_branches"):
+             'branch_id,branch_name,city,open_date\n1,"27"" TV",Cairo,2020-01-01\n2,"The ""Big"" Store, East",Giza,\n'}
+    write_drop(drops / "quoted", "d0", files)
+    bronze = Bronze(spark, str(drops / "wh"), fresh=True)
+    bronze.ingest_drop(str(drops / "quoted"), "d0", "initial_load", T0)
+    assert {r.branch_name for r in bronze.table("store_branches").collect()} == {'27" TV', 'The "Big" Store, East'}
+
+
+def test_replay_raises_when_a_feed_fails(spark, data_dir, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), fresh=True)
+    wh.bronze = wh.silver.bronze = StopBeforeCommit(spark, str(tmp_path / "wh"), fresh=True)
+    with pytest.raises(LoadFailed, match="store_sales"):
+        wh.replay(RawTables(spark, str(data_dir / "sf0.001")), tables=["store_branches", "store_sales"])
+
+
 class FailOnce(Silver):
     fired = False
 
@@ -164,7 +194,9 @@ def test_silver_failure_keeps_visible_data_and_pending(spark, drops):
     before = wh.silver.table("store_customers").collect()
     wh.bronze.ingest_drop(str(drops / "drops"), "d1", "monthly_2025-10", T1)
     failing = FailOnce(spark, root, wh.bronze)
-    results = {r.table_name: r.status for r in failing.load(now=T1)}
+    with pytest.raises(LoadFailed, match="store_customers: failed before commit") as failure:
+        failing.load(now=T1)
+    results = {r.table_name: r.status for r in failure.value.results}
     assert results["store_customers"] == "failed" and results["store_sales"] == "commit_load"
     fresh = Silver(spark, root, wh.bronze)
     assert sorted(map(tuple, fresh.table("store_customers").collect()), key=str) == sorted(map(tuple, before), key=str)
