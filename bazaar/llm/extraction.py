@@ -48,6 +48,7 @@ FURNITURE = {"ad", "ads", "advert", "advertisement", "aside", "banner", "breadcr
 MAIN = {"article", "main", "articlebody"}
 
 PRIOR = 1000.0
+FEW = 50.0
 BASE = 1.0
 LIMITS = {"plain": 1.0, "named": 6.0, "furniture": 12.0}
 TAG_SCORE = "<>"
@@ -134,20 +135,22 @@ def learn_scores(pages: DataFrame, sample: int = 2000, names: int = 5000) -> dic
 def scores_from(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
     """Log odds of words inside elements of each name to be main text, against the odds of any word.
 
-    A plain element (``p``, ``li``) says little about a page unlike the labelled ones, so its score is kept small.
+    Names with few words are drawn towards those odds. A plain element (``p``, ``li``) says little about
+    a page unlike the labelled ones, so its score is kept small.
     """
-    outside, inside = (x + 1 for x in counts.get(WORD_SCORE, (0, 0)))
+    outside, inside = counts.get(WORD_SCORE, (0, 0))
+    usual = min(0.95, max(0.05, inside / max(inside + outside, 1)))
     found = {}
     for name in {*counts, *FURNITURE, *MAIN, "header"} - {TAG_SCORE, WORD_SCORE}:
-        out, within = counts.get(name, (0, 0))
         if name in FURNITURE:
             found[name] = -LIMITS["furniture"]
             continue
+        out, within = counts.get(name, (0, 0))
+        out, within = out + PRIOR * (name == "header") + FEW * (1 - usual), within + PRIOR * (name in MAIN) + FEW * usual
         limit = LIMITS["plain" if name in PLAIN else "named"]
-        odds = log((within + 1 + PRIOR * (name in MAIN)) / (out + 1 + PRIOR * (name == "header")) * outside / inside)
-        found[name] = min(limit, max(-limit, odds))
+        found[name] = min(limit, max(-limit, log(within / out) - log(usual / (1 - usual))))
     out, within = counts.get(TAG_SCORE, (0, 0))
-    found[TAG_SCORE] = min(-0.1, max(-0.4, log((within + 1) / (out + 1) * outside / inside)))
+    found[TAG_SCORE] = min(-0.1, max(-0.4, log((within + 1) / (out + 1) * (outside + 1) / (inside + 1))))
     return found
 
 
