@@ -23,15 +23,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     stars = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "edges")
-    before = None
-    while True:
-        mark = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == before or not mark[0]:
-            return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = mark
+    while not _are_stars(stars):
         both = stars.union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         upward = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = upward.groupBy("a").agg(F.min("b").alias("m"))
         downward = upward.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         stars = stored(downward.union(least.select("a", F.col("m").alias("b"))).distinct(), "edges")
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge to a smaller node or only edges to larger ones."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up")))).alias("e"))
+    counts = ends.select("e.*").groupBy("node").agg(F.sum("down").alias("down"), F.sum("up").alias("up"))
+    return counts.where("down > 1 OR down > 0 AND up > 0").isEmpty()

@@ -127,7 +127,7 @@ def proposed_pairs(lists: DataFrame, percent: int) -> DataFrame:
 
 
 def likely_pairs(pairs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs whose union sketch allows the wanted similarity, with the share of it that both hold."""
+    """Pairs whose union sketch allows the wanted similarity."""
     def side(name: str) -> DataFrame:
         return sets.select(F.col("doc_id").alias(name), F.col("sketch").alias(f"s{name}"))
 
@@ -136,7 +136,7 @@ def likely_pairs(pairs: DataFrame, sets: DataFrame, size: int, percent: int) ->
     enough = F.when(F.size("union") < size, F.col("both") * 100 >= F.size("union") * percent).otherwise(
         F.col("both") >= shared_values(size, percent))
     return (pairs.join(side("a"), "a").join(side("b"), "b").withColumn("union", union).withColumn("both", both)
-            .where(enough).select("a", "b", (F.col("both") / F.size("union")).alias("estimate")))
+            .where(enough).select("a", "b"))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -229,26 +229,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, shingle: int = 5,
                    .dropDuplicates(["doc_id"]), "texts")
 
     likely = stored(likely_pairs(proposed_pairs(lists, percent), single, sketch_size, percent), "pairs")
-    # The most similar partner of each document first: it usually connects the group, and spares the other pairs.
-    best = stored(likely.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a")).select("a", "b"), "pairs")
-    links = stored(similar_pairs(best, texts, shingle, percent), "links")
-    apart = stored(_apart(likely.join(best, ["a", "b"], "left_anti"), connected_components(links)), "pairs")
-    links = links.union(stored(similar_pairs(apart, texts, shingle, percent), "links"))
-    labels = connected_components(links)
-    links = links.union(stored(unconnected_pairs(lists, labels, texts, shingle, percent), "links"))
+    links = stored(similar_pairs(likely, texts, shingle, percent), "links")
     labels = connected_components(links)
+    missing = stored(unconnected_pairs(lists, labels, texts, shingle, percent), "links")
+    if not missing.isEmpty():
+        labels = connected_components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(missing))
 
     groups = classes.join(labels.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "set_id", F.coalesce("component", "class_id").alias("component"))
     found = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (sets.join(groups, "set_id", "left").select("doc_id", "n_shingles", found.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
-
-
-def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs whose ends are in different components."""
-    def side(name: str) -> DataFrame:
-        return labels.select(F.col("node").alias(name), F.col("component").alias(f"c{name}"))
-
-    return (pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
-            .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b"))
