@@ -85,7 +85,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         T.StructField("anchor", T.LongType()), T.StructField("around", T.LongType()), T.StructField("doc_id", id_type),
         T.StructField("start", T.IntegerType()), T.StructField("windows", T.IntegerType())])), "anchors")
     shared = occurrences.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    occurrences = stored(occurrences.join(shared.where("low < high").select("anchor"), "anchor"), "seeds")
+    # Read back from a table, the anchors leave Spark free to split the occurrences of a very common one.
+    shared = stored(shared.where("low < high").select("anchor"), "anchors")
+    occurrences = stored(occurrences.join(shared, "anchor"), "seeds")
 
     passages = occurrences.groupBy("anchor", "around").agg(
         F.min(F.struct("doc_id", "start", "windows")).alias("at")).select("anchor", "around", "at.*")
