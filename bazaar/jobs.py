@@ -21,6 +21,7 @@ from .functions.calendar import month_start
 from .operators.dedup import dedup_keep_ties as _dedup_keep_ties
 from .operators.history import last_version_has_end, price_changes, version_on_date
 from .plans import analytics as A
+from .plans import insights as I
 from .plans import reports as R
 from .plans import silver as S
 from .plans.catalog import profile_columns
@@ -33,6 +34,8 @@ from .sources.tables import RawTables
 
 # Reporting date for ages, recency and lifespans in the published reports.
 REPORT_AS_OF = dt.date(2026, 1, 15)
+# First month of the quarter that the demand forecast covers.
+FORECAST_FROM = dt.date(2025, 10, 1)
 
 
 def star_of(spark: SparkSession, folder: str) -> Star:
@@ -224,6 +227,18 @@ product_performance_mom = _on_star(A.product_performance_mom)
 report_customers = _on_star(R.report_customers, REPORT_AS_OF)
 report_products = _on_star(R.report_products, REPORT_AS_OF)
 report_branches = _on_star(R.report_branches, REPORT_AS_OF)
+historical_margin = _on_star(I.historical_margin)
+customer_source_exceptions = _on_star(I.customer_source_exceptions)
+customer_retention_cohorts = _on_star(I.customer_retention_cohorts)
+products_bought_together = _on_star(I.products_bought_together)
+sales_cube = _on_star(I.sales_cube)
+demand_forecast = _on_star(I.demand_forecast, FORECAST_FROM)
+
+
+def product_lifecycle(spark, folder):
+    """Active and discontinued products, with their sales before and after the source's end date."""
+    raw = RawTables(spark, folder)
+    return I.product_lifecycle(clean_products(raw["store_products"]), S.sales(raw["store_sales"]))
 
 
 def sales_quality_by_drop(spark, folder):

@@ -99,8 +99,7 @@ def version_on_date(lines: DataFrame, history: DataFrame, line_key: str, line_da
                        F.col("prd_start_dt").alias("_hs"), F.col("prd_end_dt").alias("_he"))
     d = F.col(line_date)
     within = (F.col("_hs") <= d) & (F.col("_he").isNull() | (d <= F.col("_he")))
-    joined = salted_lookup(lines, h, match_key(F.col(line_key)), "_hk", extra_condition=within,
-                           salt_from=[line_key, line_date])
+    joined = salted_lookup(lines, h, match_key(F.col(line_key)), "_hk", extra_condition=within)
     return joined.select(*lines.columns, *[F.col(f"_v_{c}").alias(c) for c in version_cols])
 
 
