@@ -79,12 +79,17 @@ class LoadResult:
 
 
 class Silver:
-    """The silver layer of a warehouse: seven tables written per run, and a load log."""
+    """The silver layer of a warehouse: seven tables written per run, and a load log.
 
-    def __init__(self, spark: SparkSession, root: str, bronze: Bronze, fresh: bool = False):
+    With ``keep_source_end`` the last version of a product keeps the end date its source gave, so a
+    discontinued product has no current version and leaves the product dimension.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, bronze: Bronze, fresh: bool = False, keep_source_end: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.bronze = bronze
+        self.keep_source_end = keep_source_end
         self.log = AuditLog(spark, f"{self.root}/silver/load_log", SILVER_LOG_DDL, fresh)
 
     def table_path(self, name: str) -> str:
@@ -206,7 +211,7 @@ class Silver:
         affected = stored.join(touched, match_key("prd_key").eqNullSafe(F.col("_tk")), "left_semi")
         untouched = stored.join(touched, match_key("prd_key").eqNullSafe(F.col("_tk")), "left_anti")
         before = affected.unionByName(new)
-        rebuilt = close_intervals(before)
+        rebuilt = close_intervals(before, keep_source_end=self.keep_source_end)
         first_close = F.col(UPDATED_COL).isNull() & F.col("prd_end_dt").isNotNull()
         rebuilt = rebuilt.withColumn(UPDATED_COL, F.when(first_close, ntz(now)).otherwise(F.col(UPDATED_COL)))
         version_cols = silver_columns("store_products") + [BATCH_COL]

@@ -40,12 +40,16 @@ def _quote(value: str) -> str:
 class Warehouse:
     """Bronze and silver layers rooted at one folder, plus publishing to the catalog."""
 
-    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
-        """``fresh``: the root is a new, empty folder (skips reading logs that cannot exist yet)."""
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False, keep_source_end: bool = False):
+        """``fresh``: the root is a new, empty folder (skips reading logs that cannot exist yet).
+
+        ``keep_source_end``: products that the source discontinued leave the product dimension (see ``Silver``);
+        every load of one warehouse needs the same choice.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
         self.bronze = Bronze(spark, self.root, fresh)
-        self.silver = Silver(spark, self.root, self.bronze, fresh)
+        self.silver = Silver(spark, self.root, self.bronze, fresh, keep_source_end)
 
     def replay(self, raw: RawTables, tables: list[str] | None = None, one_at_a_time: bool = True) -> None:
         """Load a tagged raw history through bronze and silver, drop by drop in arrival order.

@@ -7,6 +7,9 @@ and the sink commits each micro-batch's files in its metadata log, so a
 query stopped at any point and restarted from the same checkpoint neither
 skips nor repeats a drop. Cleansing is the same stateless projection as the
 batch loader, so no state store is involved.
+
+``promote_sales_on_arrival`` feeds the warehouse's own silver sales table instead: it follows the raw
+layer's load log as a stream, and each new sales load is promoted through the silver load log.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.cleanse import clean_sales
-from ..sources.specs import BATCH_COL, BY_NAME, SILVER_DDL, silver_columns
+from ..plans.warehouse import Warehouse
+from ..sources.specs import BATCH_COL, BRONZE_LOG_DDL, BY_NAME, SILVER_DDL, silver_columns
 
 
 def cleansed_sales_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -38,3 +42,23 @@ def start_sales_to_silver(spark: SparkSession, source: str, sink: str, checkpoin
 def read_silver_sales(spark: SparkSession, sink: str) -> DataFrame:
     """The committed output of the stream (only files listed in the sink's metadata log)."""
     return spark.read.schema(f"{SILVER_DDL['store_sales']}, {BATCH_COL} STRING").parquet(sink)
+
+
+def promote_sales_on_arrival(spark: SparkSession, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Promote each sales drop of the warehouse at ``root`` to silver once the raw layer has committed it.
+
+    The silver load log decides what is pending, so a drop is promoted once whether a batch run or the
+    stream gets to it, and a stream that is stopped at any point and restarted neither skips nor repeats
+    one. A failed promotion ends the query; the drop stays pending for the restart. Batch loads of sales
+    and the stream must not run at the same time.
+    """
+    loads = (spark.readStream.schema(BRONZE_LOG_DDL).parquet(f"{root}/bronze/load_log")
+             .where("status = 'commit_load' AND table_name = 'store_sales'"))
+
+    def promote(arrived: DataFrame, _: int) -> None:
+        if not arrived.isEmpty():
+            Warehouse(spark, root).silver.load(tables=["store_sales"])
+
+    writer = loads.writeStream.foreachBatch(promote).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -14,7 +14,7 @@ from bazaar.plans.silver import SilverSnapshot
 from bazaar.plans.warehouse import Warehouse
 from bazaar.sources.ingest import Bronze
 from bazaar.sources.logs import LoadFailed
-from bazaar.sources.specs import SOURCES
+from bazaar.sources.specs import BY_NAME, SOURCES
 from bazaar.sources.tables import RawTables
 
 T0 = dt.datetime(2025, 10, 1, 2, 0)
@@ -226,3 +226,19 @@ def test_replay_equals_full_refresh(spark, data_dir, tmp_path):
     for s in SOURCES:
         a, b = wh.silver.table(s.name), ref[s.name]
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, s.name
+
+
+def test_discontinued_products_leave_the_dimension_if_source_ends_are_kept(spark, tmp_path):
+    first, later = dt.datetime(2025, 10, 1), dt.datetime(2025, 11, 1)
+    ddl = BY_NAME["store_products"].bronze_ddl
+    rows = [(1, "ACC_CBL-1", "a", 5, "A", dt.date(2025, 1, 1), dt.date(2025, 9, 1), "one", first),
+            (2, "ACC_CBL-2", "b", 5, "A", dt.date(2025, 1, 1), None, "one", first)]
+    back = [(3, "ACC_CBL-1", "a", 6, "A", dt.date(2025, 10, 1), None, "two", later)]
+    for keep, current in ((True, [2]), (False, [1, 2])):
+        wh = Warehouse(spark, str(tmp_path / f"wh{keep}"), fresh=True, keep_source_end=keep)
+        wh.bronze.import_tagged("store_products", spark.createDataFrame(rows, ddl), "one", first)
+        wh.silver.load(tables=["store_products"])
+        assert sorted(r.product_id for r in wh.star().product_attributes.collect()) == current
+        wh.bronze.import_tagged("store_products", spark.createDataFrame(back, ddl), "two", later)
+        wh.silver.load(tables=["store_products"])
+        assert sorted(r.product_id for r in wh.star().product_attributes.collect()) == [2, 3]

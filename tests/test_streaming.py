@@ -8,7 +8,8 @@ import os
 
 from bazaar.functions.cleanse import clean_sales
 from bazaar.sources.specs import BY_NAME, silver_columns
-from bazaar.streaming.sales_stream import read_silver_sales, start_sales_to_silver
+from bazaar.plans.warehouse import Warehouse
+from bazaar.streaming.sales_stream import promote_sales_on_arrival, read_silver_sales, start_sales_to_silver
 
 # Made-up raw sales lines in three drops, including a repeated line and dirty values.
 DROPS = [
@@ -43,3 +44,20 @@ def test_restart_from_checkpoint(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     late = got.where("sls_ord_num = 'SO3'").first()
     assert late.sls_order_dt is None and (late.sls_sales, late.sls_price) == (200, -2)
+
+
+def test_batch_runs_and_the_stream_share_one_table(spark, tmp_path):
+    wh, checkpoint = Warehouse(spark, str(tmp_path / "wh"), fresh=True), str(tmp_path / "ckpt")
+    for i, (batch, rows) in enumerate(DROPS):
+        arrival = dt.datetime(2025, 10 + i, 1, 2, 0)
+        tagged = spark.createDataFrame([r + (batch, arrival) for r in rows], BY_NAME["store_sales"].bronze_ddl)
+        wh.bronze.import_tagged("store_sales", tagged, batch, arrival)
+        if i == 0:
+            wh.silver.load(tables=["store_sales"])
+        else:  # started anew for each drop
+            promote_sales_on_arrival(spark, wh.root, checkpoint).awaitTermination()
+    silver = Warehouse(spark, wh.root).silver
+    assert silver.load(tables=["store_sales"]) == []
+    assert {r[0]: r[1] for r in silver.table("store_sales").groupBy("dwh_batch_name").count().collect()} == {
+        "initial_load": 2, "monthly_2025-10": 1, "monthly_2025-11": 1}
+    assert silver.log.read().where("status = 'commit_load'").count() == 3
