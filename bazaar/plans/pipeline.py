@@ -54,6 +54,7 @@ def pending_batches(bronze_log: DataFrame, silver_log: DataFrame) -> DataFrame:
 
     Only ``commit_load`` counts as promoted; names compare exactly. A
     distinct set difference, so no pair appears twice however many events exist.
+    Withdrawn drops are not looked at; ``Silver.pending`` heeds them.
     """
     def done(log: DataFrame) -> DataFrame:
         return log.where(F.col("status") == "commit_load").select("table_name", "batch_name")
@@ -98,9 +99,7 @@ class Silver:
     # ---------------------------------------------------------------- reading
     def _committed_runs(self, name: str) -> list[tuple[str, str]]:
         """``(run_id, batch)`` of the committed loads of one table, oldest first."""
-        done = sorted((e["load_id"], e[RUN_COL], e["batch_name"]) for e in self.log.events()
-                      if e["status"] == "commit_load" and e["table_name"] == name)
-        return [(r, b) for _, r, b in done]
+        return [(e[RUN_COL], e["batch_name"]) for e in self.log.committed(name)]
 
     def table(self, name: str, with_audit: bool = False) -> DataFrame:
         """The visible rows of one silver table: the last committed run, or every committed sales run."""
@@ -120,13 +119,12 @@ class Silver:
         return SilverSnapshot.from_frames({s.name: self.table(s.name) for s in SOURCES})
 
     def pending(self, name: str) -> list[str]:
-        """Drops of one table committed in bronze and not in silver (the rule of ``pending_batches``), by arrival."""
+        """Drops of one table committed in bronze and not in silver (as in ``pending_batches``), by arrival; withdrawn ones count as absent."""
         promoted = {b for _, b in self._committed_runs(name)}
         return [b for _, b in self._arrivals(name) if b not in promoted]
 
     def _arrivals(self, name: str) -> list[tuple[dt.datetime, str]]:
-        return sorted({(e["batch_time"], e["batch_name"]) for e in self.bronze.log.events()
-                       if e["status"] == "commit_load" and e["table_name"] == name})
+        return sorted({(e["batch_time"], e["batch_name"]) for e in self.bronze.log.committed(name)})
 
     # ---------------------------------------------------------------- loading
     def load(self, now: dt.datetime | None = None, tables: list[str] | None = None,
@@ -151,6 +149,21 @@ class Silver:
                         if batches and n not in failed]
         return raise_failures(results)
 
+    def withdraw(self, batch: str, now: dt.datetime) -> None:
+        """Return every table to its state before a drop; the drops promoted since then become pending again.
+
+        Sales lines of other drops stay, unless they were promoted in one run with the drop.
+        """
+        events = []
+        for spec in SOURCES:
+            done = self.log.committed(spec.name)
+            runs = [e[RUN_COL] for e in done]
+            for run in {e[RUN_COL] for e in done if e["batch_name"] == batch}:
+                since = [e for e in done if e[RUN_COL] == run] if spec.load == "append" else done[runs.index(run):]
+                events += [{**e, "process_time": now, "rows_inserted": 0, "rows_updated": 0,
+                            "status": "withdrawn" if e["batch_name"] == batch else "reverted"} for e in since]
+        self.log.append(events)
+
     def load_table(self, name: str, batches: list[str], run_id: str, now: dt.datetime) -> LoadResult:
         def events(status, ins=0, upd=0, error=None):
             return [{"error": error, "run_id": run_id, "batch_name": b, "table_name": name, "process_time": now,

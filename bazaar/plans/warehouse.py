@@ -22,6 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import utc_now
 from ..sources.ingest import ATTEMPT_COL, Bronze
 from ..sources.logs import raise_failures
 from ..sources.specs import ARRIVAL_COL, BATCH_COL, BRONZE_LOG_DDL, SILVER_LOG_DDL, SOURCES
@@ -87,6 +88,17 @@ class Warehouse:
         finally:
             self.publish()
 
+    def withdraw(self, batch: str, now: dt.datetime | None = None) -> list[LoadResult]:
+        """Take a drop out of all layers as if it had never arrived, and promote the later drops anew.
+
+        Values that the drop had overwritten return, and rows that it had kept out count. The logs
+        keep its events, and its files stay on disk unread. If the work is interrupted, call it again:
+        the drop is then either still there or gone, and whatever is pending is promoted.
+        """
+        self.silver.withdraw(batch, now or utc_now())
+        self.bronze.withdraw(batch)
+        return self.load(now)
+
     def star(self) -> Star:
         """Gold views over the currently visible silver tables."""
         return Star(self.silver.snapshot())

@@ -81,12 +81,10 @@ class Bronze:
 
     # ---------------------------------------------------------------- reading
     def committed_pairs(self) -> set[tuple[str, str]]:
-        return {(e["table_name"], e["batch_name"]) for e in self.log.events() if e["status"] == "commit_load"}
+        return {(e["table_name"], e["batch_name"]) for e in self.log.committed()}
 
     def committed_attempts(self, name: str, batches: list[str] | None = None) -> list[str]:
-        return sorted(e[ATTEMPT_COL] for e in self.log.events()
-                      if e["status"] == "commit_load" and e["table_name"] == name
-                      and (batches is None or e["batch_name"] in batches))
+        return sorted(e[ATTEMPT_COL] for e in self.log.committed(name) if batches is None or e["batch_name"] in batches)
 
     def table(self, name: str, batches: list[str] | None = None) -> DataFrame:
         """The committed rows of one bronze table; of some drops only, it opens only their files."""
@@ -161,6 +159,10 @@ class Bronze:
             return IngestResult(name, batch, "failed", 0, str(error))
         return IngestResult(name, batch, "commit_load", rows)
 
+    def withdraw(self, batch: str) -> None:
+        """Take the rows of a drop out of every raw table; a corrected drop can then be loaded under its name."""
+        self.log.append([{**e, "row_affected": 0, "status": "withdrawn"} for e in self.log.committed() if e["batch_name"] == batch])
+
     def _write_attempt(self, df: DataFrame, name: str, attempt: str) -> int:
         counted = Observation(f"bronze_{name}_{attempt}")
         df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
+# A drop that was withdrawn, and one that has to be promoted again because an earlier one was.
+TAKEN_BACK = ("withdrawn", "reverted")
+
 _seq = itertools.count()
 
 
@@ -74,6 +77,17 @@ class AuditLog:
             self._events = [r.asDict() for r in self.read().collect()]
         return self._events
 
+    def committed(self, table: str | None = None) -> list[dict]:
+        """The ``commit_load`` events (of one table) that no later event of their drop takes back, oldest first."""
+        found: dict[tuple[str, str], list[dict]] = {}
+        for event in sorted(self.events(), key=lambda e: e["load_id"]):
+            drop = (event["table_name"], event["batch_name"])
+            if event["status"] == "commit_load" and table in (None, event["table_name"]):
+                found.setdefault(drop, []).append(event)
+            elif event["status"] in TAKEN_BACK:
+                found.pop(drop, None)
+        return sorted((e for events in found.values() for e in events), key=lambda e: e["load_id"])
+
     def read(self) -> DataFrame:
         if not self._written:
             return self.spark.createDataFrame([], self.schema)

@@ -206,6 +206,40 @@ def test_silver_failure_keeps_visible_data_and_pending(spark, drops):
     assert fresh.table("store_sales").count() == 3
 
 
+@pytest.fixture()
+def few_feeds(drops):
+    """The two drops with customers, products and sales only."""
+    for folder, files in (("d0", DROP0), ("d1", DROP1)):
+        write_drop(drops / "few", folder, {k: v for k, v in files.items() if k[1] in ("store_customers", "store_products", "store_sales")})
+    return str(drops / "few")
+
+
+def test_withdrawn_drop_leaves_no_trace_in_the_tables(spark, few_feeds):
+    wh = load_two(spark, few_feeds + "/wh", few_feeds)
+    wh.withdraw("initial_load", T1)
+    customers = {r.cst_id: (r.cst_create_date, r.cst_marital_status) for r in wh.silver.table("store_customers").collect()}
+    assert customers == {7: (dt.date(2025, 10, 9), "Married"), 8: (dt.date(2025, 11, 1), "Single")}
+    assert [(r.prd_id, r.prd_end_dt) for r in wh.silver.table("store_products").collect()] == [(2, None)]
+    assert [r.sls_ord_num for r in wh.silver.table("store_sales").collect()] == ["SO2"]
+    assert wh.bronze.table("store_sales").count() == 1 and spark.table("gold.fact_sales").count() == 1
+    status = {(r.table_name, r.batch_name): r.status for r in wh.silver.log.last_status().collect()}
+    assert status[("store_sales", "initial_load")] == "withdrawn" and status[("store_products", "monthly_2025-10")] == "commit_load"
+    # The drop can come again under its name.
+    again = Warehouse(spark, wh.root)
+    again.bronze.ingest_drop(few_feeds, "d0", "initial_load", T0)
+    again.silver.load(now=T1, tables=["store_sales"])
+    assert again.silver.table("store_sales").count() == 3
+
+
+def test_withdrawn_drop_of_a_joint_run_keeps_the_other(spark, few_feeds):
+    wh = load_two(spark, few_feeds + "/wh", few_feeds, together=True, catch_up=True)
+    wh.silver.withdraw("monthly_2025-10", T1)
+    wh.bronze.withdraw("monthly_2025-10")
+    wh.silver.load(now=T1)
+    assert {r.cst_id: r.cst_create_date for r in wh.silver.table("store_customers").collect()} == {7: dt.date(2025, 10, 10), 8: None}
+    assert wh.silver.table("store_sales").count() == 2
+
+
 def test_publish_and_inventory(spark, drops):
     wh = load_two(spark, str(drops / "wh"), str(drops / "drops"))
     published = {(r.layer, r.name, r.kind) for r in wh.publish().collect()}
