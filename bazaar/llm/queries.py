@@ -32,9 +32,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without passages of 50 words that an earlier one has."""
+    """What is left of each document without passages of 50 words that an earlier one has, hashed as words joined by one space."""
     found = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.encode(words, "UTF-8"), 256).alias("kept_sha256"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

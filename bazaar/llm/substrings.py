@@ -61,10 +61,10 @@ def anchored_runs(words: Words, length: int) -> dict[str, np.ndarray]:
 def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """``docs`` without the words covered by a run of ``length`` words that also starts in a document of smaller id.
 
-    Returns the columns of ``docs`` with ``text`` made of the remaining words, joined by
-    one space, and with ``n_words`` (before) and ``n_removed``; input columns of those two
-    names are replaced. Runs are compared as they stand in the input. A null or blank text
-    becomes an empty one. A row without ``doc_id`` is left whole and takes nothing from
+    Returns the columns of ``docs`` with ``n_words`` (before) and ``n_removed``; input columns of
+    those two names are replaced. A text that loses nothing stays as it is, byte for byte, and the
+    others keep the line breaks and indentation of what remains (see ``text_without``). Runs are
+    compared as they stand in the input. A null text becomes an empty one. A row without ``doc_id`` is left whole and takes nothing from
     others; rows that repeat a ``doc_id`` are taken as copies of one document, so they
     keep what only they share.
     """
@@ -137,6 +137,28 @@ def _first_holders(keyed: DataFrame, passages: DataFrame, length: int, id_type:
             .select("anchor", "around", "shift", F.lit(length).alias("size")).distinct())
 
 
+def text_without(raw: bytes, starts: np.ndarray, ends: np.ndarray, gone: np.ndarray) -> bytes:
+    """``raw`` without the words marked in ``gone``; ``starts`` and ``ends`` are the byte positions of all its words.
+
+    Of the white space before and after a cut the part with more line breaks stays, the first of equal
+    ones; at an edge of the text it is the outer part. A text that loses all words is empty.
+    """
+    if gone.all():
+        return b""
+    change = np.diff(np.r_[False, gone, False].astype(np.int8))
+    parts, at = [], 0
+    for first, last in zip(np.flatnonzero(change > 0), np.flatnonzero(change < 0) - 1, strict=True):
+        before = raw[ends[first - 1] if first else 0 : starts[first]]
+        after = raw[ends[last] : starts[last + 1] if last + 1 < len(gone) else len(raw)]
+        if first and (last + 1 == len(gone) or after.count(b"\n") > before.count(b"\n")):
+            parts.append(raw[at : starts[first] - len(before)])
+            at = ends[last]
+        else:
+            parts.append(raw[at : starts[first]])
+            at = ends[last] + len(after)
+    return b"".join([*parts, raw[at:]])
+
+
 def _without(docs: DataFrame, like: DataFrame) -> DataFrame:
     """Cut the words in ``_cuts`` (pairs of first word and number of words) out of each text."""
     names = like.columns
@@ -161,11 +183,11 @@ def _without(docs: DataFrame, like: DataFrame) -> DataFrame:
                 n_words.append(np.diff(words.first))
                 n_removed.append(removed[words.first[1:]] - removed[words.first[:-1]])
                 for i in range(len(here)):
-                    parts = raw[words.offsets[i] : words.offsets[i + 1]].split()
+                    text = raw[words.offsets[i] : words.offsets[i + 1]]
                     if n_removed[-1][i]:
-                        keep = ~gone[words.first[i] : words.first[i + 1]]
-                        parts = [parts[j] for j in np.flatnonzero(keep)]
-                    texts.append(b" ".join(parts))
+                        own = slice(words.first[i], words.first[i + 1])
+                        text = text_without(text, words.starts[own] - words.offsets[i], words.ends[own] - words.offsets[i], gone[own])
+                    texts.append(text)
             columns = [batch.column(i) for i in range(len(names))]
             columns[where] = pa.array(texts, pa.binary()).cast(batch.schema.field(where).type)
             counts = [pa.array(np.concatenate(x) if x else np.zeros(0, np.int64), pa.int64()) for x in (n_words, n_removed)]

@@ -79,7 +79,16 @@ def test_repeated_passages_match_all_windows(spark, length):
         for x in windows:
             first.setdefault(x, i)
         assert (got[i].n_words, got[i].n_removed, got[i].anchor) == (len(w), len(gone), "kept")
-        assert got[i].text == " ".join(x for k, x in enumerate(w) if k not in gone)
+        assert got[i].text.split() == [x for k, x in enumerate(w) if k not in gone]
+        assert gone or got[i].text == (text or "")
+
+
+def test_repeated_passages_leave_the_layout(spark):
+    passage = "one two\n  three four five"
+    rows = [(1, f" Title\n\n\tcode  here\n{passage}\n", None), (2, f"Other\n\n{passage} end\n", None), (3, f"A\n{passage}\n\nB  c", None),
+            (4, f"\t{passage} d\ne", None), (5, f"f  g {passage}\n", None), (6, f" {passage}\n", None), (7, f"h {passage} i", None)]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, DOCS), 5).collect()}
+    assert got == {1: rows[0][1], 2: "Other\n\nend\n", 3: "A\n\nB  c", 4: "\td\ne", 5: "f  g\n", 6: "", 7: "h i"}
 
 
 def test_similar_vectors_match_all_pairs(spark):
