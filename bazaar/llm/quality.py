@@ -1,12 +1,12 @@
 """Quality rules whose cutoffs are certified not to reject good documents.
 
 Each rule rejects a document if a share (of symbols, capitals, repeated lines or repeated
-words) exceeds a cutoff. Documents labelled good decide, for each stratum and rule, how strict
-the cutoff may be: from the loosest on, a cutoff is certified while an exact binomial test
-shows that it rejects at most ``risk`` of the good documents, and the first failure ends the
-sequence, which needs no correction for the number of cutoffs. The error probability is
-divided by the number of strata and rules, the risk by the number of rules. Without enough
-labels nothing is certified, and the rule rejects nothing there.
+words) exceeds a cutoff, which is the same for all rules. Documents labelled good decide how
+strict it may be in each stratum: from the loosest on, a cutoff is certified while an exact
+binomial test shows that all rules together reject at most ``risk`` of the good documents, and
+the first failure ends the sequence, which needs no correction for the number of cutoffs. The
+error probability is divided by the number of strata. Without enough labels (217 at a risk of 2%
+and an error of 5% over four strata) nothing is certified, and the rules reject nothing there.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from bazaar.llm.tables import stored
 from bazaar.llm.words import Words, scramble, word_blocks
 
-RULES = ("symbols", "capitals", "lines", "words")
 CUTOFFS = (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.08, 0.06)
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines")
 
@@ -80,11 +79,10 @@ def count_texts(docs: DataFrame, *keys: str) -> DataFrame:
         [*(docs.schema[k] for k in keys), *(T.StructField(c, T.LongType()) for c in COUNTS)]))
 
 
-def shares() -> dict[str, Column]:
-    """What each rule looks at, between 0 and 1."""
-    pairs = {"symbols": ("n_symbols", "n_words"), "capitals": ("n_capitals", "word_chars"),
-             "lines": ("n_dup_lines", "n_lines"), "words": ("n_repeat_words", "n_words")}
-    return {rule: F.when(F.col(of) > 0, F.least(F.lit(1.0), F.col(part) / F.col(of))).otherwise(0.0) for rule, (part, of) in pairs.items()}
+def largest_share() -> Column:
+    """The largest of the shares that the rules look at, between 0 and 1."""
+    pairs = (("n_symbols", "n_words"), ("n_capitals", "word_chars"), ("n_dup_lines", "n_lines"), ("n_repeat_words", "n_words"))
+    return F.greatest(*(F.when(F.col(of) > 0, F.least(F.lit(1.0), F.col(part) / F.col(of))).otherwise(0.0) for part, of in pairs))
 
 
 def binomial_tail(k: int, n: int, p: float) -> float:
@@ -93,33 +91,31 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 
 
 def certified_cutoffs(good: DataFrame, risk: float, error: float) -> DataFrame:
-    """``(stratum, <a cutoff per rule>)`` from documents labelled good, one row per stratum; null where none is certified."""
-    strata = max(1, good.select("stratum").distinct().count())
-    rejected = [F.sum((share > cutoff).cast("long")) for share in shares().values() for cutoff in CUTOFFS]
-    counts = good.groupBy("stratum").agg(F.count("*").alias("n"), F.array(*rejected).alias("rejected"))
-    limit, level = risk / len(RULES), error / (strata * len(RULES))
+    """``(stratum, cutoff)`` from documents labelled good, one row per stratum; null where none is certified."""
+    level = error / max(1, good.select("stratum").distinct().count())
+    rejected = [F.sum((F.col("share") > cutoff).cast("long")) for cutoff in CUTOFFS]
+    counts = good.withColumn("share", largest_share()).groupBy("stratum").agg(F.count("*").alias("n"), F.array(*rejected).alias("rejected"))
 
     def certify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[list[float | None]] = [[] for _ in RULES]
+            found: list[float | None] = []
             for n, rejected in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                for r, cutoffs in enumerate(found):
-                    strictest = None
-                    for cutoff, k in zip(CUTOFFS, rejected[r * len(CUTOFFS) :], strict=False):
-                        if k > limit * n or binomial_tail(k, n, limit) > level:
-                            break
-                        strictest = cutoff
-                    cutoffs.append(strictest)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.float64()) for c in found)], ["stratum", *RULES])
+                strictest = None
+                for cutoff, k in zip(CUTOFFS, rejected, strict=True):
+                    if k > risk * n or binomial_tail(k, n, risk) > level:
+                        break
+                    strictest = cutoff
+                found.append(strictest)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["stratum", "cutoff"])
 
-    return counts.mapInArrow(certify, T.StructType([good.schema["stratum"], *(T.StructField(r, T.DoubleType()) for r in RULES)]))
+    return counts.mapInArrow(certify, T.StructType([good.schema["stratum"], T.StructField("cutoff", T.DoubleType())]))
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.02, error: float = 0.05) -> DataFrame:
     """The counts, ``base_failed`` and ``kept`` for every row of ``docs``.
 
     ``base_failed`` marks texts under 50 words and those with more than half of their words in
-    repeated three-word windows. ``kept`` is false for them and for documents over a certified cutoff
+    repeated three-word windows. ``kept`` is false for them and for documents over the certified cutoff
     of their ``stratum`` (null is one). ``labels`` has ``(doc_id, quality)``; quality 1 means good.
     All labelled documents together certify the cutoffs, which are fixed beforehand. Null labels and
     null ids are left out of that; a null text has 0 words and fails.
@@ -128,7 +124,6 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))), "counts")
     good = labels.where("quality = 1").select("doc_id").distinct()
     cutoffs = stored(certified_cutoffs(texts.where("NOT base_failed").join(good, "doc_id"), risk, error), "cutoffs").alias("c")
-    over = [F.coalesce(share > F.col(f"c.{rule}"), F.lit(False)) for rule, share in shares().items()]
-    bad = over[0] | over[1] | over[2] | over[3]
+    bad = F.coalesce(largest_share() > F.col("c.cutoff"), F.lit(False))
     return texts.alias("t").join(cutoffs, F.col("t.stratum").eqNullSafe(F.col("c.stratum")), "left").select(
         "doc_id", *COUNTS[:5], "base_failed", (~F.col("base_failed") & ~bad).alias("kept"))

@@ -130,6 +130,17 @@ def test_quality_rules_certify_only_with_enough_labels(spark):
     assert abs(binomial_tail(1, 3, 0.5) - 0.5) < 1e-12
 
 
+def test_quality_rules_share_the_risk(spark):
+    sizes = {"a": 220, "b": 220, "c": 220, "d": 210}
+    good = [(1000 * n + i, " ".join(f"w{i * k % 9973}" for k in range(1, 80)), lang)
+            for n, (lang, size) in enumerate(sizes.items()) for i in range(1, size + 1)]
+    bad = [(9000 + n, " ".join(f"w{k}#" for k in range(80)), lang) for n, lang in enumerate(sizes)]
+    labels = spark.createDataFrame([(i, 1) for i, _, _ in good], "doc_id LONG, quality INT")
+    got = quality_verdicts(spark.createDataFrame(good + bad, "doc_id LONG, text STRING, lang STRING"), labels).where("NOT base_failed").collect()
+    assert {r.doc_id: r.kept for r in got if r.doc_id >= 9000} == {9000: False, 9001: False, 9002: False, 9003: True}
+    assert sum(r.kept for r in got if r.doc_id < 9000) == len(good)
+
+
 def test_empty_tables(spark, vocabulary):
     docs = spark.createDataFrame([], SCHEMA)
     assert mix_sources(docs).count() == pack_documents(docs, vocabulary).count() == shard_assignments(docs).count() == 0
