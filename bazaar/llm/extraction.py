@@ -5,7 +5,9 @@ elements around it, positive where such words usually belong to the article. The
 the largest sum, found in one scan, is the article; words in it that score negative (an advert
 between two paragraphs) are left out. The scores are log odds, counted on pages that mark
 their main text with ``<article>`` or ``<main>``; common names of page furniture have
-prior counts, so that they count where the labelled pages have none of them.
+prior counts, so that they count where the labelled pages have none of them. An element with
+such a name that holds the page's main part, like a form around the whole page, is a wrapper
+and no furniture.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from pyspark.sql import types as T
 
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+UNSEEN = re.compile(r"""hidden=(?!false)|aria-hidden=true|style=(?:.*[;\s])?display\s*:\s*none""", re.I | re.S)
 SPACE = re.compile(r"\s+")
 
 # Elements whose content is no markup, and whose text no reader sees.
@@ -46,11 +49,14 @@ FURNITURE = {"ad", "ads", "advert", "advertisement", "aside", "banner", "breadcr
              "search", "select", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "toolbar"}
 # Names that mark the main text.
 MAIN = {"article", "main", "articlebody"}
+# Elements that begin the main part of a page.
+HEADS = {"h1", *MAIN}
 
 PRIOR = 1000.0
 FEW = 50.0
 BASE = 1.0
 LIMITS = {"plain": 1.0, "named": 6.0, "furniture": 12.0}
+QUOTES = "\"'"
 TAG_SCORE = "<>"
 WORD_SCORE = "word"
 
@@ -61,17 +67,49 @@ def features(tag: str, attributes: str) -> frozenset[str]:
     if attributes and tag not in ("html", "body"):
         for groups in NAMES.findall(attributes):
             for name in "".join(groups).lower().split():
-                found |= {name, *re.split(r"[-_]+", name)}
-        if HIDDEN.search(attributes):
+                parts = set(re.split(r"[-_]+", name))
+                found |= {name, *(parts - {"hidden"} if "overflow" in parts else parts)}
+        if any(UNSEEN.match(f"{name}={value.strip(QUOTES)}") for name, value in ATTRIBUTE.findall(attributes)):
             found.add("hidden")
     return frozenset(found - {""})
 
 
-def read_page(page: str) -> list[tuple[str, frozenset[str], bool]]:
-    """The page as tags and texts in order: text (empty for a tag), names of all elements around it, whether a block ends or begins."""
-    found: list[tuple[str, frozenset[str], bool]] = []
-    open_tags: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+Part = tuple[str, frozenset[str], bool]
+
+
+def read_page(page: str) -> list[Part]:
+    """The page as tags and texts in order: text (empty for a tag), names of all elements around it, whether a block ends or begins.
+
+    Wrappers go without their names of furniture: elements that hold more than half of the page's words and the
+    beginning of its main part.
+    """
+    parts, furniture = read_parts(page, set())
+    if not furniture:
+        return parts
+    words = np.cumsum([0, *(len(text.split()) for text, _, _ in parts)])
+    wrappers = {at for at, outer, start, end in furniture if 2 * (words[end] - words[start]) > words[-1]
+                and any((around - outer) & HEADS for _, around, _ in parts[start:end])}
+    return read_parts(page, wrappers)[0] if wrappers else parts
+
+
+def read_parts(page: str, wrappers: set[int]) -> tuple[list[Part], list[tuple[int, frozenset[str], int, int]]]:
+    """The parts of ``read_page``, and its elements with names of furniture: position, names around it, first part and end.
+
+    Elements at the positions ``wrappers`` go without such names.
+    """
+    found: list[Part] = []
+    furniture: list[tuple[int, frozenset[str], int, int]] = []
+    open_tags: list[tuple[str, frozenset[str], int, int]] = [("", frozenset(), 0, 0)]
     at, low = 0, ""
+
+    def close(depth: int) -> None:
+        for i in range(depth, len(open_tags)):
+            _, around, position, start = open_tags[i]
+            outer = open_tags[i - 1][1]
+            if (around - outer) & FURNITURE:
+                furniture.append((position, outer, start, len(found)))
+        del open_tags[depth:]
+
     while at < len(page):
         tag = TAG.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
@@ -86,19 +124,21 @@ def read_page(page: str) -> list[tuple[str, frozenset[str], bool]]:
             depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == name), 0)
             found.append(("", open_tags[-1][1], name in BLOCKS))
             if depth:
-                del open_tags[depth:]
+                close(depth)
         else:
             if name in RAW:
                 low = low or page.lower()
                 end = low.find(f"</{name}", at)
                 at = len(page) if end < 0 else end
             if name in BLOCKS and open_tags[-1][0] == "p" or name in SELF_ENDING and open_tags[-1][0] == name:
-                open_tags.pop()
-            around = open_tags[-1][1] | features(name, tag[3])
+                close(len(open_tags) - 1)
+            names = features(name, tag[3])
+            around = open_tags[-1][1] | (names - FURNITURE if tag.start() in wrappers else names)
             found.append((" " if name == "br" else "", around, name in BLOCKS))
             if name not in VOID:
-                open_tags.append((name, around))
-    return found
+                open_tags.append((name, around, tag.start(), len(found)))
+    close(1)
+    return found, furniture
 
 
 def page_counts(page: str) -> dict[str, list[int]]:
@@ -107,10 +147,10 @@ def page_counts(page: str) -> dict[str, list[int]]:
     if not any(around & MAIN for _, around, _ in parts):
         return {}
     for text, around, _ in parts:
-        inside = bool(around & MAIN) and not around & FURNITURE
+        inside = bool(around & MAIN)
         words = len(text.split())
-        # Page furniture explains its words, so they say nothing against the other elements around them.
-        names = around & FURNITURE or (*around, WORD_SCORE) if words else () if text else (TAG_SCORE,)
+        # Page furniture explains why its words are outside, so they say nothing against the other elements around them.
+        names = (not inside and around & FURNITURE or (*around, WORD_SCORE)) if words else () if text else (TAG_SCORE,)
         for name in names:
             counts.setdefault(name, [0, 0])[inside] += words or 1
     return counts
@@ -135,17 +175,19 @@ def learn_scores(pages: DataFrame, sample: int = 2000, names: int = 5000) -> dic
 def scores_from(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
     """Log odds of words inside elements of each name to be main text, against the odds of any word.
 
-    Names with few words are drawn towards those odds. A plain element (``p``, ``li``) says little about
+    Names with few words are drawn towards those odds, and names of page furniture towards the lowest score,
+    which they leave as more of their words are main text. A plain element (``p``, ``li``) says little about
     a page unlike the labelled ones, so its score is kept small.
     """
     outside, inside = counts.get(WORD_SCORE, (0, 0))
     usual = min(0.95, max(0.05, inside / max(inside + outside, 1)))
     found = {}
     for name in {*counts, *FURNITURE, *MAIN, "header"} - {TAG_SCORE, WORD_SCORE}:
-        if name in FURNITURE:
-            found[name] = -LIMITS["furniture"]
-            continue
         out, within = counts.get(name, (0, 0))
+        share = within / (out + within + PRIOR)
+        if name in FURNITURE and share < usual:
+            found[name] = LIMITS["furniture"] * (share / usual - 1)
+            continue
         out, within = out + PRIOR * (name == "header") + FEW * (1 - usual), within + PRIOR * (name in MAIN) + FEW * usual
         limit = LIMITS["plain" if name in PLAIN else "named"]
         found[name] = min(limit, max(-limit, log(within / out) - log(usual / (1 - usual))))

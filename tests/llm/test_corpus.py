@@ -118,6 +118,18 @@ def test_page_texts(spark):
     assert got[1] == want and got[2] == want and got[3] == got[4] == got[5] == "" and got[6] == "plain words" and got[12] == "A\n\nText 12"
 
 
+def test_page_texts_inside_wrappers(spark):
+    page = ("<html><body><nav>Menu</nav>{}<h1>Title</h1><p>Some text of the article</p><div class='overflow-hidden'><p>More of it</p></div>"
+            "<p style='display: none'>Unseen</p><p hidden>Unseen</p><p aria-hidden='true'>Unseen</p><div class='sidebar'><p>Other pages</p></div>{}")
+    marked = "<nav>Menu</nav><article><h1>A</h1><p>Text of the page</p><div class='discussion'><p>What it means for us all</p></div></article><footer>Imprint</footer>"
+    wrappers = ["<div class='has-sidebar'>", "<div class='overflow-hidden'>", "<form action='/'>", "<div style='overflow:hidden'>", "<div>"]
+    rows = [(i, "u", page.format(w, f"</{w[1:].split()[0].strip('>')}>")) for i, w in enumerate(wrappers)]
+    rows += [(i, "u", marked) for i in range(100, 1100)] + [(50, "u", "<h1>B</h1><p>First</p><div class='discussion'><p>Second</p></div>")]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()}
+    assert {got[i] for i in range(len(wrappers))} == {"Title\n\nSome text of the article\n\nMore of it"}
+    assert got[50] == "B\n\nFirst\n\nSecond" and got[100] == "A\n\nText of the page\n\nWhat it means for us all"
+
+
 def test_quality_rules_certify_only_with_enough_labels(spark):
     good = [(i, " ".join(f"w{i * k % 9973}" for k in range(1, 80)), "en") for i in range(1, 3001)]
     bad = [(i, " ".join(f"w{i * k % 9973}#" for k in range(1, 80)), lang) for i in range(5000, 5010) for lang in ("en", None)]
