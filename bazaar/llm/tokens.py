@@ -19,24 +19,28 @@ from pyspark.sql import types as T
 
 # Where the byte-level vocabularies split a text before they join bytes to tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The token that no vocabulary file lists; its id follows those of the file.
+END_OF_TEXT = "<|endoftext|>"
 
 
 class Coder:
     """A byte-level vocabulary: a file with a line for each token, its bytes in base 64 and its id.
 
-    Names of special tokens in a text are ordinary text.
+    Where a text holds ``END_OF_TEXT``, that is one token.
     """
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ids = {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
-        self.coding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
-        self.lengths = np.zeros(max(ids.values()) + 1, np.int64)
+        end = max(ids.values()) + 1
+        self.coding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={END_OF_TEXT: end})
+        self.lengths = np.zeros(end + 1, np.int64)
+        self.lengths[end] = len(END_OF_TEXT)
         for token, number in ids.items():
             self.lengths[number] = len(token)
 
     def encode(self, text: str) -> np.ndarray:
-        return self.coding.encode_to_numpy(text, disallowed_special=())
+        return self.coding.encode_to_numpy(text, allowed_special="all")
 
 
 def texts_of(column: pa.Array) -> Iterator[str]:

@@ -23,7 +23,7 @@ SCHEMA = "doc_id LONG, text STRING, source STRING, lang STRING, size STRING, byt
 def docs(spark):
     rows = [(i, f"word{i} " * (1 + i * i % 90) + "\nlast, line", ("a", "b", None, "é")[i % 4], "en", "x", "y") for i in range(120)]
     rows += [(200, None, "a", None, None, None), (201, "", "b", "en", None, None), (202, "one " * 5000, "z", "en", None, None),
-             (None, "no id", "a", "en", None, None), (5, rows[5][1], "b", "en", "x", "y")]
+             (203, "a <|endoftext|> b\n<|endoftext|>", "z", "en", None, None), (None, "no id", "a", "en", None, None), (5, rows[5][1], "b", "en", "x", "y")]
     return spark.createDataFrame(rows, SCHEMA)
 
 
@@ -82,7 +82,7 @@ def test_shards_keep_their_limit(docs):
 
 @pytest.mark.parametrize("rule", ["first", "last", "most"])
 def test_section_tokens_sum_to_the_text(spark, vocabulary, rule):
-    rows = [(1, "Größe zählt\nund  mehr\n\n", [0, 3, 6]), (2, None, None), (3, "", [0]), (4, "abc def", [4])]
+    rows = [(1, "Größe zählt\nund  mehr\n\n", [0, 3, 6]), (2, None, None), (3, "", [0]), (4, "abc def", [4]), (5, "a <|endoftext|>\nb", [0, 16])]
     docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, starts ARRAY<INT>")
     for sections in (None, "starts"):
         got = defaultdict(list)
@@ -90,7 +90,7 @@ def test_section_tokens_sum_to_the_text(spark, vocabulary, rule):
             got[r.doc_id].append(r.n_tokens)
         whole = {r.doc_id: r.doc_tokens - 1 for r in pack_documents(docs, vocabulary).collect()}
         assert {i: sum(n) for i, n in got.items()} == whole
-        assert len(got[1]) == (3 if sections else 4) and got[2] == [0]
+        assert len(got[1]) == (3 if sections else 4) and got[2] == [0] and got[5] == [4, 1]
 
 
 def test_languages(spark):
