@@ -9,7 +9,7 @@ trained in numpy on a bounded sample of labelled texts.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -130,8 +130,9 @@ def training_windows(docs: DataFrame, usable: Column, per_language: int, windows
     return np.array([w for _, w in rows]).reshape(-1, WINDOW), [lang for lang, _ in rows]
 
 
-def identify_languages(docs: DataFrame, usable: Column | None = None, per_language: int = 800, windows: int = 4) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for every row of ``docs``.
+def identify_languages(docs: DataFrame, usable: Column | None = None, per_language: int = 800, windows: int = 4,
+                       carry: Sequence[str] = ()) -> DataFrame:
+    """``(doc_id, lang_pred, score)`` and the columns ``carry`` for every row of ``docs``.
 
     The network learns from at most about ``per_language`` texts of each value of ``lang``, from
     ``windows`` places of each text, and only from rows where ``usable`` holds. ``lang_pred`` is one of
@@ -164,7 +165,9 @@ def identify_languages(docs: DataFrame, usable: Column | None = None, per_langua
                     if len(held) == AT_ONCE:
                         judge()
             judge()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names), pa.array(scores)], ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names), pa.array(scores), *batch.columns[2:]],
+                                             ["doc_id", "lang_pred", "score", *carry])
 
-    return docs.select("doc_id", "text").mapInArrow(predict, T.StructType([
-        docs.schema["doc_id"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
+    return docs.select("doc_id", "text", *carry).mapInArrow(predict, T.StructType([
+        docs.schema["doc_id"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+        *(docs.schema[c] for c in carry)]))

@@ -28,13 +28,19 @@ def _as_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with text in one of the corpus's languages; texts without a letter go."""
-    known = identify_languages(docs).where(f"lang_pred <> '{UNKNOWN}'").select("doc_id").distinct()
-    return docs.join(known, "doc_id", "left_semi").select(docs.columns)
+    rows = docs.withColumn("_row", F.struct(*docs.columns))
+    return identify_languages(rows, carry=["_row"]).where(f"lang_pred <> '{UNKNOWN}'").select("_row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    return docs.join(near_duplicate_groups(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The first document of each group of near copies, and all rows without ``doc_id``.
+
+    Rows that repeat a ``doc_id`` are copies of one document; the one with the longest text stays.
+    """
+    first = near_duplicate_groups(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    longest = F.max(F.struct(F.length("text").alias("length"), F.struct(*docs.columns).alias("row")))
+    kept = docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(longest.alias("_longest")).select("_longest.row.*")
+    return kept.union(docs.where("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from bazaar.llm.packing import pack_documents
 from bazaar.llm.quality import binomial_tail, quality_verdicts
 from bazaar.llm.sharding import shard_assignments
 from bazaar.llm.tokens import count_section_tokens
+from corpus_pipeline import keep_known_languages, keep_one_of_near_duplicates
 
 SCHEMA = "doc_id LONG, text STRING, source STRING, lang STRING, size STRING, bytes STRING"
 
@@ -106,6 +107,20 @@ def test_languages(spark):
     assert identify_languages(unlabelled).first().lang_pred == "und"
 
 
+def test_stages_keep_rows_without_or_with_repeated_ids(spark):
+    rows = [(1, "one two three", "en"), (1, "12", "en"), (None, "four five six", "en"), (None, "four five six", None), (None, None, "en"), (2, "seven", "en"),
+            (2, "seven", "en"), (3, "One two three", "en")]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING")
+
+    def kept(stage):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        return Counter(map(tuple, found.collect()))
+
+    assert kept(keep_known_languages) == Counter(r for r in rows if r[1] not in (None, "12"))
+    assert kept(keep_one_of_near_duplicates) == Counter([rows[0], *rows[2:6]])
+
+
 def test_page_texts(spark):
     article = "<h1>Title</h1><p>First &amp; <b>bold</b>\n text<br>here.<div class='ad-box'>Buy this now</div><ul><li>One</li><li>Two</li></ul>"
     around = ("<html><head><title>No</title><script>var a='</p><p>x';</script></head><body class='comments-open'><nav><a href='>'>Menu</a></nav>"
