@@ -94,8 +94,9 @@ def solve_tilts(counts: DataFrame, targets: DataFrame, most: float) -> DataFrame
     return state.select("number", F.when(F.col("limit"), at_limit).otherwise(F.col("tilt") / F.col("scale")).alias("tilt"))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2) -> DataFrame:
-    """``(doc_id, source, size, source_size, target, rate, taken)`` for every row of ``docs``.
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2,
+                carry: Sequence[str] = ()) -> DataFrame:
+    """``(doc_id, source, size, source_size, target, rate, taken)`` and the columns ``carry`` for every row of ``docs``.
 
     ``size`` counts the words of ``text`` (null: 0) and ``taken`` the words that the mix takes of
     the row, repeats counted: whole copies, except that a source's last words may be part of one.
@@ -104,7 +105,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     source; rows without ``doc_id`` or with a repeated one are mixed like any other.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = stored(docs.select("doc_id", "source", size.alias("size"), F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")), "sizes")
+    sized = stored(docs.select("doc_id", "source", size.alias("size"), F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot"), *carry), "sizes")
     cells = sized.groupBy("source", "size", "slot").agg(F.count("*").alias("n"))
     targets = source_targets(cells.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size")), weights, share, most)
     targets = stored(targets, "targets")
@@ -129,17 +130,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     cells = (cells.withColumn("copies", copies(F.col("n"))).withColumn("lack", lack).withColumn("room", room)
              .withColumn("part", F.greatest(F.lit(0), F.abs("lack") - F.coalesce(F.sum("room").over(largest_first), F.lit(0)))))
 
-    place = F.row_number().over(Window.partitionBy("source", "size", "slot").orderBy("doc_id"))
+    place = F.row_number().over(Window.partitionBy("source", "size", "slot").orderBy("doc_id", *carry))
     rows = sized.withColumn("place", place).alias("d").join(
         cells.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")) & (F.col("d.size") == F.col("c.size"))
         & (F.col("d.slot") == F.col("c.slot"))).select("d.doc_id", "d.source", "d.size", "place", "source_size", "target",
-                                                       "units", "begun", "lack", "part")
+                                                       "units", "begun", "lack", "part", *carry)
     upto, own = copies(F.col("place") - 1), copies(F.col("place")) - copies(F.col("place") - 1)
     ahead = F.when(F.col("lack") > 0, F.col("size") * (most * (F.col("place") - 1) - upto)).otherwise(F.col("size") * upto)
     room = F.when(F.col("lack") > 0, F.col("size") * (most - own)).otherwise(F.col("size") * own)
     change = F.signum("lack").cast("long") * F.least(room, F.greatest(F.lit(0), F.col("part") - ahead))
     return rows.select("doc_id", "source", "size", "source_size", "target", (F.col("units") / UNIT).alias("rate"),
-                       (F.col("size") * own + change).cast("long").alias("taken"))
+                       (F.col("size") * own + change).cast("long").alias("taken"), *carry)
 
 
 def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
@@ -147,11 +148,11 @@ def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
 
     The last copy is cut to the words taken of it; documents of which nothing is taken are left out.
     """
-    plan = mix_sources(docs, **options).select("doc_id", "source", "size", "taken").distinct().select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")).where("_taken > 0")
-    times = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    plan = mix_sources(keyed, carry=["_row"], **options).select("_row", F.col("size").alias("_size"), F.col("taken").alias("_taken")).where("_taken > 0")
+    times = F.ceil(F.try_divide("_taken", "_size")).cast("int")
     left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
     cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})")), F.lit(1), left.cast("int")), " ")
     text = F.when(left < F.col("_size"), cut).otherwise(F.col("text"))
-    return (docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"])).withColumn("_copy", F.explode(F.sequence(F.lit(1), times)))
+    return (keyed.join(plan, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), times)))
             .withColumn("text", text).select(docs.columns))

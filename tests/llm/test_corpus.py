@@ -49,6 +49,12 @@ def test_mix_meets_targets(docs):
     assert mixed.agg(F.sum(F.size(F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")))).first()[0] == sum(taken.values())
 
 
+def test_mix_takes_rows_that_share_an_id_on_their_own(spark):
+    rows = [(i % 3 or None, f"w{i} " * (1 + i), "ab"[i % 2]) for i in range(60)]
+    mixed = Counter(r.text for r in mixed_documents(spark.createDataFrame(rows, "doc_id LONG, text STRING, source STRING")).collect())
+    assert max(mixed.values()) <= 2 and abs(sum(n * len(t.split()) for t, n in mixed.items()) - 1.5 * 1830) <= 60
+
+
 def test_packed_pieces_rebuild_the_documents(docs, vocabulary):
     from tokenizers import Tokenizer
 
