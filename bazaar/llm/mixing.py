@@ -146,13 +146,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
     """The documents of the mix: each row of ``docs`` as often as ``mix_sources`` takes it, with the same columns.
 
-    The last copy is cut to the words taken of it; documents of which nothing is taken are left out.
+    Only whole documents are taken: a part of a copy counts as one from half of the document on, so a
+    source misses its target by at most half a document.
     """
     keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
-    plan = mix_sources(keyed, carry=["_row"], **options).select("_row", F.col("size").alias("_size"), F.col("taken").alias("_taken")).where("_taken > 0")
-    times = F.ceil(F.try_divide("_taken", "_size")).cast("int")
-    left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})")), F.lit(1), left.cast("int")), " ")
-    text = F.when(left < F.col("_size"), cut).otherwise(F.col("text"))
-    return (keyed.join(plan, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), times)))
-            .withColumn("text", text).select(docs.columns))
+    times = F.round(F.try_divide("taken", "size")).cast("int")
+    plan = mix_sources(keyed, carry=["_row"], **options).select("_row", times.alias("_times")).where("_times > 0")
+    return keyed.join(plan, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)

@@ -46,7 +46,14 @@ def test_mix_meets_targets(docs):
     assert abs(sum(target.values()) - 1.5 * sum(size.values())) < 1e-6
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert mixed.agg(F.sum(F.size(F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")))).first()[0] == sum(taken.values())
+    words, largest = Counter(), Counter()
+    whole = {(r.doc_id, r.source, r.text) for r in docs.collect()}
+    for r in got:
+        largest[r.source] = max(largest[r.source], r.size)
+    for r in mixed.collect():
+        assert (r.doc_id, r.source, r.text) in whole
+        words[r.source] += len(r.text.split())
+    assert all(2 * abs(words[s] - taken[s]) <= largest[s] for s in size)
 
 
 def test_mix_takes_rows_that_share_an_id_on_their_own(spark):
