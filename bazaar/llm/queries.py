@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.llm.divergence import source_divergence
 from bazaar.llm.embeddings import near_duplicate_vectors
 from bazaar.llm.extraction import extract_main_text
+from bazaar.llm.filter_audit import audit_filter_orders
 from bazaar.llm.language import identify_languages
 from bazaar.llm.mixing import mix_sources
 from bazaar.llm.near_duplicates import near_duplicate_groups
@@ -79,3 +81,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of each document and whether the quality rules keep it."""
     return quality_verdicts(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def vocabulary_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the vocabularies of the sources of each language, and the terms that set a source apart."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each language, for every order in which they could run."""
+    return audit_filter_orders(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
