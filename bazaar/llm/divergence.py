@@ -29,6 +29,7 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SCALE, SMOOTHING = 1_000_000_000, 5
 TILE = 256
 PART = 1 << 18
+FILTER_WORDS = 1 << 20
 
 
 def block_chunks(words: Words, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,10 +56,12 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
                 lang, source = (batch.column(i).slice(at, len(words.first) - 1).dictionary_encode() for i in (0, 1))
                 group = np.asarray(lang.indices).astype(np.int64) * len(source.dictionary) + np.asarray(source.indices)
                 word, n, texts = block_chunks(words, group)
+                row = np.searchsorted(words.first, word, side="right") - 1
+                alike = np.argsort(group[row], kind="stable")  # rows of one group after each other compress well
+                word, n, texts, row = word[alike], n[alike], texts[alike], pa.array(row[alike])
                 # Words and the gaps between them as one array over the bytes of the block; the words are every second item.
                 edges = np.stack([words.starts, words.ends], 1).ravel()
                 pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(words.data)))
-                row = pa.array(np.searchsorted(words.first, word, side="right") - 1)
                 yield pa.RecordBatch.from_arrays(
                     [lang.dictionary.take(lang.indices.take(row)), source.dictionary.take(source.indices.take(row)),
                      pieces.take(pa.array(2 * word)).cast(pa.string()), pa.array(n), pa.array(texts)], names)
@@ -74,13 +77,27 @@ def chunk_terms(chunks: DataFrame) -> DataFrame:
     return chunks.select("chunk").distinct().select("chunk", F.explode(terms).alias("term")).groupBy("chunk", "term").agg(F.count("*").alias("times"))
 
 
+def perhaps_in(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` are not in ``wanted``, and with all others.
+
+    The hashes of the wanted keys set bits in a table of at most ``FILTER_WORDS`` rows, whatever their number, so
+    that every task can hold it and rows that nothing wants are dropped before a shuffle.
+    """
+    code = F.xxhash64(*keys)
+    word = F.pmod(code, F.lit(FILTER_WORDS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(code, 40), F.lit(64)).cast("int"))
+    known = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return rows.join(F.broadcast(known), word == F.col("_word")).where(F.col("_bits").bitwiseAND(bit) != 0).select(rows.columns)
+
+
 def kept_terms(docs: DataFrame, found: DataFrame, terms: DataFrame, least: int) -> DataFrame:
     """``(lang, term)`` for the terms that at least ``least`` documents of the language hold."""
     bounds = stored(found.groupBy("lang", "term").agg(F.sum("low").alias("low"), F.sum("high").alias("high")).where(F.col("high") >= least), "terms")
     open_terms = bounds.where(F.col("low") < least)
     wanted = stored(open_terms.select("lang", "term").join(terms.select("chunk", "term"), "term"), "chunks")
-    held = (docs.withColumn("row", F.monotonically_increasing_id())  # before the chunks are dealt out to rows of their own
-            .select("lang", "row", F.explode(F.array_distinct(F.split("text", SPACE))).alias("chunk")).join(wanted, ["lang", "chunk"]).select("lang", "term", "row").distinct())
+    chunks = (docs.withColumn("row", F.monotonically_increasing_id())  # before the chunks are dealt out to rows of their own
+              .select("lang", "row", F.explode(F.array_distinct(F.split("text", SPACE))).alias("chunk")))
+    held = perhaps_in(chunks, wanted, "lang", "chunk").join(wanted, ["lang", "chunk"]).select("lang", "term", "row").distinct()
     exact = held.groupBy("lang", "term").agg(F.count("*").alias("docs")).where(F.col("docs") >= least)
     return bounds.where(F.col("low") >= least).select("lang", "term").union(exact.select("lang", "term"))
 
