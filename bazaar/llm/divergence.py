@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.llm.tables import stored
+from bazaar.llm.tables import perhaps_in, stored
 from bazaar.llm.words import Words, scramble, word_blocks
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -29,7 +29,6 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SCALE, SMOOTHING = 1_000_000_000, 5
 TILE = 256
 PART = 1 << 18
-FILTER_WORDS = 1 << 20
 
 
 def block_chunks(words: Words, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,19 +76,6 @@ def chunk_terms(chunks: DataFrame) -> DataFrame:
     return chunks.select("chunk").distinct().select("chunk", F.explode(terms).alias("term")).groupBy("chunk", "term").agg(F.count("*").alias("times"))
 
 
-def perhaps_in(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` without most of those whose ``keys`` are not in ``wanted``, and with all others.
-
-    The hashes of the wanted keys set bits in a table of at most ``FILTER_WORDS`` rows, whatever their number, so
-    that every task can hold it and rows that nothing wants are dropped before a shuffle.
-    """
-    code = F.xxhash64(*keys)
-    word = F.pmod(code, F.lit(FILTER_WORDS)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(code, 40), F.lit(64)).cast("int"))
-    known = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
-    return rows.join(F.broadcast(known), word == F.col("_word")).where(F.col("_bits").bitwiseAND(bit) != 0).select(rows.columns)
-
-
 def kept_terms(docs: DataFrame, found: DataFrame, terms: DataFrame, least: int) -> DataFrame:
     """``(lang, term)`` for the terms that at least ``least`` documents of the language hold."""
     bounds = stored(found.groupBy("lang", "term").agg(F.sum("low").alias("low"), F.sum("high").alias("high")).where(F.col("high") >= least), "terms")

@@ -18,6 +18,7 @@ from bazaar.llm.packing import pack_documents
 from bazaar.llm.quality import quality_verdicts
 from bazaar.llm.sharding import shard_assignments
 from bazaar.llm.substrings import remove_repeated_passages
+from bazaar.llm.suffixes import remove_repeated_bytes
 from bazaar.llm.tables import read_table
 from bazaar.llm.tokens import count_section_tokens
 
@@ -91,3 +92,9 @@ def vocabulary_divergence(spark: SparkSession, folder: str) -> DataFrame:
 def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove in each language, for every order in which they could run."""
     return audit_filter_orders(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that an earlier one has, as a hash."""
+    return remove_repeated_bytes(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

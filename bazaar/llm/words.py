@@ -57,6 +57,13 @@ def prefix_sums(codes: np.ndarray, base: int) -> np.ndarray:
     return sums
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, code: np.ndarray = _BYTE_CODE) -> np.ndarray:
+    """A hash of the bytes of each run."""
+    sums = prefix_sums(code[data], _BASE)
+    back = powers(inverse(_BASE), len(data) + 1)
+    return scramble((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+
 class Words:
     """The words of a block of texts.
 
@@ -82,9 +89,7 @@ class Words:
 
     def byte_runs(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A hash of the bytes of each run."""
-        sums = prefix_sums(self._code[self.data], _BASE)
-        back = powers(inverse(_BASE), len(self.data) + 1)
-        return scramble((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+        return byte_hashes(self.data, starts, ends, self._code)
 
     @property
     def hashes(self) -> np.ndarray:
@@ -106,8 +111,8 @@ class Words:
         return starts[starts + length <= text_end]
 
 
-def word_blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[tuple[int, Words]]:
-    """Blocks of consecutive texts as ``(index of the first text, Words)``; a null text has no words.
+def text_blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Blocks of consecutive texts as ``(index of the first text, bytes, offsets)``; a null text has no bytes.
 
     A block has about ``BLOCK_BYTES`` bytes, or one longer text.
     """
@@ -122,5 +127,11 @@ def word_blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Itera
     at = 0
     while at < len(texts):
         upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, side="right")) - 1)
-        yield at, Words(data[offsets[at] : offsets[upto]], offsets[at : upto + 1] - offsets[at], lower)
+        yield at, data[offsets[at] : offsets[upto]], offsets[at : upto + 1] - offsets[at]
         at = upto
+
+
+def word_blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[tuple[int, Words]]:
+    """The blocks of ``text_blocks`` as ``(index of the first text, Words)``."""
+    for at, data, offsets in text_blocks(texts):
+        yield at, Words(data, offsets, lower)
