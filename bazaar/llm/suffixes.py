@@ -4,6 +4,7 @@ Sorting the suffix at every byte would multiply the corpus by fifty, so suffixes
 itself says so: every window of ``length`` bytes holds an anchor, the 16-byte sequence with the smallest hash
 in it. Windows in a row with the same anchor make a stretch, and equal windows lie in stretches with equal anchors.
 
+* A text that an earlier document has in full is left out at once.
 * Stretches that are equal throughout are copies; every document but the first loses them whole.
 * Where stretches with one anchor differ, their suffixes from the anchor on (and what stands before it, read
   backwards) are sorted. Tasks sort their own ones and exchange them as front-coded runs: how much a string shares with
@@ -239,6 +240,14 @@ def stretch_bytes(keyed: DataFrame, wanted: DataFrame, length: int) -> DataFrame
         [keyed.schema["doc_id"], *(wanted.schema[c] for c in columns), T.StructField("bytes", T.BinaryType())]))
 
 
+def whole_copies(keyed: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, text_id, size)`` of the texts of at least ``length`` bytes that an earlier document has in full."""
+    texts = stored(keyed.select("doc_id", "text_id", F.octet_length("text").alias("size"), F.unhex(F.sha2("text", 256)).alias("digest"))
+                   .where(F.col("size") >= length), "texts")
+    holders = texts.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last")
+    return texts.join(holders, "digest").where("doc_id > holder").select("doc_id", "text_id", "size")
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     """``docs`` without the bytes covered by a string of ``length`` bytes that also starts in a document of smaller id.
 
@@ -250,7 +259,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     docs = docs.drop("n_bytes", "n_removed", "spans", "kept", "text_id").withColumn("text_id", F.hash("text"))
     id_type = docs.schema["doc_id"].dataType
-    keyed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text_id", "text")
+    key = ["doc_id", "text_id"]
+    keyed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(*key, "text")
+    copied = stored(whole_copies(keyed, length), "copies")
+    keyed = perhaps_in(keyed, copied, *key, rest=True).union(perhaps_in(keyed, copied, *key).join(copied, key, "left_anti"))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -280,8 +292,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     covers = found.join(first.select("bytes_id", F.col("doc_id").alias("holder")), "bytes_id")
     copies = covers.where(F.col("doc_id") > holder).select("doc_id", "text_id", "start", (F.col("windows") + (length - 1)).cast("int").alias("size"))
     own = covers.where(F.col("doc_id") == holder).join(held, "bytes_id").select("doc_id", "text_id", (F.col("start") + F.col("shift")).alias("start"), "size")
-    cuts = copies.union(own).groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("_cuts"))
-    return without_bytes(docs.join(cuts, ["doc_id", "text_id"], "left").select(*docs.columns, "_cuts").drop("text_id"))
+    cuts = copies.union(own).union(copied.select(*key, F.lit(0).alias("start"), "size"))
+    cuts = stored(cuts.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("_cuts")), "cuts")
+    columns = [*docs.drop("text_id").columns, "_cuts"]
+    whole = perhaps_in(docs, cuts, *key, rest=True).withColumn("_cuts", F.lit(None).cast(cuts.schema["_cuts"].dataType))
+    return without_bytes(whole.select(columns).union(perhaps_in(docs, cuts, *key).join(cuts, key, "left").select(columns)))
 
 
 def without_bytes(docs: DataFrame) -> DataFrame:

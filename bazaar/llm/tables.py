@@ -25,8 +25,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def perhaps_in(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` without most of those whose ``keys`` are not in ``wanted``, and with all others.
+def perhaps_in(rows: DataFrame, wanted: DataFrame, *keys: str, rest: bool = False) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` are not in ``wanted``, and with all others; with ``rest``, those left out.
 
     The hashes of the wanted keys set bits in a table of at most ``FILTER_WORDS`` rows, whatever their number, so
     that every task can hold it and rows that nothing wants are dropped before a shuffle.
@@ -35,4 +35,7 @@ def perhaps_in(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     word = F.pmod(code, F.lit(FILTER_WORDS)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(code, 40), F.lit(64)).cast("int"))
     known = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
-    return rows.join(F.broadcast(known), word == F.col("_word")).where(F.col("_bits").bitwiseAND(bit) != 0).select(rows.columns)
+    held = F.col("_bits").bitwiseAND(bit) != 0
+    if rest:
+        return rows.join(F.broadcast(known), word == F.col("_word"), "left").where(~F.coalesce(held, F.lit(False))).select(rows.columns)
+    return rows.join(F.broadcast(known), word == F.col("_word")).where(held).select(rows.columns)
