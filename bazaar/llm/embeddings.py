@@ -61,18 +61,17 @@ def unit_vectors(rows: pa.Array) -> list[np.ndarray | None]:
 
 
 def distinct_vectors(vectors: DataFrame) -> DataFrame:
-    """``(vec_id, size, vector_key, vector)`` of every usable vector; the key is equal for equal vectors."""
+    """``(vec_id, size, vector_key, vector)`` of every row; the key is equal for equal vectors, and null for unusable ones and rows without id."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = unit_vectors(batch.column(1))
-            keep = [i for i, u in enumerate(units) if u is not None]
-            raw = [units[i].tobytes() for i in keep]
+            named = batch.column(0).is_valid().to_pylist()
+            raw = [u.tobytes() if u is not None and known else None for u, known in zip(unit_vectors(batch.column(1)), named, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(keep, pa.int64())), pa.array([len(units[i]) for i in keep], pa.int32()),
-                 pa.array([hashlib.blake2b(r, digest_size=16).digest() for r in raw], pa.binary()), pa.array(raw, pa.binary())],
+                [batch.column(0), pa.array([r and len(r) // 8 for r in raw], pa.int32()),
+                 pa.array([r and hashlib.blake2b(r, digest_size=16).digest() for r in raw], pa.binary()), pa.array(raw, pa.binary())],
                 ["vec_id", "size", "vector_key", "vector"])
 
-    return vectors.where("vec_id IS NOT NULL").select("vec_id", "embedding").mapInArrow(read, T.StructType([
+    return vectors.select("vec_id", "embedding").mapInArrow(read, T.StructType([
         vectors.schema["vec_id"], T.StructField("size", T.IntegerType()), T.StructField("vector_key", T.BinaryType()),
         T.StructField("vector", T.BinaryType())]))
 
@@ -167,7 +166,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, recall: flo
     zero or hold a null or non-finite component link with nothing, nor do vectors of different length or
     rows without ``vec_id``. Rows that repeat an id count as separate vectors in ``n_links``.
     """
-    usable = stored(distinct_vectors(vectors), "vectors")
+    every = stored(distinct_vectors(vectors), "vectors")
+    usable = every.where("vector_key IS NOT NULL")
     single = stored(usable.groupBy("vector_key", "size").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"),
                                                              F.first("vector").alias("vector")), "vectors")
     bits, tables = bucket_plan(single.count(), cosine, recall)
@@ -194,7 +194,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95, recall: flo
                          "vector_key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                          F.coalesce("component", "vec_id").alias("component_id")), "classes")
     by_row = usable.select("vec_id", "vector_key").join(classes, "vector_key").select("vec_id", "n_links", "component_id")
-    rest = vectors.select("vec_id").join(by_row.select("vec_id"), "vec_id", "left_anti").select(
+    rest = every.where("vector_key IS NULL").select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return by_row.union(rest).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 

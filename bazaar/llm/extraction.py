@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from math import log
 
@@ -24,9 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TAG = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+# Never goes back over what it has read: a comment, tag or quoted value without an end reaches to the end of the page.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+MARKED = re.compile(r"""(?<![\w-])(?:role\s*=\s*["']?main|itemprop\s*=\s*["']?articleBody)(?![\w-])""", re.I)
 UNSEEN = re.compile(r"""hidden=(?!false)|aria-hidden=true|style=(?:.*[;\s])?display\s*:\s*none""", re.I | re.S)
 SPACE = re.compile(r"\s+")
 
@@ -47,10 +50,13 @@ FURNITURE = {"ad", "ads", "advert", "advertisement", "aside", "banner", "breadcr
              "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "discussion", "disqus", "footer", "form", "hidden", "masthead",
              "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies",
              "search", "select", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "toolbar"}
-# Names that mark the main text.
-MAIN = {"article", "main", "articlebody"}
+# The name of every element that marks the main text: ``<article>``, ``<main>``, ``role=main`` and ``itemprop=articleBody``.
+# Classes and ids do not, since ``main-menu`` or ``article-list`` are no main text.
+MAIN = {"*main text*"}
 # Elements that begin the main part of a page.
-HEADS = {"h1", *MAIN}
+HEADS = ("h1", *MAIN)
+# Elements below this level stand beside each other, as in browsers.
+DEEPEST = 512
 
 PRIOR = 1000.0
 FEW = 50.0
@@ -63,7 +69,7 @@ WORD_SCORE = "word"
 
 def features(tag: str, attributes: str) -> frozenset[str]:
     """The names an element goes by: its tag and the parts of its class, id and role."""
-    found = {tag}
+    found = {tag, *MAIN} if tag in ("article", "main") or MARKED.search(attributes or "") else {tag}
     if attributes and tag not in ("html", "body"):
         for groups in NAMES.findall(attributes):
             for name in "".join(groups).lower().split():
@@ -87,8 +93,9 @@ def read_page(page: str) -> list[Part]:
     if not furniture:
         return parts
     words = np.cumsum([0, *(len(text.split()) for text, _, _ in parts)])
+    heads = {name: np.cumsum([0, *(name in around for _, around, _ in parts)]) for name in HEADS}
     wrappers = {at for at, outer, start, end in furniture if 2 * (words[end] - words[start]) > words[-1]
-                and any((around - outer) & HEADS for _, around, _ in parts[start:end])}
+                and any(name not in outer and inside[end] > inside[start] for name, inside in heads.items())}
     return read_parts(page, wrappers)[0] if wrappers else parts
 
 
@@ -100,11 +107,13 @@ def read_parts(page: str, wrappers: set[int]) -> tuple[list[Part], list[tuple[in
     found: list[Part] = []
     furniture: list[tuple[int, frozenset[str], int, int]] = []
     open_tags: list[tuple[str, frozenset[str], int, int]] = [("", frozenset(), 0, 0)]
+    unclosed: Counter[str] = Counter()
     at, low = 0, ""
 
     def close(depth: int) -> None:
         for i in range(depth, len(open_tags)):
-            _, around, position, start = open_tags[i]
+            name, around, position, start = open_tags[i]
+            unclosed[name] -= 1
             outer = open_tags[i - 1][1]
             if (around - outer) & FURNITURE:
                 furniture.append((position, outer, start, len(found)))
@@ -121,7 +130,7 @@ def read_parts(page: str, wrappers: set[int]) -> tuple[list[Part], list[tuple[in
         if not name:
             continue
         if tag[1]:
-            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == name), 0)
+            depth = next(i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == name) if unclosed[name] else 0
             found.append(("", open_tags[-1][1], name in BLOCKS))
             if depth:
                 close(depth)
@@ -132,11 +141,14 @@ def read_parts(page: str, wrappers: set[int]) -> tuple[list[Part], list[tuple[in
                 at = len(page) if end < 0 else end
             if name in BLOCKS and open_tags[-1][0] == "p" or name in SELF_ENDING and open_tags[-1][0] == name:
                 close(len(open_tags) - 1)
+            elif len(open_tags) > DEEPEST:
+                close(DEEPEST)
             names = features(name, tag[3])
             around = open_tags[-1][1] | (names - FURNITURE if tag.start() in wrappers else names)
             found.append((" " if name == "br" else "", around, name in BLOCKS))
             if name not in VOID:
                 open_tags.append((name, around, tag.start(), len(found)))
+                unclosed[name] += 1
     close(1)
     return found, furniture
 
@@ -156,8 +168,8 @@ def page_counts(page: str) -> dict[str, list[int]]:
     return counts
 
 
-def learn_scores(pages: DataFrame, sample: int = 2000, names: int = 5000) -> dict[str, float]:
-    """Scores by name, from about ``sample`` pages chosen by a hash of their ids and the ``names`` most frequent names."""
+def learn_scores(pages: DataFrame, sample: int = 2000, words: int = 20) -> dict[str, float]:
+    """Scores by name, from about ``sample`` pages chosen by a hash of their ids, for all names around at least ``words`` words in them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(n, *c) for page in batch.column(0).to_pylist() for n, c in page_counts(page).items()]
@@ -168,7 +180,7 @@ def learn_scores(pages: DataFrame, sample: int = 2000, names: int = 5000) -> dic
     chosen = pages.where(F.col("html").isNotNull() & (F.xxhash64("page_id", F.lit(9)).cast("double") / 2.0**64 + 0.5 < share))
     counts = (chosen.select("html").mapInArrow(count, "name string, outside long, inside long").groupBy("name")
               .agg(F.sum("outside").alias("outside"), F.sum("inside").alias("inside"))
-              .orderBy((F.col("outside") + F.col("inside")).desc(), "name").limit(names).collect())
+              .where(F.col("outside") + F.col("inside") >= words).collect())
     return scores_from({r["name"]: (r["outside"], r["inside"]) for r in counts})
 
 

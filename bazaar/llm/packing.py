@@ -105,33 +105,42 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 1024, end_id:
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, done = Coder(vocabulary), TaskContext.get().partitionId() << 40
-        held: list[np.ndarray] = []
+        rests: list[np.ndarray] = []  # what a document leaves over once it has filled whole sequences
         keys: list[pa.Array] = []
+        sizes: list[int] = []
+
+        def rows(doc: pa.Array, start: np.ndarray, raw: list[bytes], size: np.ndarray, sequence: np.ndarray, offset: np.ndarray) -> pa.RecordBatch:
+            lengths = np.array([len(x) // 4 for x in raw], np.int64)
+            return pa.RecordBatch.from_arrays([doc, *map(pa.array, (start, lengths)), pa.array(raw, pa.binary()), *map(pa.array, (size, sequence, offset))], names)
 
         def packed() -> Iterator[pa.RecordBatch]:
-            nonlocal done, held, keys
-            counts = np.array([len(x) for x in held], np.int64)
-            p, ids = pack_group(counts, length), pa.chunked_array(keys).combine_chunks()
-            for at in range(0, len(p["doc"]), 4096):
-                doc, start, size, sequence, offset = (x[at : at + 4096] for x in p.values())
-                raw = [held[d][s : s + n].tobytes() for d, s, n in zip(doc, start, size, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(doc)), pa.array(start), pa.array(size), pa.array(raw, pa.binary()), pa.array(counts[doc]),
-                     pa.array(sequence + done), pa.array(offset)], names)
+            nonlocal done
+            counts, total, ids = np.array([len(x) for x in rests]), np.array(sizes), pa.concat_arrays(keys)
+            p = pack_group(counts, length)
+            for at in range(0, len(p["doc"]), GROUP):
+                doc, start, size, sequence, offset = (x[at : at + GROUP] for x in p.values())
+                raw = [rests[d][s : s + n].tobytes() for d, s, n in zip(doc, start, size, strict=True)]
+                yield rows(ids.take(pa.array(doc)), (total - counts)[doc] + start, raw, total[doc], sequence + done, offset)
             done += int(p["sequence"].max()) + 1
-            held, keys = [], []
+            for held in (rests, keys, sizes):
+                held.clear()
 
         for batch in batches:
-            at = 0
-            for text in texts_of(batch.column(1)):
-                held.append(np.append(coder.encode(text), end_id).astype("<u4"))
-                at += 1
-                if len(held) == GROUP:
-                    keys.append(batch.column(0).slice(0, at))
+            for i, text in enumerate(texts_of(batch.column(1))):
+                ids = np.append(coder.encode(text), end_id).astype("<u4")
+                key, full = batch.column(0).take(pa.array([i])), len(ids) // length
+                for at in range(0, full, GROUP):
+                    start = np.arange(at, min(at + GROUP, full))
+                    raw = [ids[s * length : (s + 1) * length].tobytes() for s in start]
+                    yield rows(key.take(pa.array(np.zeros(len(start), np.int64))), start * length, raw, np.full(len(start), len(ids)), start + done, np.zeros(len(start), np.int64))
+                done += full
+                if len(ids) % length:
+                    rests.append(ids[full * length :].copy())
+                    keys.append(key)
+                    sizes.append(len(ids))
+                if len(rests) == GROUP:
                     yield from packed()
-                    batch, at = batch.slice(at), 0
-            keys.append(batch.column(0).slice(0, at))
-        if held:
+        if rests:
             yield from packed()
 
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]

@@ -65,32 +65,33 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     those two names are replaced. A text that loses nothing stays as it is, byte for byte, and the
     others keep the line breaks and indentation of what remains (see ``text_without``). Runs are
     compared as they stand in the input. A null text becomes an empty one. A row without ``doc_id`` is left whole and takes nothing from
-    others; rows that repeat a ``doc_id`` are taken as copies of one document, so they
-    keep what only they share.
+    others; rows that repeat a ``doc_id`` keep what only they share.
     """
-    docs = docs.drop("n_words", "n_removed")
+    docs = docs.drop("n_words", "n_removed", "text_id")
     id_type = docs.schema["doc_id"].dataType
-    keyed = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    key = ["doc_id", "text_id"]  # tells apart the texts that share an id
+    docs = docs.withColumn("text_id", F.hash("text"))
+    keyed = docs.where("doc_id IS NOT NULL").select(*key, "text")
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, words in word_blocks(batch.column(1)):
+            for at, words in word_blocks(batch.column(2)):
                 found = anchored_runs(words, length)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found["anchor"]), pa.array(found["around"]), batch.column(0).take(pa.array(found["text"] + at)),
+                    [pa.array(found["anchor"]), pa.array(found["around"]), *(batch.column(i).take(pa.array(found["text"] + at)) for i in (0, 1)),
                      pa.array(found["start"].astype(np.int32)), pa.array(found["windows"].astype(np.int32))],
-                    ["anchor", "around", "doc_id", "start", "windows"])
+                    ["anchor", "around", *key, "start", "windows"])
 
     occurrences = stored(keyed.mapInArrow(seeds, T.StructType([
         T.StructField("anchor", T.LongType()), T.StructField("around", T.LongType()), T.StructField("doc_id", id_type),
-        T.StructField("start", T.IntegerType()), T.StructField("windows", T.IntegerType())])), "anchors")
+        T.StructField("text_id", T.IntegerType()), T.StructField("start", T.IntegerType()), T.StructField("windows", T.IntegerType())])), "anchors")
     shared = occurrences.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     # Read back from a table, the anchors leave Spark free to split the occurrences of a very common one.
     shared = stored(shared.where("low < high").select("anchor"), "anchors")
     occurrences = stored(occurrences.join(shared, "anchor"), "seeds")
 
     passages = occurrences.groupBy("anchor", "around").agg(
-        F.min(F.struct("doc_id", "start", "windows")).alias("at")).select("anchor", "around", "at.*")
+        F.min(F.struct(*key, "start", "windows")).alias("at")).select("anchor", "around", "at.*")
     varied = passages.groupBy("anchor").agg(F.min("around").alias("low"), F.max("around").alias("high"))
     passages = stored(passages.join(varied.select("anchor", (F.col("low") < F.col("high")).alias("varied")), "anchor"),
                       "passages")
@@ -98,17 +99,18 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     first = F.col("first.doc_id")
     covers = (occurrences.join(passages.select("anchor", "around", F.struct("doc_id").alias("first")), ["anchor", "around"]))
-    copies = covers.where(F.col("doc_id") > first).select("doc_id", "start", (F.col("windows") + (length - 1)).alias("size"))
-    parts = (covers.where(F.col("doc_id") == first).select("anchor", "around", "doc_id", "start")
+    copies = covers.where(F.col("doc_id") > first).select(*key, "start", (F.col("windows") + (length - 1)).alias("size"))
+    parts = (covers.where(F.col("doc_id") == first).select("anchor", "around", *key, "start")
              .join(owned, ["anchor", "around"])
-             .select("doc_id", (F.col("start") + F.col("shift")).alias("start"), "size"))
-    cuts = copies.union(parts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("_cuts"))
-    return _without(docs.join(cuts, "doc_id", "left").select(*docs.columns, "_cuts"), docs)
+             .select(*key, (F.col("start") + F.col("shift")).alias("start"), "size"))
+    cuts = copies.union(parts).groupBy(key).agg(F.collect_list(F.struct("start", "size")).alias("_cuts"))
+    like = docs.drop("text_id")
+    return _without(docs.join(cuts, key, "left").select(*like.columns, "_cuts"), like)
 
 
 def _first_holders(keyed: DataFrame, passages: DataFrame, length: int, id_type: T.DataType) -> DataFrame:
     """For each surrounding of an anchor the runs in it that an earlier document holds: shift and size in words."""
-    wanted = passages.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "around", "start", "windows")).alias("spans"))
+    wanted = passages.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("anchor", "around", "start", "windows")).alias("spans"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +130,7 @@ def _first_holders(keyed: DataFrame, passages: DataFrame, length: int, id_type:
                      pa.array(shift.astype(np.int32)), pa.array(words.runs(begin, begin + length).view(np.int64))],
                     ["anchor", "around", "doc_id", "shift", "run"])
 
-    runs = keyed.join(wanted, "doc_id").select("doc_id", "text", "spans").mapInArrow(extend, T.StructType([
+    runs = keyed.join(wanted, ["doc_id", "text_id"]).select("doc_id", "text", "spans").mapInArrow(extend, T.StructType([
         T.StructField("anchor", T.LongType()), T.StructField("around", T.LongType()), T.StructField("doc_id", id_type),
         T.StructField("shift", T.IntegerType()), T.StructField("run", T.LongType())]))
     runs = stored(runs, "runs")

@@ -8,6 +8,7 @@ token belongs to: the counts of a document's sections sum to its own.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from pyspark.sql import types as T
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The token that no vocabulary file lists; its id follows those of the file.
 END_OF_TEXT = "<|endoftext|>"
+# Unicode's white space, in runs that are too long for the splitting pattern's look ahead.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 class Coder:
@@ -40,6 +43,15 @@ class Coder:
             self.lengths[number] = len(token)
 
     def encode(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The last space before a word belongs to the word.
+            end = run.end() - (run.end() < len(text) and not text.startswith(END_OF_TEXT, run.end()))
+            parts += [self._plain(text[at : run.start()]), np.array(self.coding._encode_single_piece(text[run.start() : end]), np.uint32)]
+            at = end
+        return np.concatenate([*parts, self._plain(text[at:])]) if parts else self._plain(text)
+
+    def _plain(self, text: str) -> np.ndarray:
         return self.coding.encode_to_numpy(text, allowed_special="all")
 
 

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from bazaar.llm.extraction import extract_main_text
+from bazaar.llm.extraction import extract_main_text, main_text, scores_from
 from bazaar.llm.language import identify_languages
 from bazaar.llm.mixing import mix_sources, mixed_documents
 from bazaar.llm.packing import pack_documents
 from bazaar.llm.quality import binomial_tail, quality_verdicts
 from bazaar.llm.sharding import shard_assignments
-from bazaar.llm.tokens import count_section_tokens
+from bazaar.llm.tokens import Coder, count_section_tokens
 from corpus_pipeline import keep_known_languages, keep_one_of_near_duplicates
 
 SCHEMA = "doc_id LONG, text STRING, source STRING, lang STRING, size STRING, bytes STRING"
@@ -158,6 +159,33 @@ def test_page_texts_inside_wrappers(spark):
     assert got[50] == "B\n\nFirst\n\nSecond" and got[100] == "A\n\nText of the page\n\nWhat it means for us all"
 
 
+def test_page_texts_are_not_taken_from_menus(spark):
+    page = "<html><body><ul class='{0}' id='{0}'><li><a href='/'>Home</a></li><li><a href='/a'>All pages</a></li></ul><div><h1>Title</h1><p>Text of the page, not short</p></div></body></html>"
+    marks = ["<div role='main'>", "<div itemprop=articleBody>", "<main>"]
+    rows = [(i, "u", page.format(name)) for i, name in enumerate(("main-menu", "main-nav", "article-list"))]
+    rows += [(10 + i, "u", f"<nav>Menu</nav>{mark}<p>Marked text</p></{mark[1:].split()[0].strip('>')}><p>After it</p>") for i, mark in enumerate(marks)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()}
+    assert all("Title\n\nText of the page, not short" in got[i] for i in range(3)), got
+    assert {got[10 + i] for i in range(3)} == {"Marked text"}
+
+
+@pytest.mark.parametrize("unclosed", ["<div ", "<a href='x", '<p class="a">', "<form><b ", "<i>", "</x>", '<div class="c{}">', "<!-- ", "<"])
+def test_broken_pages_are_read_in_one_pass(unclosed):
+    page = "<p>Start of the text</p>" + "".join(unclosed.format(i) for i in range(1_000_000 // len(unclosed)))
+    began = time.monotonic()
+    assert main_text(page, scores_from({})).startswith("Start of the text")
+    assert time.monotonic() - began < 20
+
+
+def test_long_white_space_is_encoded(vocabulary):
+    from tokenizers import Tokenizer
+
+    whole, coder = Tokenizer.from_file(vocabulary.replace(".tiktoken", ".json")), Coder(vocabulary)
+    for space in (" " * 1_000_000, "\n" * 1_000_000, " \n\t\u3000" * 5000):
+        for text in (f"a{space}b c", f"a{space}", f"{space}<|endoftext|>{space}, x", f"a {space}1{space}\n"):
+            assert coder.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_quality_rules_certify_only_with_enough_labels(spark):
     good = [(i, " ".join(f"w{i * k % 9973}" for k in range(1, 80)), "en") for i in range(1, 3001)]
     bad = [(i, " ".join(f"w{i * k % 9973}#" for k in range(1, 80)), lang) for i in range(5000, 5010) for lang in ("en", None)]

@@ -106,6 +106,19 @@ def test_similar_vectors_match_all_pairs(spark):
         assert (r.n_links, r.component_id) == (len(cos.get(r.vec_id, ())), want.get(r.vec_id, r.vec_id))
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    passage = "one two three four five six"
+    rows = [(1, passage, None), (2, f"{passage} seven", None), (2, "a b c d e f g h", None), (3, "a b c d e f", None)]
+    got = remove_repeated_passages(spark.createDataFrame(rows, DOCS), 5).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, passage), (2, "a b c d e f g h"), (2, "seven"), (3, "")]
+
+
+def test_vectors_that_share_an_id_all_come_back(spark):
+    rows = [(1, [1.0, 0.0]), (1, None), (2, [1.0, 0.0]), (None, [1.0, 0.0]), (None, None)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<DOUBLE>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in got) == [(0, 0, 0), (0, 0, 0), (1, 0, 1), (1, 1, 1), (2, 1, 1)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert near_duplicate_groups(docs).count() == 0 and remove_repeated_passages(docs).count() == 0
