@@ -18,6 +18,9 @@ from bazaar.llm.queries import vocabulary
 from bazaar.llm.substrings import remove_repeated_passages
 from bazaar.llm.tables import read_table, stored
 
+SURE = 0.5
+TELLING = 50
+
 
 def _as_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """Changed texts with the columns of ``docs``, their length counted anew."""
@@ -27,9 +30,16 @@ def _as_documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with text in one of the corpus's languages; texts without a letter go."""
+    """Documents in one of the corpus's languages, with a missing ``lang`` filled in by the prediction.
+
+    Texts without a letter go, and so do those of ``TELLING`` characters or more for which no language has a mean
+    probability of ``SURE``. Shorter texts say too little to be turned away.
+    """
     rows = docs.withColumn("_row", F.struct(*docs.columns))
-    return identify_languages(rows, carry=["_row"]).where(f"lang_pred <> '{UNKNOWN}'").select("_row.*")
+    sure = (F.col("score") >= SURE) | (F.length("_row.text") < TELLING)
+    found = identify_languages(rows, carry=["_row"]).where((F.col("lang_pred") != UNKNOWN) & sure)
+    filled = F.coalesce("_row.lang", "lang_pred").alias("lang")
+    return found.select(*(filled if c == "lang" else F.col("_row")[c].alias(c) for c in docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
