@@ -131,10 +131,19 @@ def test_stages_keep_rows_without_or_with_repeated_ids(spark):
         assert found.columns == docs.columns
         return Counter(map(tuple, found.collect()))
 
-    assert kept(keep_known_languages) == Counter(r for r in rows if r[1] not in (None, "12"))
+    assert kept(keep_known_languages) == Counter((*r[:2], "en") for r in rows if r[1] not in (None, "12"))
     assert kept(keep_one_of_near_duplicates) == Counter([rows[0], *rows[2:6]])
 
 
+def test_language_stage_uses_the_prediction(spark):
+    words = {"xx": "kato birdo domo granda bela suno", "yy": "zwrk schnitz pfropf krach stumpf", "zz": "ñandú año señal niño caña", "ww": "ghlm qorv wuxa jyph hixt"}
+    rows = [(i, " ".join(text.split()[(i + k * k) % 5] for k in range(30)), lang) for i in range(150) for lang, text in words.items()]
+    rows += [(900, "birdo domo granda kato " * 9, None), (901, "人人生而自由，在尊严和权利上一律平等。" * 9, None), (902, "krach", None)]
+    found = keep_known_languages(spark, spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING"), "").collect()
+    assert {r.doc_id: r.lang for r in found if r.doc_id >= 900}[900] == "xx" and {r.doc_id for r in found if r.doc_id >= 900} == {900, 902}
+    assert Counter(map(tuple, found)) >= Counter(rows[:600])
+
+
 def test_page_texts(spark):
     article = "<h1>Title</h1><p>First &amp; <b>bold</b>\n text<br>here.<div class='ad-box'>Buy this now</div><ul><li>One</li><li>Two</li></ul>"
     around = ("<html><head><title>No</title><script>var a='</p><p>x';</script></head><body class='comments-open'><nav><a href='>'>Menu</a></nav>"
