@@ -171,6 +171,14 @@ def gold_dim_branches(spark, folder):
     return star_of(spark, folder).view("dim_branches")
 
 
+def gold_dim_product_history(spark, folder):
+    """Every price version of each product with its category and the dates on which it was valid, from the published view."""
+    warehouse = Warehouse(spark, new_workspace(spark, "history"), fresh=True)
+    warehouse.replay(RawTables(spark, folder), ["store_products", "category_ref"])
+    warehouse.publish(product_history=True)
+    return spark.table("gold.dim_product_history")
+
+
 def gold_fact_sales(spark, folder):
     return star_of(spark, folder).view("fact_sales")
 

@@ -101,14 +101,25 @@ class Silver:
         """``(run_id, batch)`` of the committed loads of one table, oldest first."""
         return [(e[RUN_COL], e["batch_name"]) for e in self.log.committed(name)]
 
+    def visible_runs(self, name: str) -> list[str]:
+        """The runs whose rows make up a table: every committed one of sales, the last one of other tables."""
+        runs = self._committed_runs(name)
+        return sorted({r for r, _ in runs}) if name == "store_sales" else [r for r, _ in runs[-1:]]
+
+    def make_readable(self) -> None:
+        """Give tables and a log that were never written an empty file, so that they can be read by path."""
+        for spec in SOURCES:
+            empty = self.spark.createDataFrame([], StructType.fromDDL(stored_ddl(spec.name)))
+            empty.write.mode("ignore").parquet(f"{self.table_path(spec.name)}/{RUN_COL}=none")
+        self.spark.createDataFrame([], self.log.schema).write.mode("ignore").parquet(self.log.path)
+
     def table(self, name: str, with_audit: bool = False) -> DataFrame:
         """The visible rows of one silver table: the last committed run, or every committed sales run."""
         schema = StructType.fromDDL(f"{stored_ddl(name)}, {RUN_COL} STRING")
-        runs = self._committed_runs(name)
-        if not runs:
+        visible = self.visible_runs(name)
+        if not visible:
             df = self.spark.createDataFrame([], schema)
         else:
-            visible = sorted({r for r, _ in runs}) if name == "store_sales" else [runs[-1][0]]
             df = self.spark.read.schema(schema).parquet(self.table_path(name)).where(F.col(RUN_COL).isin(visible))
         cols = silver_columns(name) + [BATCH_COL]
         if with_audit:

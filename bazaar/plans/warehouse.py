@@ -4,20 +4,20 @@
 ``gold`` namespaces:
 
 * bronze and silver tables are external Parquet tables partitioned by load
-  attempt or run; only committed partitions are added to the catalog, so a
-  query by name sees exactly what the load logs have committed;
+  attempt or run; only committed partitions are in the catalog, so a
+  query by name sees exactly what the load logs had committed at the last
+  ``publish()`` or ``load()``;
 * the two load logs are plain external tables;
-* ``gold.dim_branches`` and ``gold.fact_sales`` are views over silver.
-  The customer and product dimensions carry dense surrogate keys; those are
-  numbered once per publish by the distributed numbering job and written
-  next to the warehouse, and the views read that snapshot. ``Warehouse.load()``
-  publishes after every load, so gold reflects the current silver state.
+* the gold objects are views that pick the committed runs from the silver load
+  log when they are read (``gold_views``), so they always show the current
+  silver state, whoever loaded it.
+
+Publishing again changes tables in place: a reader finds every name at any time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +27,12 @@ from ..sources.ingest import ATTEMPT_COL, Bronze
 from ..sources.logs import raise_failures
 from ..sources.specs import ARRIVAL_COL, BATCH_COL, BRONZE_LOG_DDL, SILVER_LOG_DDL, SOURCES
 from ..sources.tables import RawTables
+from .gold_views import HISTORY_VIEW, gold_view_sql
 from .pipeline import RUN_COL, LoadResult, Silver, stored_ddl
 from .star import Star
 
 LAYERS = ("bronze", "silver", "gold")
-GOLD_VIEWS = ("dim_customers", "dim_products", "dim_branches", "fact_sales")
+ROOT_PROPERTY = "warehouse.root"
 
 
 def _quote(value: str) -> str:
@@ -106,48 +107,61 @@ class Warehouse:
     # ---------------------------------------------------------------- catalog
     def _external_table(self, qualified: str, ddl: str, location: str, partition: str | None = None,
                         visible: list[str] = ()) -> None:
+        """Create a table over ``location``, or bring the one of this warehouse up to date without dropping it."""
         sql = self.spark.sql
-        sql(f"DROP TABLE IF EXISTS {qualified}")
-        part = f"PARTITIONED BY ({partition})" if partition else ""
-        cols = f"{ddl}, {partition} STRING" if partition else ddl
-        sql(f"CREATE TABLE {qualified} ({cols}) USING parquet {part} LOCATION {_quote(location)}")
-        if partition and visible:
-            specs = " ".join(f"PARTITION ({partition}={_quote(v)})" for v in visible)
-            sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {specs}")
-
-    def publish(self) -> DataFrame:
-        """Register all layers by name; returns the published objects (layer, name, kind)."""
+        if not self._is_published(qualified):
+            sql(f"DROP TABLE IF EXISTS {qualified}")
+            cols = f"{ddl}, {partition} STRING" if partition else ddl
+            sql(f"CREATE TABLE {qualified} ({cols}) USING parquet {f'PARTITIONED BY ({partition})' if partition else ''} "
+                f"LOCATION {_quote(location)} TBLPROPERTIES ({_quote(ROOT_PROPERTY)} = {_quote(self.root)})")
+        if partition:
+            known = {row[0].split("=", 1)[1] for row in sql(f"SHOW PARTITIONS {qualified}").collect()}
+            for change, values in (("ADD IF NOT EXISTS", sorted(set(visible) - known)), ("DROP IF EXISTS", sorted(known - set(visible)))):
+                specs = [f"PARTITION ({partition}={_quote(v)})" for v in values]
+                if specs:
+                    sql(f"ALTER TABLE {qualified} {change} {(' ' if change.startswith('ADD') else ', ').join(specs)}")
+        sql(f"REFRESH TABLE {qualified}")
+
+    def _is_published(self, qualified: str) -> bool:
+        """Whether the catalog has this table of this warehouse."""
+        if not self.spark.catalog.tableExists(qualified):
+            return False
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect())
+        return properties.get(ROOT_PROPERTY) == self.root
+
+    def publish(self, product_history: bool = False) -> DataFrame:
+        """Register all layers by name; returns the published objects (layer, name, kind).
+
+        With ``product_history`` there is a fifth gold view, ``dim_product_history``: every price version of each product
+        with its category and the dates on which it was valid, numbered in order. It stays when this warehouse is published again.
+        """
         for layer in LAYERS:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
         for spec in SOURCES:
             self._external_table(f"bronze.{spec.name}", spec.bronze_ddl, self.bronze.table_path(spec.name),
                                  ATTEMPT_COL, self.bronze.committed_attempts(spec.name))
-            runs = self.silver._committed_runs(spec.name)
-            visible = sorted({r for r, _ in runs}) if spec.name == "store_sales" else [runs[-1][0]] if runs else []
-            self._external_table(f"silver.{spec.name}", stored_ddl(spec.name), self.silver.table_path(spec.name),
-                                 RUN_COL, visible)
+            self._publish_silver(spec.name)
         self._external_table("bronze.load_log", BRONZE_LOG_DDL, self.bronze.log.path)
         self._external_table("silver.load_log", SILVER_LOG_DDL, self.silver.log.path)
-        self._publish_gold()
+        self._publish_gold(product_history)
         return self.published()
 
-    def _publish_gold(self) -> None:
-        star = self.star()
-        snap = f"{self.root}/gold/snapshot-{uuid.uuid4().hex[:12]}"
-        star.customers.write.parquet(f"{snap}/dim_customers")
-        star.products.write.parquet(f"{snap}/dim_products")
-        sql = self.spark.sql
-        for dim in ("dim_customers", "dim_products"):
-            sql(f"CREATE OR REPLACE VIEW gold.{dim} AS SELECT * FROM parquet.`{snap}/{dim}`")
-        sql("""CREATE OR REPLACE VIEW gold.dim_branches AS
-               SELECT branch_id AS branch_key, branch_name, city, open_date FROM silver.store_branches""")
-        sql("""CREATE OR REPLACE VIEW gold.fact_sales AS
-               SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key, s.sls_store_id AS branch_key,
-                      s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
-                      s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
-               FROM silver.store_sales s
-               LEFT JOIN gold.dim_products p ON upper(rtrim(s.sls_prd_key)) = upper(rtrim(p.product_number))
-               LEFT JOIN gold.dim_customers c ON s.sls_cust_id = c.customer_id""")
+    def _publish_silver(self, name: str) -> None:
+        self._external_table(f"silver.{name}", stored_ddl(name), self.silver.table_path(name), RUN_COL, self.silver.visible_runs(name))
+
+    def refresh_sales(self) -> None:
+        """Show newly promoted sales in ``silver.store_sales`` too, if this warehouse is published."""
+        if self._is_published("silver.store_sales"):
+            self._publish_silver("store_sales")
+
+    def _publish_gold(self, product_history: bool) -> None:
+        self.silver.make_readable()
+        queries = gold_view_sql(self.root)
+        if not product_history and not self._is_published(f"gold.{HISTORY_VIEW}"):
+            self.spark.sql(f"DROP VIEW IF EXISTS gold.{HISTORY_VIEW}")
+            del queries[HISTORY_VIEW]
+        for name, query in queries.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW gold.{name} TBLPROPERTIES ({_quote(ROOT_PROPERTY)} = {_quote(self.root)}) AS {query}")
 
     def published(self) -> DataFrame:
         """The catalog's objects in the three layers: (layer, name, kind)."""

@@ -49,7 +49,7 @@ def promote_sales_on_arrival(spark: SparkSession, root: str, checkpoint: str, av
 
     The silver load log decides what is pending, so a drop is promoted once whether a batch run or the
     stream gets to it, and a stream that is stopped at any point and restarted neither skips nor repeats
-    one. A failed promotion ends the query; the drop stays pending for the restart. Batch loads of sales
+    one. The gold views of a published warehouse show the drop at once. A failed promotion ends the query; the drop stays pending for the restart. Batch loads of sales
     and the stream must not run at the same time.
     """
     loads = (spark.readStream.schema(BRONZE_LOG_DDL).parquet(f"{root}/bronze/load_log")
@@ -57,7 +57,9 @@ def promote_sales_on_arrival(spark: SparkSession, root: str, checkpoint: str, av
 
     def promote(arrived: DataFrame, _: int) -> None:
         if not arrived.isEmpty():
-            Warehouse(spark, root).silver.load(tables=["store_sales"])
+            warehouse = Warehouse(spark, root)
+            warehouse.silver.load(tables=["store_sales"])
+            warehouse.refresh_sales()
 
     writer = loads.writeStream.foreachBatch(promote).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
