@@ -114,24 +114,34 @@ def product_date_range(star: Star) -> DataFrame:
 
 
 # ------------------------------------------------------------ measures
-def _distinct(col: str, name: str, approx: bool) -> Column:
-    if approx:
-        return F.approx_count_distinct(col, 0.01).cast("double").alias(name)
-    return F.count_distinct(col).alias(name)
+def distinct_orders(approx: bool = False) -> Column:
+    count = F.approx_count_distinct("sls_ord_num", 0.01) if approx else F.count_distinct("sls_ord_num")
+    return count.cast("double" if approx else "bigint").alias("total_orders")
+
+
+def buyers(star: Star, sales: DataFrame, *by: str) -> DataFrame:
+    """The distinct ``customer_ref`` of each group of ``sales``: ids that exist as customers.
+
+    Lines are reduced to distinct ids before any of them is looked up.
+    """
+    ids = star.silver.customer_ids().select(F.col("cst_id").alias("customer_ref"))
+    return sales.select(*by, F.col("sls_cust_id").alias("customer_ref")).distinct().join(ids, "customer_ref")
 
 
 def sales_measures(star: Star, approx: bool = False) -> DataFrame:
-    """Headline measures over all lines; ``approx`` uses HyperLogLog++ for the distinct counts."""
-    return star.lines().agg(
+    """Headline measures over all lines; ``approx`` estimates the number of orders with HyperLogLog++."""
+    totals = star.silver.sales.agg(
         F.sum("sls_sales").alias("total_sales"), F.sum("sls_quantity").alias("total_quantity"),
-        iavg("sls_price").alias("avg_price"), F.count("sls_ord_num").alias("total_order_lines"),
-        _distinct("sls_ord_num", "total_orders", approx), _distinct("customer_ref", "total_customers", approx))
+        iavg("sls_price").alias("avg_price"), F.count("sls_ord_num").alias("total_order_lines"), distinct_orders(approx))
+    return _one_row(totals, buyers(star, star.silver.sales).agg(
+        F.count("*").cast("double" if approx else "bigint").alias("total_customers")))
 
 
 def _one_row(*parts: DataFrame) -> DataFrame:
     """Combine one-row aggregates side by side without a cross join (union, then max)."""
     cols = [c for p in parts for c in p.columns]
-    rows = [p.select(*[F.col(c) if c in p.columns else F.lit(None).cast("bigint").alias(c) for c in cols])
+    kinds = {f.name: f.dataType for p in parts for f in p.schema.fields}
+    rows = [p.select(*[F.col(c) if c in p.columns else F.lit(None).cast(kinds[c]).alias(c) for c in cols])
             for p in parts]
     stacked = rows[0]
     for r in rows[1:]:
@@ -214,35 +224,44 @@ def revenue_by_region(star: Star) -> DataFrame:
 
 
 # ------------------------------------------------------------ change over time
-def _monthly_aggs(approx: bool = False) -> list[Column]:
-    return [F.sum("sls_sales").alias("total_sales"), F.sum("sls_quantity").alias("total_quantity"),
-            _distinct("sls_ord_num", "total_orders", approx), _distinct("customer_ref", "total_customers", approx)]
+def _by_month(star: Star, approx: bool = False, total: bool = False) -> DataFrame:
+    """``(month, total_sales, total_quantity, total_orders, total_customers)`` of dated lines, one row per month.
 
-
-def _dated_lines(star: Star) -> DataFrame:
-    return star.lines().where(F.col("sls_order_dt").isNotNull())
+    With ``total`` there is another row without a month, whose distinct counts are recomputed. Subtotals are taken
+    over sums and distinct pairs, so no sales line is copied for them or looked up.
+    """
+    lines = star.silver.sales.where(F.col("sls_order_dt").isNotNull()).withColumn("month", month_start("sls_order_dt"))
+    who, sums = buyers(star, lines, "month"), [F.sum("sls_sales").alias("total_sales"), F.sum("sls_quantity").alias("total_quantity")]
+    if total:
+        sums = lines.groupBy("month").agg(*sums).rollup("month").agg(F.sum("total_sales").alias("total_sales"), F.sum("total_quantity").alias("total_quantity"))
+        orders = lines.select("month", "sls_ord_num").distinct().rollup("month").agg(distinct_orders())
+        parts = [sums, orders, who.rollup("month").agg(F.count_distinct("customer_ref").alias("total_customers"))]
+    else:
+        parts = [lines.groupBy("month").agg(*sums, distinct_orders(approx)),
+                 who.groupBy("month").agg(F.count("*").cast("double" if approx else "bigint").alias("total_customers"))]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    columns = ("total_sales", "total_quantity", "total_orders", "total_customers")
+    return stacked.groupBy("month").agg(*(F.max(c).alias(c) for c in columns)).fillna(0, ["total_orders", "total_customers"])
 
 
 def monthly_trend(star: Star, approx: bool = False) -> DataFrame:
-    f = _dated_lines(star)
-    return (f.groupBy(F.year("sls_order_dt").cast("bigint").alias("order_year"),
-                      F.month("sls_order_dt").cast("bigint").alias("order_month"))
-            .agg(*_monthly_aggs(approx)).orderBy("order_year", "order_month"))
+    rows = _by_month(star, approx)
+    return (rows.select(F.year("month").cast("bigint").alias("order_year"), F.month("month").cast("bigint").alias("order_month"), *rows.columns[1:])
+            .orderBy("order_year", "order_month"))
 
 
 def monthly_rollup(star: Star) -> DataFrame:
     """Monthly measures plus a ``Total`` row whose distinct counts are recomputed over all months."""
-    f = _dated_lines(star).withColumn("_m", month_start("sls_order_dt"))
-    r = f.rollup("_m").agg(*_monthly_aggs(), F.grouping("_m").alias("_total"))
-    label = F.when(F.col("_total") == 1, F.lit("Total")).otherwise(F.date_format("_m", "yyyy-MM-dd"))
-    return r.orderBy("_total", "_m").select(label.alias("order_date"), "total_sales", "total_quantity",
-                                            "total_orders", "total_customers")
+    rows = _by_month(star, total=True)
+    label = F.coalesce(F.date_format("month", "yyyy-MM-dd"), F.lit("Total"))
+    return rows.orderBy(F.col("month").asc_nulls_last()).select(label.alias("order_date"), *rows.columns[1:])
 
 
 def monthly_labelled(star: Star) -> DataFrame:
-    f = _dated_lines(star)
-    return (f.groupBy(F.date_format("sls_order_dt", "yyyy-MMM").alias("order_date")).agg(*_monthly_aggs())
-            .orderBy("order_date"))
+    rows = _by_month(star)
+    return rows.select(F.date_format("month", "yyyy-MMM").alias("order_date"), *rows.columns[1:]).orderBy("order_date")
 
 
 def cumulative_sales(star: Star) -> DataFrame:
@@ -368,8 +387,11 @@ def customer_segment(spend: Column, lifespan: Column) -> Column:
 
 def customer_segments(star: Star) -> DataFrame:
     """Customers per segment over all lines (undated included); the NULL customer is segmented, not counted."""
-    per_cust = star.lines().groupBy("customer_ref").agg(
+    per_id = star.silver.sales.groupBy("sls_cust_id").agg(
         F.sum("sls_sales").alias("spend"), F.min("sls_order_dt").alias("_first"), F.max("sls_order_dt").alias("_last"))
+    ids = star.silver.customer_ids().select(F.col("cst_id").alias("customer_ref"))
+    per_cust = per_id.join(ids, F.col("sls_cust_id") == F.col("customer_ref"), "left").groupBy("customer_ref").agg(
+        F.sum("spend").alias("spend"), F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     seg = customer_segment(F.col("spend"), months("_first", "_last"))
     return (per_cust.groupBy(seg.alias("customer_segment")).agg(F.count("customer_ref").alias("total_customers"))
             .orderBy(_desc("total_customers"), _asc("customer_segment")))
@@ -408,9 +430,14 @@ def bottom_products(star: Star, n: int = 5) -> DataFrame:
 
 
 def top_products_ranked(star: Star, n: int = 5) -> DataFrame:
-    """Dense rank by revenue over per-product totals (aggregated rows only); ties add rows."""
-    rank = F.dense_rank().over(Window.orderBy(_desc("total_sales"))).cast("bigint")
-    return (_product_totals(star).withColumn("product_rank", rank).where(F.col("product_rank") <= n)
+    """Dense rank by revenue; ties add rows.
+
+    The ``n`` highest totals are found first and numbered; products are then looked up among those ``n`` rows.
+    """
+    totals = _product_totals(star)
+    highest = totals.select(F.col("total_sales").alias("_total")).distinct().orderBy(_desc("_total")).limit(n)
+    ranks = highest.withColumn("product_rank", F.row_number().over(Window.orderBy(_desc("_total"))).cast("bigint"))
+    return (totals.join(F.broadcast(ranks), F.col("total_sales").eqNullSafe(F.col("_total"))).drop("_total")
             .orderBy("product_rank", _asc("product_key")))
 
 
@@ -430,7 +457,9 @@ def top_customers(star: Star, n: int = 10) -> DataFrame:
 
 def least_active_customers(star: Star, n: int = 5) -> DataFrame:
     """Customers with the fewest distinct orders; lines with no known customer form one NULL group."""
-    per = star.lines().groupBy("customer_ref").agg(F.count_distinct("sls_ord_num").alias("total_orders"))
+    orders = star.silver.sales.select("sls_cust_id", "sls_ord_num").distinct()
+    ids = star.silver.customer_ids().select(F.col("cst_id").alias("customer_ref"))
+    per = orders.join(ids, F.col("sls_cust_id") == F.col("customer_ref"), "left").groupBy("customer_ref").agg(distinct_orders())
     names = star.customers.select("customer_id", "customer_key", "first_name", "last_name")
     rows = per.join(names, F.col("customer_ref") == F.col("customer_id"), "left").select(
         "customer_key", "first_name", "last_name", "total_orders")

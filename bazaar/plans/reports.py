@@ -33,20 +33,24 @@ def product_segment(sales) -> F.Column:
 def report_customers(star: Star, as_of: dt.date) -> DataFrame:
     """Per buying customer with a known birth date: orders, spend, age group, segment, recency.
 
-    Lines are aggregated per existing customer id first; the numbered
-    dimension is joined to those per-customer rows only.
+    Lines are aggregated per customer id first, and to distinct pairs of customer and product for
+    the count of known products; the dimensions are joined to those rows only.
     """
     ref = as_date(as_of)
-    lines = star.lines(products=True).where(F.col("sls_order_dt").isNotNull() & F.col("customer_ref").isNotNull())
-    per = lines.groupBy("customer_ref").agg(
+    lines = star.silver.sales.where(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
+    known = (lines.select("sls_cust_id", match_key("sls_prd_key").alias("product_ref")).distinct()
+             .join(star.silver.current_product_numbers(), "product_ref", "left_semi")
+             .groupBy("sls_cust_id").agg(F.count("*").alias("_products")))
+    per = lines.groupBy("sls_cust_id").agg(
         F.count_distinct("sls_ord_num").alias("total_orders"), F.sum("sls_sales").alias("total_sales"),
-        F.sum("sls_quantity").alias("total_quantity"), F.count_distinct("product_ref").alias("total_products"),
+        F.sum("sls_quantity").alias("total_quantity"),
         F.min("sls_order_dt").alias("_first"), F.max("sls_order_dt").alias("last_order_date"))
+    per = per.join(known, "sls_cust_id", "left").withColumn("total_products", F.coalesce("_products", F.lit(0).cast("bigint")))
     c = star.customers.where(F.col("birthdate").isNotNull()).select(
         "customer_id", "customer_key", "customer_number",
         F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit("")))
         .alias("customer_name"), years("birthdate", ref).alias("age"))
-    per = per.join(c, F.col("customer_ref") == F.col("customer_id"), "inner")
+    per = per.join(c, F.col("sls_cust_id") == F.col("customer_id"), "inner")
     per = per.withColumn("lifespan", months("_first", "last_order_date"))
     sales = F.col("total_sales")
     return per.select(
