@@ -3,8 +3,8 @@
 ``publish()`` registers every layer under the ``bronze``, ``silver`` and
 ``gold`` namespaces:
 
-* bronze and silver tables are external Parquet tables partitioned by load
-  attempt or run; only committed partitions are in the catalog, so a
+* bronze tables are external Parquet tables partitioned by drop and load
+  attempt, silver ones by run; only committed partitions are in the catalog, so a
   query by name sees exactly what the load logs had committed at the last
   ``publish()`` or ``load()``;
 * the two load logs are plain external tables;
@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import utc_now
-from ..sources.ingest import ATTEMPT_COL, Bronze
-from ..sources.logs import raise_failures
+from ..sources.ingest import ATTEMPT_COL, DROP_COL, Bronze, partition_values
 from ..sources.specs import ARRIVAL_COL, BATCH_COL, BRONZE_LOG_DDL, SILVER_LOG_DDL, SOURCES
 from ..sources.tables import RawTables
 from .gold_views import HISTORY_VIEW, gold_view_sql
@@ -56,9 +55,9 @@ class Warehouse:
     def replay(self, raw: RawTables, tables: list[str] | None = None, one_at_a_time: bool = True) -> None:
         """Load a tagged raw history through bronze and silver, drop by drop in arrival order.
 
-        With ``one_at_a_time`` each drop is promoted to silver as it lands
-        (the monthly routine); otherwise all drops land first and one
-        silver run catches up on all of them. Raises ``LoadFailed`` after the
+        Each raw table is read once and written split by drop; the drops then become visible one after the other.
+        With ``one_at_a_time`` each drop is promoted to silver as it becomes visible
+        (the monthly routine); otherwise one silver run catches up on all of them. Raises ``LoadFailed`` after the
         drop in which a feed failed.
         """
         names = tables or [s.name for s in SOURCES]
@@ -71,9 +70,10 @@ class Warehouse:
             d = drops.setdefault(b, {"arrival": a, "feeds": {}})
             d["arrival"] = min(d["arrival"], a)
             d["feeds"][t] = a
+        landed = [event for name in names for event in self.bronze.land_history(
+            name, raw[name], {b: d["feeds"][name] for b, d in drops.items() if name in d["feeds"]})]
         for batch, d in sorted(drops.items(), key=lambda kv: kv[1]["arrival"]):
-            raise_failures([self.bronze.import_tagged(name, raw[name].where(F.col(BATCH_COL) == batch), batch, arrival)
-                            for name, arrival in d["feeds"].items()])
+            self.bronze.commit_landed([event for event in landed if event["batch_name"] == batch])
             if one_at_a_time:
                 self.silver.load(now=d["arrival"], tables=names)
         if not one_at_a_time and drops:
@@ -105,21 +105,26 @@ class Warehouse:
         return Star(self.silver.snapshot())
 
     # ---------------------------------------------------------------- catalog
-    def _external_table(self, qualified: str, ddl: str, location: str, partition: str | None = None,
-                        visible: list[str] = ()) -> None:
-        """Create a table over ``location``, or bring the one of this warehouse up to date without dropping it."""
+    def _external_table(self, qualified: str, ddl: str, location: str, visible: list[dict[str, str]] | None = None) -> None:
+        """Create a table over ``location``, or bring the one of this warehouse up to date without dropping it.
+
+        A partitioned table shows the partitions in ``visible``.
+        """
         sql = self.spark.sql
+        columns = [DROP_COL, ATTEMPT_COL] if qualified.startswith("bronze.") else [RUN_COL]
         if not self._is_published(qualified):
             sql(f"DROP TABLE IF EXISTS {qualified}")
-            cols = f"{ddl}, {partition} STRING" if partition else ddl
-            sql(f"CREATE TABLE {qualified} ({cols}) USING parquet {f'PARTITIONED BY ({partition})' if partition else ''} "
+            parts = "" if visible is None else f"PARTITIONED BY ({', '.join(columns)})"
+            cols = ddl if visible is None else ", ".join([ddl, *(f"{c} STRING" for c in columns)])
+            sql(f"CREATE TABLE {qualified} ({cols}) USING parquet {parts} "
                 f"LOCATION {_quote(location)} TBLPROPERTIES ({_quote(ROOT_PROPERTY)} = {_quote(self.root)})")
-        if partition:
-            known = {row[0].split("=", 1)[1] for row in sql(f"SHOW PARTITIONS {qualified}").collect()}
-            for change, values in (("ADD IF NOT EXISTS", sorted(set(visible) - known)), ("DROP IF EXISTS", sorted(known - set(visible)))):
-                specs = [f"PARTITION ({partition}={_quote(v)})" for v in values]
+        if visible is not None:
+            known = [partition_values(row[0]) for row in sql(f"SHOW PARTITIONS {qualified}").collect()]
+            for change, between, specs in (("ADD IF NOT EXISTS", " ", [v for v in visible if v not in known]),
+                                           ("DROP IF EXISTS", ", ", [v for v in known if v not in visible])):
                 if specs:
-                    sql(f"ALTER TABLE {qualified} {change} {(' ' if change.startswith('ADD') else ', ').join(specs)}")
+                    parts = (", ".join(f"{c}={_quote(spec[c])}" for c in columns) for spec in specs)
+                    sql(f"ALTER TABLE {qualified} {change} {between.join(f'PARTITION ({part})' for part in parts)}")
         sql(f"REFRESH TABLE {qualified}")
 
     def _is_published(self, qualified: str) -> bool:
@@ -138,8 +143,9 @@ class Warehouse:
         for layer in LAYERS:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
         for spec in SOURCES:
+            attempts = self.bronze.committed_attempts(spec.name)
             self._external_table(f"bronze.{spec.name}", spec.bronze_ddl, self.bronze.table_path(spec.name),
-                                 ATTEMPT_COL, self.bronze.committed_attempts(spec.name))
+                                 [{DROP_COL: drop, ATTEMPT_COL: attempt} for attempt, drop in attempts.items()])
             self._publish_silver(spec.name)
         self._external_table("bronze.load_log", BRONZE_LOG_DDL, self.bronze.log.path)
         self._external_table("silver.load_log", SILVER_LOG_DDL, self.silver.log.path)
@@ -147,7 +153,8 @@ class Warehouse:
         return self.published()
 
     def _publish_silver(self, name: str) -> None:
-        self._external_table(f"silver.{name}", stored_ddl(name), self.silver.table_path(name), RUN_COL, self.silver.visible_runs(name))
+        self._external_table(f"silver.{name}", stored_ddl(name), self.silver.table_path(name),
+                             [{RUN_COL: run} for run in self.silver.visible_runs(name)])
 
     def refresh_sales(self) -> None:
         """Show newly promoted sales in ``silver.store_sales`` too, if this warehouse is published."""

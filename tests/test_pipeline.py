@@ -276,3 +276,27 @@ def test_discontinued_products_leave_the_dimension_if_source_ends_are_kept(spark
         wh.bronze.import_tagged("store_products", spark.createDataFrame(back, ddl), "two", later)
         wh.silver.load(tables=["store_products"])
         assert sorted(r.product_id for r in wh.star().product_attributes.collect()) == [2, 3]
+
+
+def test_replay_writes_each_raw_table_once_split_by_drop(spark, tmp_path, monkeypatch):
+    ddl, days = BY_NAME["store_branches"].bronze_ddl, [dt.datetime(2025, m, 1) for m in (10, 11, 12)]
+    names = ["first: a/b", "zweite é", "third"]
+    rows = [(i, f"branch {i}", "Cairo", None, names[i % 3], days[i % 3]) for i in range(9)]
+    spark.createDataFrame(rows, ddl).write.parquet(str(tmp_path / "raw/store_branches.parquet"))
+    wh, written = Warehouse(spark, str(tmp_path / "wh"), fresh=True), []
+    land = Bronze.land_history
+    monkeypatch.setattr(Bronze, "land_history", lambda self, name, *rest: written.append(name) or land(self, name, *rest))
+    for _ in range(2):  # a second replay finds everything committed
+        wh.replay(RawTables(spark, str(tmp_path / "raw")), ["store_branches"])
+    assert written == ["store_branches"] * 2 and len(list((tmp_path / "wh/bronze/store_branches").glob("drop_name=*/attempt_id=*"))) == 3
+    assert sorted(map(tuple, wh.bronze.table("store_branches").collect()), key=str) == sorted(rows, key=str)
+    assert [r.branch_id for r in wh.bronze.table("store_branches", [names[0]]).orderBy("branch_id").collect()] == [0, 3, 6]
+    assert {(e["batch_name"], e["row_affected"]) for e in wh.bronze.log.committed()} == {(n, 3) for n in names}
+    # A drop that comes alone lies beside the others.
+    extra = spark.createDataFrame([(99, "new", "Giza", None, names[0] + "?", days[0])], ddl)
+    assert wh.bronze.import_tagged("store_branches", extra, names[0] + "?", days[0]).row_affected == 1
+    wh.publish()
+    assert spark.table("bronze.store_branches").where(F.col("drop_name") == F.col("dwh_batch_name")).count() == 10
+    wh.bronze.withdraw(names[1])
+    wh.publish()
+    assert spark.table("bronze.store_branches").count() == 7
