@@ -5,9 +5,8 @@ smaller) aggregate to a dimension, then aggregate again by the dimension
 attribute. Sums, counts, minima and maxima decompose, so lines are grouped
 by the raw lookup key (product number, customer id, branch id) with
 map-side partial aggregation and never join a dimension line by line.
-Distinct counts per customer or product use ``Star.lines()``, whose
-existence-checked business keys group exactly like the surrogate keys;
-numbered dimensions are joined only to aggregated rows, and only by jobs
+Distinct customers are counted over distinct pairs with the raw id, which are
+looked up afterwards and group exactly like the surrogate keys; numbered dimensions are joined only to aggregated rows, and only by jobs
 that output a surrogate key. Windows (running totals, ranks, year over
 year) only ever see aggregated rows - one per month, branch or product.
 
