@@ -14,9 +14,11 @@ both sketches hold estimate the Jaccard similarity.
    members, the pivots, are compared with the rest, which usually connects it.
    Documents with several lists in common meet in one of them.
 4. The union sketch rejects most wrong pairs; the full sets decide about the others.
-5. What the pivots left unconnected in long lists is compared on full sets with everything
-   the lists join it to, tile by tile, so that a task has a bounded number of documents
-   and reports links instead of pairs.
+5. Documents that the pivots left unconnected in long lists are listed anew, under the rarest
+   shingles of their full sets. Texts that only fill in the same template have enough shingles of
+   their own and drop out. The others are compared on full sets with everything these lists join
+   them to, tile by tile, so that a task has a bounded number of documents and reports links
+   instead of pairs.
 """
 
 from __future__ import annotations
@@ -61,8 +63,11 @@ def shingle_sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[bounds[i] : bounds[i + 1]]) if n[i] >= shingle else short[i : i + (n[i] > 0)]
 
 
-def sketches(docs: DataFrame, shingle: int, size: int) -> DataFrame:
-    """``(doc_id, n_shingles, set_id, sketch)``; ``set_id`` is equal for equal sets and null for empty ones."""
+def sketches(docs: DataFrame, shingle: int, size: int | None) -> DataFrame:
+    """``(doc_id, n_shingles, set_id, sketch)``; ``set_id`` is equal for equal sets and null for empty ones.
+
+    Without ``size`` the sketch is the whole set.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,18 +87,18 @@ def sketches(docs: DataFrame, shingle: int, size: int) -> DataFrame:
         T.StructField("sketch", T.ArrayType(T.LongType()))]))
 
 
-def inverted_lists(sets: DataFrame, size: int, percent: int) -> DataFrame:
+def inverted_lists(sets: DataFrame, size: int | None, percent: int) -> DataFrame:
     """``(value, doc_id, n_shingles, members, listed)``: each document under its rarest sketch values, ``listed``.
 
     Two sets of the wanted similarity that have a sketch overlap of ``t`` out of ``m`` values
-    share one of the ``m - t + 1`` rarest values of each.
+    share one of the ``m - t + 1`` rarest values of each. ``size`` is that of the sketches, None for whole sets.
     """
-    least = shared_values(size, percent)
     listed = sets.select(F.explode("sketch").alias("value"), "doc_id", "n_shingles")
     common = listed.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
-    held = F.least("n_shingles", F.lit(size))
     # A set with a partner whose union fits the sketch shares `percent` of its values with it.
-    overlap = F.when(F.col("n_shingles") * 100 <= size * percent, F.ceil(F.col("n_shingles") * percent / 100)).otherwise(least)
+    overlap = F.ceil(F.col("n_shingles") * percent / 100)
+    if size is not None:
+        overlap = F.when(F.col("n_shingles") * 100 <= size * percent, overlap).otherwise(shared_values(size, percent))
     places = F.col("n_common") - overlap + 1  # the values without a second holder are the rarest and take the first places
     by_doc = (listed.join(common, "value").groupBy("doc_id", "n_shingles")
               .agg(F.array_sort(F.collect_list(F.struct("members", "value"))).alias("values"))
@@ -161,17 +166,23 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int
             .applyInArrow(confirm, pairs.select("a", "b").schema))
 
 
+def spread_lists(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(doc_id, component, first)`` for the lists with documents of several components; ``first`` is a list's smallest id."""
+    placed = lists.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    spread = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.min("doc_id").alias("first")).where("low < high")
+    return placed.join(spread.select("value", "first"), "value").select("doc_id", "component", "first").distinct()
+
+
 def unconnected_pairs(lists: DataFrame, labels: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links between documents of long lists that are in different components so far.
 
     Lists that share documents make up a cluster. Each pair in question has an end outside the cluster's
     most frequent component, so only those documents (left) are compared with all others (right).
     """
-    placed = (lists.where(F.col("members") > PIVOTS).select("value", "doc_id")
-              .join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
-    split = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.min("doc_id").alias("first")).where("low < high")
-    placed = stored(placed.join(split.select("value", "first"), "value").select("doc_id", "component", "first").distinct(), "clusters")
+    open_ids = spread_lists(lists.where(F.col("members") > PIVOTS).select("value", "doc_id"), labels).select("doc_id").distinct()
+    whole = stored(sketches(texts.join(open_ids, "doc_id", "left_semi"), shingle, None), "sets")
+    placed = stored(spread_lists(inverted_lists(whole, None, percent).select("value", "doc_id"), labels), "clusters")
     clusters = connected_components(placed.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
     member = stored(placed.select("doc_id", "component").distinct().join(
         clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id", "left")

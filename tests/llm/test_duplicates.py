@@ -6,9 +6,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bazaar.llm.embeddings import near_duplicate_vectors
-from bazaar.llm.near_duplicates import near_duplicate_groups
+from bazaar.llm.near_duplicates import inverted_lists, near_duplicate_groups, sketches
 from bazaar.llm.substrings import remove_repeated_passages
 
 DOCS = "doc_id LONG, text STRING, anchor STRING"
@@ -66,6 +67,18 @@ def test_near_duplicates_match_all_pairs(spark):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), want[r.doc_id], want[r.doc_id] == r.doc_id)
 
 
+def test_texts_of_one_template_are_listed_apart(spark):
+    rng = random.Random(5)
+    template = " ".join(f"t{i}" for i in range(60))
+    texts = [f"{template} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(120)]
+    texts += [f"{t.rsplit(' ', 2)[0]} x y" for t in texts[:100:10]]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
+    lists = inverted_lists(sketches(docs, 5, None), None, 75).groupBy("value").agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))
+    together = {tuple(r.ids) for r in lists.select("ids").distinct().collect() if len(r.ids) > 1}
+    assert together == {(10 * i, 120 + i) for i in range(10)}
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(docs).where("not kept").collect()} == {120 + i: 10 * i for i in range(10)}
+
+
 @pytest.mark.parametrize("length", [6, 50])
 def test_repeated_passages_match_all_windows(spark, length):
     texts = [*texts_with_copies(4, 6, 120, 3), "a " * 200, "b " + "a " * 130, None, "", "Short text"]
