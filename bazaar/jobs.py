@@ -241,6 +241,22 @@ customer_retention_cohorts = _on_star(I.customer_retention_cohorts)
 products_bought_together = _on_star(I.products_bought_together)
 sales_cube = _on_star(I.sales_cube)
 demand_forecast = _on_star(I.demand_forecast, FORECAST_FROM)
+segment_migration = _on_star(I.segment_migration)
+
+
+def revenue_reconciliation(spark, folder):
+    """Sales of each drop from the source lines to the reports; fails if they do not add up to the reports' own totals."""
+    raw = RawTables(spark, folder)
+    star = Star(SilverSnapshot.rebuild(raw))
+    drops = I.revenue_reconciliation(star, raw["store_sales"])
+    reports = {"fact_sales": A.sales_measures(star), "product_report": R.report_products(star, REPORT_AS_OF),
+               "customer_report": R.report_customers(star, REPORT_AS_OF)}
+    found = drops.agg(*[F.sum(c).alias(c) for c in reports]).first()
+    for column, report in reports.items():
+        total = report.agg(F.sum("total_sales")).first()[0]
+        if (found[column] or 0) != (total or 0):
+            raise ValueError(f"{column}: the drops add up to {found[column]}, the report to {total}")
+    return drops
 
 
 def product_lifecycle(spark, folder):

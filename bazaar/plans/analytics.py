@@ -378,6 +378,9 @@ def product_cost_segments(star: Star) -> DataFrame:
             .orderBy(_desc("total_products"), _asc("cost_range")))
 
 
+SEGMENTS = ("New", "Regular", "VIP")
+
+
 def customer_segment(spend: Column, lifespan: Column) -> Column:
     """VIP: spend > 120000, or lifespan > 12 and spend > 75000; Regular: lifespan > 6 and spend > 20000."""
     return (F.when((spend > 120000) | ((lifespan > 12) & (spend > 75000)), "VIP")

@@ -1,4 +1,4 @@
-"""Jobs on margins over time, product life, customer data gaps, retention, baskets, the sales cube and demand.
+"""Jobs on margins over time, product life, customer data gaps, retention, segments, baskets, the sales cube, demand and reconciliation.
 
 Lines are reduced before they are compared: to one row per customer and month, per order and product,
 or per combination of dimension values. Only the price history join of ``historical_margin`` works on single lines.
@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import as_date, month_start, months
-from ..functions.cleanse import match_key
+from ..functions.cleanse import match_key, repaired_amount, yyyymmdd_to_date
 from ..operators.history import version_on_date
+from ..sources.specs import ARRIVAL_COL, BATCH_COL
+from .analytics import SEGMENTS, customer_segment
 from .star import Star
 
 
-def _total(c: str) -> Column:
+def _total(c: Column | str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
 
@@ -182,3 +184,55 @@ def demand_forecast(star: Star, start: dt.date, horizon: int = 3) -> DataFrame:
             .select("product_number", F.add_months(begin, F.col("_i")).alias("order_month"),
                     F.greatest(F.lit(0.0), F.col("_recent") * F.element_at("_season", F.col("_i") + 1)).alias("forecast_quantity"),
                     F.col("actual_quantity").cast("bigint").alias("actual_quantity")).orderBy("product_number", "order_month"))
+
+
+def segment_migration(star: Star) -> DataFrame:
+    """Customers by the segment they held at the end of the previous quarter with sales and at the end of this one.
+
+    A segment changes only in a quarter with a purchase, so only those are worked out for each customer. The others
+    stay where they were: their number is what a segment held before the quarter, less its buyers of the quarter.
+    """
+    s = star.silver
+    per = s.sales.where(F.col("sls_order_dt").isNotNull()).groupBy("sls_cust_id", F.trunc("sls_order_dt", "quarter").alias("quarter_start")).agg(
+        F.sum("sls_sales").alias("_spend"), F.min("sls_order_dt").alias("_first"), F.max("sls_order_dt").alias("_last"))
+    per = per.join(s.customer_ids(), F.col("sls_cust_id") == F.col("cst_id"), "left_semi")
+    by_quarter = Window.partitionBy("sls_cust_id").orderBy("quarter_start")
+    segment = customer_segment(F.sum("_spend").over(by_quarter), months(F.min("_first").over(by_quarter), F.col("_last")))
+    buyers = (per.withColumn("to_segment", segment).withColumn("from_segment", F.lag("to_segment").over(by_quarter))
+              .groupBy("quarter_start", "from_segment", "to_segment").agg(F.count("*").alias("customers")))
+
+    change = F.explode(F.array(F.struct(F.col("to_segment").alias("segment"), F.col("customers").alias("joined"), F.lit(0).alias("left")),
+                               F.struct(F.col("from_segment").alias("segment"), F.lit(0).alias("joined"), F.col("customers").alias("left"))))
+    known = F.explode(F.array(*map(F.lit, SEGMENTS))).alias("segment")
+    changes = buyers.select("quarter_start", change.alias("c")).select("quarter_start", "c.*").where("segment IS NOT NULL")
+    changes = changes.unionByName(buyers.select("quarter_start").distinct().select("quarter_start", known, F.lit(0).alias("joined"), F.lit(0).alias("left")))
+    earlier = Window.partitionBy("segment").orderBy("quarter_start").rowsBetween(Window.unboundedPreceding, -1)
+    held = F.coalesce(F.sum(F.col("joined") - F.col("left")).over(earlier), F.lit(0))
+    idle = changes.groupBy("quarter_start", "segment").agg(F.sum("joined").alias("joined"), F.sum("left").alias("left")).select(
+        "quarter_start", F.col("segment").alias("from_segment"), F.col("segment").alias("to_segment"), (held - F.col("left")).alias("customers"))
+    return (buyers.unionByName(idle).groupBy("quarter_start", "from_segment", "to_segment").agg(F.sum("customers").alias("customers"))
+            .where("customers > 0").orderBy("quarter_start", F.col("from_segment").asc_nulls_first(), "to_segment"))
+
+
+def revenue_reconciliation(star: Star, raw_sales: DataFrame) -> DataFrame:
+    """How the sales of each drop's source lines become those of the fact and of the product and customer reports.
+
+    ``repaired`` is what cleansing adds to the source's amounts. Lines without an order date or a known customer are in
+    no report, and the customer report also leaves out customers without a birth date. Lines are summed per drop and
+    customer before customers are looked up.
+    """
+    amount = repaired_amount(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price"))
+    dated = yyyymmdd_to_date("sls_order_dt").isNotNull()
+    per = raw_sales.groupBy(F.col(BATCH_COL).alias("batch_name"), "sls_cust_id").agg(
+        F.min(ARRIVAL_COL).alias("_arrival"), F.sum("sls_sales").alias("_source"), F.sum(amount).alias("_fact"), F.sum(F.when(dated, amount)).alias("_dated"))
+    known = star.customer_attributes.where("customer_id IS NOT NULL").select("customer_id", F.col("birthdate").isNull().alias("_ageless"))
+    per = per.join(known, F.col("sls_cust_id") == F.col("customer_id"), "left")
+    sums = per.groupBy("batch_name").agg(
+        F.min("_arrival").alias("_arrival"), _total("_source").alias("source_sales"), _total("_fact").alias("fact_sales"), _total("_dated").alias("_dated"),
+        _total(F.when(F.col("customer_id").isNull(), F.col("_dated"))).alias("no_customer"),
+        _total(F.when(F.col("_ageless"), F.col("_dated"))).alias("no_birthdate"))
+    report = F.col("_dated") - F.col("no_customer")
+    return sums.orderBy("_arrival", "batch_name").select(
+        "batch_name", "source_sales", (F.col("fact_sales") - F.col("source_sales")).alias("repaired"), "fact_sales",
+        (F.col("fact_sales") - F.col("_dated")).alias("undated"), "no_customer", report.alias("product_report"), "no_birthdate",
+        (report - F.col("no_birthdate")).alias("customer_report"))
