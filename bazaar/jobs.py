@@ -25,6 +25,7 @@ from .plans import insights as I
 from .plans import reports as R
 from .plans import silver as S
 from .plans.catalog import profile_columns
+from .plans.past import category_sales_as_of_drops, write_customer_changes
 from .plans.silver import SilverSnapshot
 from .plans.star import Star
 from .plans.warehouse import Warehouse
@@ -47,6 +48,13 @@ def silver_of(spark: SparkSession, folder: str) -> SilverSnapshot:
 
 
 # ------------------------------------------------------------ silver (incremental loader)
+def _replayed(spark: SparkSession, folder: str, tables: list[str] | None = None) -> Warehouse:
+    """A new warehouse with every drop of the raw feeds promoted one at a time."""
+    warehouse = Warehouse(spark, new_workspace(spark, "warehouse"), fresh=True)
+    warehouse.replay(RawTables(spark, folder), tables)
+    return warehouse
+
+
 def _loaded_silver(spark: SparkSession, folder: str, name: str, one_at_a_time: bool = True) -> DataFrame:
     """Replay one feed's drops through bronze and silver in a fresh warehouse; the visible silver table."""
     wh = Warehouse(spark, new_workspace(spark, "warehouse"), fresh=True)
@@ -173,12 +181,22 @@ def gold_dim_branches(spark, folder):
 
 def gold_dim_product_history(spark, folder):
     """Every price version of each product with its category and the dates on which it was valid, from the published view."""
-    warehouse = Warehouse(spark, new_workspace(spark, "history"), fresh=True)
-    warehouse.replay(RawTables(spark, folder), ["store_products", "category_ref"])
+    warehouse = _replayed(spark, folder, ["store_products", "category_ref"])
     warehouse.publish(product_history=True)
     return spark.table("gold.dim_product_history")
 
 
+def gold_as_of_drop(spark, folder):
+    """Monthly sales per category as the gold layer showed them after each drop, read from one loaded warehouse."""
+    return category_sales_as_of_drops(_replayed(spark, folder))
+
+
+def customer_change_feed(spark, folder):
+    """Per drop, the customers that are new or different in the customer dimension, for other systems to read."""
+    warehouse = _replayed(spark, folder, ["store_customers", "customer_demographics", "customer_region"])
+    return write_customer_changes(warehouse, new_workspace(spark, "customer-changes"))
+
+
 def gold_fact_sales(spark, folder):
     return star_of(spark, folder).view("fact_sales")
 

@@ -101,11 +101,28 @@ class Silver:
         """``(run_id, batch)`` of the committed loads of one table, oldest first."""
         return [(e[RUN_COL], e["batch_name"]) for e in self.log.committed(name)]
 
-    def visible_runs(self, name: str) -> list[str]:
-        """The runs whose rows make up a table: every committed one of sales, the last one of other tables."""
+    def visible_runs(self, name: str, as_of: str | None = None) -> list[str]:
+        """The runs whose rows make up a table: every committed one of sales, the last one of other tables.
+
+        With ``as_of`` those are the runs of that drop and of the ones that arrived before it.
+        """
         runs = self._committed_runs(name)
+        if as_of is not None:
+            order = self.drops()
+            if as_of not in order:
+                raise ValueError(f"no drop {as_of!r} was promoted")
+            later = {r for r, b in runs if order.index(b) > order.index(as_of)}
+            if mixed := [b for r, b in runs if r in later and order.index(b) <= order.index(as_of)]:
+                raise ValueError(f"{name} has no state as of {as_of!r}: {mixed} were promoted together with later drops")
+            runs = [(r, b) for r, b in runs if r not in later]
         return sorted({r for r, _ in runs}) if name == "store_sales" else [r for r, _ in runs[-1:]]
 
+    def drops(self) -> list[str]:
+        """The promoted drops, in the order in which the first table of each arrived."""
+        promoted = {e["batch_name"] for e in self.log.committed()}
+        arrivals = sorted(((e["batch_time"], e["batch_name"]) for e in self.bronze.log.committed() if e["batch_name"] in promoted))
+        return list(dict.fromkeys(batch for _, batch in arrivals))
+
     def make_readable(self) -> None:
         """Give tables and a log that were never written an empty file, so that they can be read by path."""
         for spec in SOURCES:
@@ -113,10 +130,13 @@ class Silver:
             empty.write.mode("ignore").parquet(f"{self.table_path(spec.name)}/{RUN_COL}=none")
         self.spark.createDataFrame([], self.log.schema).write.mode("ignore").parquet(self.log.path)
 
-    def table(self, name: str, with_audit: bool = False) -> DataFrame:
-        """The visible rows of one silver table: the last committed run, or every committed sales run."""
+    def table(self, name: str, with_audit: bool = False, as_of: str | None = None) -> DataFrame:
+        """The visible rows of one silver table: the last committed run, or every committed sales run.
+
+        With ``as_of``, a drop's name, the table is as it stood when that drop had been promoted and no later one had.
+        """
         schema = StructType.fromDDL(f"{stored_ddl(name)}, {RUN_COL} STRING")
-        visible = self.visible_runs(name)
+        visible = self.visible_runs(name, as_of)
         if not visible:
             df = self.spark.createDataFrame([], schema)
         else:
@@ -126,8 +146,8 @@ class Silver:
             cols += [CREATED_COL, UPDATED_COL] + ([ARRIVAL_COL] if name == "store_products" else [])
         return df.select(*cols)
 
-    def snapshot(self) -> SilverSnapshot:
-        return SilverSnapshot.from_frames({s.name: self.table(s.name) for s in SOURCES})
+    def snapshot(self, as_of: str | None = None) -> SilverSnapshot:
+        return SilverSnapshot.from_frames({s.name: self.table(s.name, as_of=as_of) for s in SOURCES})
 
     def pending(self, name: str) -> list[str]:
         """Drops of one table committed in bronze and not in silver (as in ``pending_batches``), by arrival; withdrawn ones count as absent."""

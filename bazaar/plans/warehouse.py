@@ -100,9 +100,9 @@ class Warehouse:
         self.bronze.withdraw(batch)
         return self.load(now)
 
-    def star(self) -> Star:
-        """Gold views over the currently visible silver tables."""
-        return Star(self.silver.snapshot())
+    def star(self, as_of: str | None = None) -> Star:
+        """Gold views over the currently visible silver tables, or over those that a past drop left behind."""
+        return Star(self.silver.snapshot(as_of))
 
     # ---------------------------------------------------------------- catalog
     def _external_table(self, qualified: str, ddl: str, location: str, visible: list[dict[str, str]] | None = None) -> None:
