@@ -98,14 +98,14 @@ def fact_sales(sales: DataFrame, customers: DataFrame | None, products: DataFram
         F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"))
-    cols = ["order_number"]
+    cols, lines = ["order_number"], f
     if products is not None:
         p = products.select(match_key("product_number").alias("_pk"), "product_key")
         f = salted_lookup(f, p, match_key("_prd"), "_pk", salt_from=["order_number"])
         cols.append("product_key")
     if customers is not None:
         c = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
-        f = salted_lookup(f, c, F.col("_cust"), "_cid", salt_from=["order_number"])
+        f = salted_lookup(f, c, F.col("_cust"), "_cid", salt_from=["order_number"], counted=lines)
         cols.append("customer_key")
     return f.select(*cols, *FACT_MEASURES[1:])
 
@@ -170,7 +170,7 @@ class Star:
         if not products:
             return lines
         refs = s.current_product_numbers()
-        return salted_lookup(lines, refs, match_key("sls_prd_key"), "product_ref", salt_from=["sls_ord_num"])
+        return salted_lookup(lines, refs, match_key("sls_prd_key"), "product_ref", salt_from=["sls_ord_num"], counted=s.sales)
 
     def view(self, name: str) -> DataFrame:
         """A gold view by name, with the published column order."""

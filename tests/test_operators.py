@@ -128,6 +128,15 @@ def test_salted_lookup_equals_plain_join(spark):
     assert with_nulls.count() == big.where(F.col("k").isNull()).count()
 
 
+def test_only_frequent_keys_are_split(spark):
+    from bazaar.operators.joins import hot_keys
+    # Made-up keys: one on half of the rows, one on a tenth, the others rare.
+    keys = ["HOT"] * 500 + ["WARM"] * 100 + [f"K{i}" for i in range(400)]
+    rows = spark.createDataFrame([(k,) for k in keys], "k string")
+    assert {tuple(r) for r in hot_keys(rows, F.col("k"), 20).collect()} == {("HOT", 10), ("WARM", 2)}
+    assert hot_keys(rows.limit(0), F.col("k")).isEmpty()
+
+
 def test_only_the_last_version_stays_open_without_start_dates(spark):
     v = close_intervals(_versions(spark, [(1, "P-1", None, None, T1), (2, "P-1", None, None, T1),
                                           (3, "P-1", dt.date(2025, 3, 1), None, T1), (4, "P-2", None, None, T1),
