@@ -24,6 +24,7 @@ WINDOW = 192
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 AT_ONCE = 128
+HELD = 4096  # windows, unless one text alone has more
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -64,10 +65,10 @@ class FastNetwork:
         self.tail = np.hstack([(a[:, None] + b[None]).reshape(65536, -1) for a, b in ((three[2], empty), (four[2], four[3]))])
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        pairs = windows[:, :-1].astype(np.int32) * 256 + windows[:, 1:]
         span, out = windows.shape[1] - 3, []
         for at in range(0, len(windows), AT_ONCE):
-            part = pairs[at : at + AT_ONCE]
+            some = windows[at : at + AT_ONCE]
+            part = some[:, :-1].astype(np.int32) * 256 + some[:, 1:]
             found = self.head[part[:, :span]]
             found[:, :, FILTERS:] += self.tail[part[:, 2 : 2 + span]]
             out.append(found.max(1))
@@ -162,7 +163,7 @@ def identify_languages(docs: DataFrame, usable: Column | None = None, per_langua
                 if LETTER.search(text):
                     held.append(windows_of(text.encode()))
                     owner.append(i)
-                    if len(held) == AT_ONCE:
+                    if len(held) == AT_ONCE or sum(map(len, held)) > HELD:
                         judge()
             judge()
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names), pa.array(scores), *batch.columns[2:]],
