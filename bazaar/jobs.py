@@ -28,6 +28,7 @@ from .plans.catalog import profile_columns
 from .plans.past import category_sales_as_of_drops, write_customer_changes
 from .plans.silver import SilverSnapshot
 from .plans.star import Star
+from .plans.summaries import SalesSummaries
 from .plans.warehouse import Warehouse
 from .session import new_workspace
 from .sources.specs import ARRIVAL_COL, BATCH_COL, SOURCES
@@ -298,3 +299,7 @@ def monthly_trend_approx(spark, folder):
     """Monthly trend with HyperLogLog++ distinct counts (about 1% relative error)."""
     return A.monthly_trend(star_of(spark, folder), approx=True)
 
+
+def monthly_trend_from_summaries(spark, folder):
+    """Monthly trend of a warehouse loaded drop by drop, merged from the sketches that it keeps for each drop's sales."""
+    return SalesSummaries(_replayed(spark, folder)).monthly_trend()

@@ -135,16 +135,17 @@ class Silver:
 
         With ``as_of``, a drop's name, the table is as it stood when that drop had been promoted and no later one had.
         """
-        schema = StructType.fromDDL(f"{stored_ddl(name)}, {RUN_COL} STRING")
-        visible = self.visible_runs(name, as_of)
-        if not visible:
-            df = self.spark.createDataFrame([], schema)
-        else:
-            df = self.spark.read.schema(schema).parquet(self.table_path(name)).where(F.col(RUN_COL).isin(visible))
         cols = silver_columns(name) + [BATCH_COL]
         if with_audit:
             cols += [CREATED_COL, UPDATED_COL] + ([ARRIVAL_COL] if name == "store_products" else [])
-        return df.select(*cols)
+        return self.rows_of_runs(name, self.visible_runs(name, as_of)).select(*cols)
+
+    def rows_of_runs(self, name: str, runs: list[str]) -> DataFrame:
+        """What some runs wrote to one silver table, with all stored columns and the run."""
+        schema = StructType.fromDDL(f"{stored_ddl(name)}, {RUN_COL} STRING")
+        if not runs:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.table_path(name)).where(F.col(RUN_COL).isin(runs))
 
     def snapshot(self, as_of: str | None = None) -> SilverSnapshot:
         return SilverSnapshot.from_frames({s.name: self.table(s.name, as_of=as_of) for s in SOURCES})
@@ -240,8 +241,13 @@ class Silver:
         return int(got["ins"]), int(got["upd"])
 
     def _append_sales(self, incoming: DataFrame, run_id: str, now: dt.datetime) -> tuple[int, int]:
+        """Append lines in files that each cover few order dates, so that a filter on the date skips most of them.
+
+        The other sort columns only spread the lines of a frequent date over several files.
+        """
         rows = incoming.select(*silver_columns("store_sales"), BATCH_COL, ntz(now).alias(CREATED_COL),
                                F.lit(None).cast("timestamp_ntz").alias(UPDATED_COL))
+        rows = rows.repartitionByRange("sls_order_dt", "sls_ord_num", "sls_prd_key", "sls_cust_id").sortWithinPartitions("sls_order_dt")
         counts = Observation(f"silver_sales_{run_id}")
         self._write(rows.observe(counts, F.count(F.lit(1)).alias("n")), "store_sales", run_id)
         return int(counts.get["n"]), 0
