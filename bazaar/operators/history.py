@@ -104,8 +104,11 @@ def version_on_date(lines: DataFrame, history: DataFrame, line_key: str, line_da
 
 
 def changed_versions(before: DataFrame, after: DataFrame, columns: list[str]) -> int:
-    """Distinct version rows present after a rebuild but not before (NULLs compare equal)."""
-    return after.select(*columns).subtract(before.select(*columns)).count()
+    """Distinct version rows whose end date a rebuild changed (NULLs compare equal).
+
+    Repeated versions are compared as often as they occur: one that gets the end its twin already had counts.
+    """
+    return after.select(*columns).exceptAll(before.select(*columns)).distinct().count()
 
 
 def with_batch(df: DataFrame) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bazaar.operators.dedup import dedup_keep_ties, latest_per_key
-from bazaar.operators.history import close_intervals, version_on_date
+from bazaar.operators.history import changed_versions, close_intervals, version_on_date
 from bazaar.operators.keys import dense_keys
 from bazaar.operators.upsert import not_older, scd1_upsert
 
@@ -89,6 +89,16 @@ def test_history_can_keep_a_source_end_on_the_last_version(spark):
     assert {r.prd_id: r.prd_end_dt for r in close_intervals(v).collect()}[2] is None
 
 
+def test_changed_versions_count_each_repeated_one(spark):
+    """A repeated version was followed by its twin; now another version starts on the same day."""
+    day, eve = dt.date(2025, 1, 5), dt.date(2025, 1, 4)
+    before = _versions(spark, [(1, "P-1", day, eve, T1), (1, "P-1", day, None, T1), (2, "P-1", day, None, T2), (3, "Q-1", day, None, T1)])
+    after = close_intervals(before)
+    assert sorted((r.prd_id, r.prd_end_dt) for r in after.where("prd_key = 'P-1' AND prd_id = 1").collect()) == [(1, eve), (1, eve)]
+    assert changed_versions(before, after, ["prd_id", "prd_key", "prd_start_dt", "prd_end_dt"]) == 1
+    assert changed_versions(after, close_intervals(after), after.columns) == 0
+
+
 def test_point_in_time_never_fans_out(spark):
     hist = close_intervals(_versions(spark, [(1, "P-1", dt.date(2025, 1, 1), None, T1),
                                              (2, "P-1", dt.date(2025, 6, 1), None, T1),
