@@ -302,4 +302,4 @@ def monthly_trend_approx(spark, folder):
 
 def monthly_trend_from_summaries(spark, folder):
     """Monthly trend of a warehouse loaded drop by drop, merged from the sketches that it keeps for each drop's sales."""
-    return SalesSummaries(_replayed(spark, folder)).monthly_trend()
+    return SalesSummaries(_replayed(spark, folder, ["store_customers", "store_sales"])).monthly_trend()
