@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.tables import stored
+from bazaar.llm.tables import stored_for_merging as stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.llm.components import connected_components
-from bazaar.llm.tables import stored
+from bazaar.llm.tables import stored_for_merging as stored
 from bazaar.llm.words import word_blocks
 
 PIVOTS = 16

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bazaar.llm.embeddings import near_duplicate_vectors
 from bazaar.llm.near_duplicates import inverted_lists, near_duplicate_groups, sketches
 from bazaar.llm.substrings import remove_repeated_passages
+from bazaar.llm.tables import stored_for_merging
 
 DOCS = "doc_id LONG, text STRING, anchor STRING"
 
@@ -136,3 +137,10 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert near_duplicate_groups(docs).count() == 0 and remove_repeated_passages(docs).count() == 0
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id LONG, embedding ARRAY<FLOAT>")).count() == 0
+
+
+def test_tables_with_small_files_are_not_broadcast(spark, capsys):
+    ids = stored_for_merging(spark.range(1000), "ids")
+    ids.join(ids.groupBy("id").count(), "id").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
