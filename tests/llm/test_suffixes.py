@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import random
+import tempfile
+import time
+from pathlib import Path
 
 import pytest
 
 from bazaar.llm import suffixes
 from bazaar.llm.suffixes import front_coded, merge_runs, remove_repeated_bytes, run_strings
+from bazaar.llm.tables import stored
 
 DOCS = "doc_id LONG, text STRING, kept STRING, anchor STRING"
 
@@ -59,3 +63,15 @@ def test_merged_runs_are_in_order():
 
 def test_empty_table(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_storing_leaves_no_shuffle_files(spark):
+    def shuffles() -> set[Path]:
+        root = Path(spark.conf.get("spark.local.dir", tempfile.gettempdir()))
+        return {f for folder in root.glob("blockmgr-*") for f in folder.rglob("shuffle_*.data")}
+
+    before, end = shuffles(), time.monotonic() + 20
+    stored(spark.range(1000).groupBy("id").count(), "counts")
+    while shuffles() - before and time.monotonic() < end:  # they are deleted in the background
+        time.sleep(0.1)
+    assert not shuffles() - before
