@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bazaar.plans.pipeline import Silver
 from bazaar.plans.silver import SilverSnapshot
 from bazaar.plans.warehouse import Warehouse
-from bazaar.sources.ingest import Bronze
+from bazaar.sources.ingest import OPEN_FILES, Bronze
 from bazaar.sources.logs import LoadFailed
 from bazaar.sources.specs import BY_NAME, SOURCES
 from bazaar.sources.tables import RawTables
@@ -300,3 +300,20 @@ def test_replay_writes_each_raw_table_once_split_by_drop(spark, tmp_path, monkey
     wh.bronze.withdraw(names[1])
     wh.publish()
     assert spark.table("bronze.store_branches").count() == 7
+
+
+def test_history_is_split_by_drop_without_sorting(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([("A", "B", "C", "No", drop, T0) for drop in ("one", "two")], BY_NAME["category_ref"].bronze_ddl)
+    open_files, write = [], type(rows.write).parquet
+
+    def parquet(writer, path, *args, **options):
+        if path.endswith("/category_ref"):
+            open_files.append(int(spark.conf.get(OPEN_FILES)))
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(type(rows.write), "parquet", parquet)
+    bronze = Bronze(spark, str(tmp_path), fresh=True)
+    bronze.commit_landed(bronze.land_history("category_ref", rows, {"one": T0, "two": T1}))
+    assert bronze.table("category_ref").count() == 2
+    assert open_files and min(open_files) >= 2
+    assert int(spark.conf.get(OPEN_FILES)) == 0
