@@ -17,6 +17,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+PART_ROWS = 500_000
+
+
+def parts_of(df: DataFrame) -> int:
+    """Into how many partitions to deal rows, so that the memory of a task that sorts or groups one does not grow with the table.
+
+    Partitions sized by their shuffled bytes can hold many times as many rows where these compress well.
+    """
+    return max(1, -(-df.count() // PART_ROWS))
+
+
 def dense_keys(df: DataFrame, order: Sequence[Column], key_name: str,
                num_partitions: int | None = None) -> DataFrame:
     """Add ``key_name`` numbering the rows 1..N by ``order`` (ascending sort orders, ties broken by the caller)."""

@@ -7,6 +7,7 @@ or per combination of dimension values. Only the price history join of ``histori
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from ..functions.calendar import as_date, month_start, months
 from ..functions.cleanse import match_key, repaired_amount, yyyymmdd_to_date
 from ..operators.history import version_on_date
+from ..operators.keys import parts_of
+from ..operators.subsets import distinct_per_subset
+from ..session import new_workspace
 from ..sources.specs import ARRIVAL_COL, BATCH_COL
 from .analytics import SEGMENTS, customer_segment
 from .star import Star
@@ -138,23 +142,29 @@ def products_bought_together(star: Star, least_orders: int = 10) -> DataFrame:
 def sales_cube(star: Star) -> DataFrame:
     """Sales by month, branch, category and customer city with every subtotal; ``all_*`` marks a dimension summed over.
 
-    Distinct orders and customers are counted anew for each row. Lines are first reduced to one row per order,
-    customer and combination of dimension values, which the subtotals multiply.
+    Distinct orders and customers are counted anew for each row. Only the amounts, which add up, are first reduced to
+    one row per combination of dimension values.
     """
     dims = {"order_month": "all_months", "branch_name": "all_branches", "category_name": "all_categories", "city": "all_cities"}
-    lines = (star.silver.sales.groupBy("sls_ord_num", "sls_cust_id", "sls_store_id", match_key("sls_prd_key").alias("_k"),
-                                       month_start("sls_order_dt").alias("order_month"))
-             .agg(F.sum("sls_sales").alias("_sales"), F.sum("sls_quantity").alias("_quantity")))
     products = star.product_attributes.select(match_key("product_number").alias("_pk"), "category_name")
     customers = star.customer_attributes.select("customer_id", "city")
     branches = star.branches.select("branch_key", "branch_name")
-    rows = (lines.join(products, F.col("_k") == F.col("_pk"), "left").join(branches, F.col("sls_store_id") == F.col("branch_key"), "left")
-            .join(customers, F.col("sls_cust_id") == F.col("customer_id"), "left")
-            .groupBy(*dims, "sls_ord_num", "customer_id").agg(F.sum("_sales").alias("_sales"), F.sum("_quantity").alias("_quantity")))
-    return rows.cube(*dims).agg(
-        *[(F.grouping(d) == 1).alias(flag) for d, flag in dims.items()], F.sum("_sales").alias("total_sales"),
-        F.sum("_quantity").alias("total_quantity"), F.count_distinct("sls_ord_num").alias("total_orders"),
-        F.count_distinct("customer_id").alias("total_customers"))
+    lines = (star.silver.sales.select("sls_ord_num", "sls_cust_id", "sls_store_id", match_key("sls_prd_key").alias("_k"),
+                          month_start("sls_order_dt").alias("order_month"), "sls_sales", "sls_quantity")
+             .join(products, F.col("_k") == F.col("_pk"), "left").join(branches, F.col("sls_store_id") == F.col("branch_key"), "left")
+             .groupBy("sls_ord_num", "sls_cust_id", "order_month", "branch_name", "category_name")
+             .agg(F.sum("sls_sales").alias("_sales"), F.sum("sls_quantity").alias("_quantity")))
+    spark, path = lines.sparkSession, new_workspace(lines.sparkSession, "cube")
+    lines.join(customers, F.col("sls_cust_id") == F.col("customer_id"), "left").drop("sls_cust_id").write.parquet(path)  # read three times
+    rows = spark.read.parquet(path)
+    n = parts_of(rows)
+    sums = (rows.groupBy(*dims).agg(F.sum("_sales").alias("_sales"), F.sum("_quantity").alias("_quantity")).cube(*dims)
+            .agg(F.grouping_id().alias("grouping"), F.sum("_sales").alias("total_sales"), F.sum("_quantity").alias("total_quantity")))
+    parts = [sums, *(distinct_per_subset(rows, key, list(dims), name, n) for key, name in (("sls_ord_num", "total_orders"), ("customer_id", "total_customers")))]
+    measures = ["total_sales", "total_quantity", "total_orders", "total_customers"]
+    cube = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy(*dims, "grouping").agg(*[F.sum(m).alias(m) for m in measures])
+    flags = [(F.col("grouping").bitwiseAND(8 >> i) != 0).alias(flag) for i, flag in enumerate(dims.values())]
+    return cube.select(*dims, *flags, *measures[:2], *[F.coalesce(m, F.lit(0)).cast("bigint").alias(m) for m in measures[2:]])
 
 
 def demand_forecast(star: Star, start: dt.date, horizon: int = 3) -> DataFrame:

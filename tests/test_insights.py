@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from bazaar import jobs
+from bazaar.operators.subsets import distinct_per_subset
 from bazaar.plans import insights as I
 from tests.test_analytics_cases import cust, sale, star_of
 
@@ -55,6 +57,23 @@ def test_cube_counts_orders_anew(spark):
     assert cube.groupBy("all_months", "all_branches", "all_categories", "all_cities").agg(F.sum("total_sales").alias("s")).where("s <> 7").isEmpty()
 
 
+def test_distinct_counts_of_subsets_match_a_cube(spark):
+    rng = random.Random(4)
+    rows = [tuple(rng.choice([None, *range(n)]) for n in (60, 3, 4, 5)) for _ in range(900)]
+    df = spark.createDataFrame(rows, "key INT, a INT, b INT, c INT").withColumn("b", F.col("b").cast("string"))
+    expected = df.cube("a", "b", "c").agg(F.grouping_id().alias("grouping"), F.count_distinct("key").alias("n")).where("n > 0")
+    got = distinct_per_subset(df, "key", ["a", "b", "c"], "n", 7)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    assert distinct_per_subset(df.where("key IS NULL"), "key", ["a"], "n", 2).isEmpty()
+
+
+def test_cube_does_not_multiply_lines(spark):
+    sales = [sale(f"SO{i}", "P", 1, 1, D(2025, 1, 5), 3) for i in range(50)]
+    plan = I.sales_cube(star_of(spark, sales, customers=[cust(1)]))._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [line for line in plan.splitlines() if "Expand" in line]
+    assert expanded and not any("sls_ord_num" in line or "customer_id" in line for line in expanded)
+
+
 def test_life_cycle_splits_sales_at_the_end_date(spark):
     star = star_of(spark, [sale("SO1", "ACC_CBL-1", 1, 1, D(2025, 1, 1), 3), sale("SO2", "ACC_CBL-1", 1, 1, D(2025, 1, 2), 4),
                            sale("SO3", "ACC_CBL-1", 1, 1, None, 5)], products=[product(1, end=D(2025, 1, 1)), product(2)])
