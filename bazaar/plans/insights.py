@@ -203,7 +203,10 @@ def segment_migration(star: Star) -> DataFrame:
     stay where they were: their number is what a segment held before the quarter, less its buyers of the quarter.
     """
     s = star.silver
-    per = s.sales.where(F.col("sls_order_dt").isNotNull()).groupBy("sls_cust_id", F.trunc("sls_order_dt", "quarter").alias("quarter_start")).agg(
+    # A customer's lines meet once, for the sums, the lookup and the window, in tasks whose size does not grow with the table.
+    lines = s.sales.where("sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL").select("sls_cust_id", "sls_order_dt", "sls_sales")
+    lines = lines.repartition(parts_of(s.sales), "sls_cust_id")
+    per = lines.groupBy("sls_cust_id", F.trunc("sls_order_dt", "quarter").alias("quarter_start")).agg(
         F.sum("sls_sales").alias("_spend"), F.min("sls_order_dt").alias("_first"), F.max("sls_order_dt").alias("_last"))
     per = per.join(s.customer_ids(), F.col("sls_cust_id") == F.col("cst_id"), "left_semi")
     by_quarter = Window.partitionBy("sls_cust_id").orderBy("quarter_start")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaar import jobs
+from bazaar.operators import keys
 from bazaar.operators.subsets import distinct_per_subset
 from bazaar.plans import insights as I
 from tests.test_analytics_cases import cust, sale, star_of
@@ -74,6 +75,14 @@ def test_cube_does_not_multiply_lines(spark):
     assert expanded and not any("sls_ord_num" in line or "customer_id" in line for line in expanded)
 
 
+def test_segments_deal_customers_to_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(keys, "PART_ROWS", 10)
+    sales = [sale(f"SO{i}", "P", i % 9, 1, D(2025, 1 + i % 6, 5), 3) for i in range(95)]
+    moves = I.segment_migration(star_of(spark, sales, customers=[cust(i) for i in range(9)]))
+    assert "RepartitionByExpression [sls_cust_id" in (plan := moves._jdf.queryExecution().optimizedPlan().toString()) and "], 10" in plan
+    assert [(r.quarter_start, r.customers) for r in moves.collect()] == [(D(2025, 1, 1), 9), (D(2025, 4, 1), 9)]
+
+
 def test_life_cycle_splits_sales_at_the_end_date(spark):
     star = star_of(spark, [sale("SO1", "ACC_CBL-1", 1, 1, D(2025, 1, 1), 3), sale("SO2", "ACC_CBL-1", 1, 1, D(2025, 1, 2), 4),
                            sale("SO3", "ACC_CBL-1", 1, 1, None, 5)], products=[product(1, end=D(2025, 1, 1)), product(2)])
