@@ -38,6 +38,7 @@ from pyspark.sql.types import StructType
 from ..functions.cleanse import CLEANSERS, match_key
 from ..operators.dedup import freshest_per_key, latest_per_key
 from ..operators.history import changed_versions, close_intervals
+from ..operators.keys import parts_of
 from ..operators.upsert import not_older, scd1_upsert
 from ..session import utc_now
 from ..sources.ingest import Bronze
@@ -247,7 +248,10 @@ class Silver:
         """
         rows = incoming.select(*silver_columns("store_sales"), BATCH_COL, ntz(now).alias(CREATED_COL),
                                F.lit(None).cast("timestamp_ntz").alias(UPDATED_COL))
-        rows = rows.repartitionByRange("sls_order_dt", "sls_ord_num", "sls_prd_key", "sls_cust_id").sortWithinPartitions("sls_order_dt")
+        parts = parts_of(incoming)
+        order = ["sls_order_dt", "sls_ord_num", "sls_prd_key", "sls_cust_id"]
+        ranged = rows.repartitionByRange(parts, *order) if parts > 1 else rows.repartitionByRange(*order)
+        rows = ranged.sortWithinPartitions("sls_order_dt")
         counts = Observation(f"silver_sales_{run_id}")
         self._write(rows.observe(counts, F.count(F.lit(1)).alias("n")), "store_sales", run_id)
         return int(counts.get["n"]), 0

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from bazaar.plans import analytics
+from bazaar.operators import keys
 from bazaar.plans.pipeline import RUN_COL
 from bazaar.plans.summaries import SalesSummaries
 from bazaar.plans.warehouse import Warehouse
@@ -79,3 +80,12 @@ def test_sales_files_cover_few_dates(spark, data_dir, tmp_path):
         ordered = sorted((s["first"], s["last"]) for s in spans if s[RUN_COL] == run)
         assert all(a[1] <= b[0] for a, b in zip(ordered, ordered[1:]))
     assert warehouse.silver.table("store_sales").groupBy(BATCH_COL).count().count() == len(runs)
+
+
+def test_files_of_sales_are_sized_by_lines(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "PART_ROWS", 1000)
+    warehouse = Warehouse(spark, str(tmp_path), fresh=True)
+    warehouse.replay(RawTables(spark, str(data_dir / "sf0.001")), ["store_sales"])
+    lines = warehouse.silver.rows_of_runs("store_sales", warehouse.silver.visible_runs("store_sales"))
+    sizes = [r["count"] for r in lines.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < 2000 < sum(sizes)
