@@ -1,13 +1,8 @@
 """How the sources of each language differ in their vocabulary.
 
-Chunk factorization: the white-space separated chunks of each document are counted, and every
-chunk is split into terms once for the whole corpus, not once for each place it stands in. Its terms
-are then joined back to the counts.
-
-A term is kept if enough documents of the language hold it. A document can hold a term in several
-chunks (``word`` and ``word,``), so documents cannot be added up over chunks, but they can be bounded:
-the most frequent chunk of a term gives the least number and the sum over its chunks the largest. Only
-for terms between those bounds are the documents themselves counted.
+Chunk factorization: the distinct white-space separated chunks of a block of documents are split into terms once, not
+once for each place they stand in, and their terms then take those places. A document lies in one block with all its chunks, so
+each block counts exactly how many documents hold a term, in whatever chunks (``word`` and ``word,``), and the counts of blocks add up.
 """
 
 from __future__ import annotations
@@ -20,72 +15,68 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bazaar.llm.tables import perhaps_in, stored
-from bazaar.llm.words import Words, scramble, word_blocks
+from bazaar.llm.tables import stored
+from bazaar.llm.words import Words, word_blocks
 
-SPACE = r"[\x20\x09-\x0D]+"
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+NO_TERM = np.arange(256) < 128
+NO_TERM[97:123] = False
 SCALE, SMOOTHING = 1_000_000_000, 5
 TILE = 256
 PART = 1 << 18
-
-
-def block_chunks(words: Words, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct chunks of each group of texts in a block: a word that is one, its occurrences and its texts."""
-    text = np.repeat(np.arange(len(group)), np.diff(words.first))
-    keys = words.hashes ^ scramble(group.astype(np.uint64) + np.uint64(1))[text]
-    order = np.argsort(keys, kind="stable")
-    keys, text = keys[order], text[order]
-    new = np.r_[True, keys[1:] != keys[:-1]]
-    starts = np.flatnonzero(new)
-    new[1:] |= text[1:] != text[:-1]
-    return order[starts], np.diff(np.r_[starts, len(keys)]), np.add.reduceat(new.astype(np.int64), starts)
-
-
-def chunk_counts(docs: DataFrame) -> DataFrame:
-    """``(lang, source, chunk, n, docs)``: occurrences of each chunk and documents with it."""
-    names = ["lang", "source", "chunk", "n", "docs"]
+BLOCK = 8 << 20
+
+
+def strings_of(words: Words) -> pa.DictionaryArray:
+    """The words of a block as strings."""
+    # Words and the gaps between them as one array over the bytes of the block; the words are every second item.
+    edges = np.append(np.stack([words.starts, words.ends], 1).ravel(), len(words.data))
+    pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(words.data)))
+    return pieces.take(pa.array(np.arange(0, len(edges) - 1, 2))).dictionary_encode()
+
+
+def block_terms(words: Words, group: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of each group of texts in a block: the term, a text of the group, its occurrences and its texts."""
+    chunks = strings_of(words)
+    _, offsets, data = chunks.dictionary.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[: len(chunks.dictionary) + 1]
+    parts = Words(LOWER[np.frombuffer(data, np.uint8)[: offsets[-1]]], offsets, space=NO_TERM)
+    terms = strings_of(parts)
+
+    # Each place of a chunk becomes one for each of its terms.
+    chunk = np.asarray(chunks.indices)
+    times = np.diff(parts.first)[chunk]
+    part = np.arange(times.sum()) + np.repeat(parts.first[chunk] - np.cumsum(times) + times, times)
+    order = np.argsort(group, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    bits = len(order).bit_length()
+    places = np.asarray(terms.indices).astype(np.int64)[part] << bits | np.repeat(np.repeat(rank, np.diff(words.first)), times)
+    places.sort()
+
+    held = np.flatnonzero(np.diff(places, prepend=-1))  # the first place of each term in each text
+    term, text = places[held] >> bits, order[places[held] & ((1 << bits) - 1)]
+    new = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(group[text], prepend=-1) != 0))
+    return (terms.dictionary.take(pa.array(term[new])), text[new], np.diff(np.append(held[new], len(places))), np.diff(np.append(new, len(held))))
+
+
+def term_counts(docs: DataFrame) -> DataFrame:
+    """``(lang, source, term, n, docs)``: occurrences of each term and documents with it."""
+    names = ["lang", "source", "term", "n", "docs"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, words in word_blocks(batch.column(2)):
-                if not len(words.starts):
-                    continue
+            for at, words in word_blocks(batch.column(2), size=BLOCK):
                 lang, source = (batch.column(i).slice(at, len(words.first) - 1).dictionary_encode() for i in (0, 1))
                 group = np.asarray(lang.indices).astype(np.int64) * len(source.dictionary) + np.asarray(source.indices)
-                word, n, texts = block_chunks(words, group)
-                row = np.searchsorted(words.first, word, side="right") - 1
-                alike = np.argsort(group[row], kind="stable")  # rows of one group after each other compress well
-                word, n, texts, row = word[alike], n[alike], texts[alike], pa.array(row[alike])
-                # Words and the gaps between them as one array over the bytes of the block; the words are every second item.
-                edges = np.stack([words.starts, words.ends], 1).ravel()
-                pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(words.data)))
-                yield pa.RecordBatch.from_arrays(
-                    [lang.dictionary.take(lang.indices.take(row)), source.dictionary.take(source.indices.take(row)),
-                     pieces.take(pa.array(2 * word)).cast(pa.string()), pa.array(n), pa.array(texts)], names)
+                term, text, n, texts = block_terms(words, group)
+                yield pa.RecordBatch.from_arrays([*(c.dictionary.take(c.indices.take(pa.array(text))) for c in (lang, source)),
+                                                  term.cast(pa.string()), pa.array(n), pa.array(texts)], names)
 
     kinds = [T.StringType()] * 3 + [T.LongType()] * 2
     found = docs.select("lang", "source", "text").mapInArrow(count, T.StructType([T.StructField(n, k) for n, k in zip(names, kinds, strict=True)]))
-    return found.groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-
-
-def chunk_terms(chunks: DataFrame) -> DataFrame:
-    """``(chunk, term, times)`` for the distinct values of ``chunk``."""
-    terms = F.regexp_extract_all(F.translate("chunk", CAPITALS, SMALL), F.lit(TERM), 0)
-    return chunks.select("chunk").distinct().select("chunk", F.explode(terms).alias("term")).groupBy("chunk", "term").agg(F.count("*").alias("times"))
-
-
-def kept_terms(docs: DataFrame, found: DataFrame, terms: DataFrame, least: int) -> DataFrame:
-    """``(lang, term)`` for the terms that at least ``least`` documents of the language hold."""
-    bounds = stored(found.groupBy("lang", "term").agg(F.sum("low").alias("low"), F.sum("high").alias("high")).where(F.col("high") >= least), "terms")
-    open_terms = bounds.where(F.col("low") < least)
-    wanted = stored(open_terms.select("lang", "term").join(terms.select("chunk", "term"), "term"), "chunks")
-    chunks = (docs.withColumn("row", F.monotonically_increasing_id())  # before the chunks are dealt out to rows of their own
-              .select("lang", "row", F.explode(F.array_distinct(F.split("text", SPACE))).alias("chunk")))
-    held = perhaps_in(chunks, wanted, "lang", "chunk").join(wanted, ["lang", "chunk"]).select("lang", "term", "row").distinct()
-    exact = held.groupBy("lang", "term").agg(F.count("*").alias("docs")).where(F.col("docs") >= least)
-    return bounds.where(F.col("low") >= least).select("lang", "term").union(exact.select("lang", "term"))
+    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def scaled_share(n: Column, total: Column) -> Column:
@@ -147,11 +138,9 @@ def source_divergence(docs: DataFrame, least: int = 30, top: int = 50) -> DataFr
     are in the order of their items. Null ``text``, ``lang`` and ``source`` are empty ones; ids play no part, so each row is a document.
     """
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counts = stored(chunk_counts(docs), "chunks")
-    terms = stored(chunk_terms(counts), "terms")
-    found = stored(counts.join(terms, "chunk").groupBy("lang", "source", "term").agg(
-        F.sum(F.col("n") * F.col("times")).alias("n"), F.max("docs").alias("low"), F.sum("docs").alias("high")), "counts")
-    found = stored(found.join(kept_terms(docs, found, terms, least), ["lang", "term"]).select("lang", "source", "term", "n"), "kept")
+    found = stored(term_counts(docs), "counts")
+    kept = found.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least)
+    found = stored(found.join(kept.select("lang", "term"), ["lang", "term"]).select("lang", "source", "term", "n"), "kept")
 
     in_lang = found.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
     langs = in_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))

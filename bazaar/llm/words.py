@@ -69,12 +69,13 @@ class Words:
 
     ``starts`` and ``ends`` are byte positions in ``data``; text ``i`` has the
     bytes ``offsets[i]:offsets[i + 1]`` and the words ``first[i]:first[i + 1]``.
+    ``space`` tells for each byte whether it parts words.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False, space: np.ndarray = _SPACE):
         self.data, self.offsets = data, offsets
         n = len(data)
-        space = _SPACE[data]
+        space = space[data]
         edge = np.zeros(n + 1, bool)
         edge[offsets] = True
         begins, stops = ~space, ~space
@@ -111,10 +112,10 @@ class Words:
         return starts[starts + length <= text_end]
 
 
-def text_blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(texts: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Blocks of consecutive texts as ``(index of the first text, bytes, offsets)``; a null text has no bytes.
 
-    A block has about ``BLOCK_BYTES`` bytes, or one longer text.
+    A block has about ``size`` bytes, or one longer text.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -126,12 +127,12 @@ def text_blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     at = 0
     while at < len(texts):
-        upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, side="right")) - 1)
+        upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
         yield at, data[offsets[at] : offsets[upto]], offsets[at : upto + 1] - offsets[at]
         at = upto
 
 
-def word_blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[tuple[int, Words]]:
+def word_blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False, size: int = BLOCK_BYTES) -> Iterator[tuple[int, Words]]:
     """The blocks of ``text_blocks`` as ``(index of the first text, Words)``."""
-    for at, data, offsets in text_blocks(texts):
+    for at, data, offsets in text_blocks(texts, size):
         yield at, Words(data, offsets, lower)

@@ -7,8 +7,12 @@ import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
-from bazaar.llm.divergence import source_divergence
+import numpy as np
+import pyarrow as pa
+
+from bazaar.llm.divergence import block_terms, source_divergence
 from bazaar.llm.filter_audit import audit_filter_orders
+from bazaar.llm.words import word_blocks
 
 DOCS = "doc_id LONG, text STRING, lang STRING, source STRING, part STRING, chunk STRING"
 
@@ -85,6 +89,15 @@ def test_vocabularies_match_direct_counts(spark):
     assert got == want and any(k[2] == "term" for k in want)
 
 
+def test_documents_with_a_term_are_counted_over_all_its_chunks():
+    texts = pa.array(["skipped", "Word word, (word) x", "", "word's É-é É", None, "x x", "WORD", "12 !?"])[1:]
+    (_, words), = word_blocks(texts)
+    term, text, n, docs = block_terms(words, np.array([1, 0, 0, 1, 1, 1, 0]))
+    got = {(t, int(text[i]) in (0, 3, 4, 5)): (int(n[i]), int(docs[i])) for i, t in enumerate(term.to_pylist())}
+    assert len(term) == len(got)
+    assert got == {("word", True): (4, 2), ("x", True): (3, 2), ("word", False): (1, 1), ("s", False): (1, 1), ("É", False): (2, 1), ("é", False): (1, 1)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert source_divergence(docs).count() == 0
