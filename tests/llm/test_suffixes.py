@@ -7,10 +7,12 @@ import tempfile
 import time
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from bazaar.llm import suffixes
-from bazaar.llm.suffixes import front_coded, merge_runs, remove_repeated_bytes, run_strings
+from bazaar.llm.suffixes import front_coded, merge_runs, remove_repeated_bytes, run_strings, spans_of, stretches_of
 from bazaar.llm.tables import stored
 
 DOCS = "doc_id LONG, text STRING, kept STRING, anchor STRING"
@@ -50,6 +52,28 @@ def test_repeated_bytes_match_all_windows(spark, monkeypatch, length, crowd):
         assert [(s.start, s.start + s["size"]) for s in found.spans] == list(zip(sorted(k for k in gone if k - 1 not in gone), sorted(k + 1 for k in gone if k + 1 not in gone)))
 
 
+def test_stretches_hold_each_window_once_across_slices(monkeypatch):
+    monkeypatch.setattr(suffixes, "SLICE", 64)
+    texts = [(t or "").encode() for t in made_up_texts()]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    found = stretches_of(data, offsets, 50)
+    windows = [(t, s + k) for t, s, n in zip(*(found[c].tolist() for c in ("text", "start", "windows")), strict=True) for k in range(n)]
+    assert windows == [(t, s) for t, text in enumerate(texts) for s in range(len(text) - 49)]
+    anchors, whole = {}, {}
+    for t, s, n, anchor, bytes_id in zip(*(found[c].tolist() for c in ("text", "start", "windows", "anchor", "bytes_id")), strict=True):
+        assert whole.setdefault(texts[t][s : s + n + 49], bytes_id) == bytes_id
+        assert all(anchors.setdefault(texts[t][k : k + 50], anchor) == anchor for k in range(s, s + n))
+    assert stretches_of(data, offsets, 50, only_anchors=True)["anchor"].tolist() == found["anchor"].tolist()
+
+
+def test_stretches_of_many_texts_are_cut_in_one_block():
+    texts = [f"é{i:03d}" * 20 for i in range(300)]
+    spans = [[{"start": k, "windows": 1 + k} for k in range(i % 3)] for i in range(300)]
+    (row, found, parts), = spans_of(pa.array(texts)[10:], pa.array(spans)[10:], 50)
+    want = [(i - 10, span, texts[i].encode()[span["start"] : span["start"] + span["windows"] + 49]) for i in range(10, 300) for span in spans[i]]
+    assert list(zip(row.tolist(), found.to_pylist(), parts.to_pylist(), strict=True)) == want
+
+
 def test_merged_runs_are_in_order():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choice(b"ab\0") for _ in range(rng.randrange(1, 9))) for _ in range(rng.randrange(1, 40))) for _ in range(7)]
